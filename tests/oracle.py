@@ -9,6 +9,8 @@ import math
 import os
 
 import duckdb
+import numpy as np
+import pandas as pd
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -22,8 +24,14 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 def _norm(v):
     if isinstance(v, decimal.Decimal):
         return float(v)
+    if isinstance(v, pd.Timestamp):
+        return None if pd.isna(v) else v.to_pydatetime().replace(tzinfo=None)
     if isinstance(v, datetime.datetime):
         return v.replace(tzinfo=None)
+    if v is pd.NaT:
+        return None
+    if isinstance(v, np.generic):
+        v = v.item()
     if isinstance(v, float) and math.isnan(v):
         return None
     return v
@@ -45,7 +53,8 @@ def _close(a, b, rel):
 def assert_same_rows(spark_df, con, sql: str, rel: float = 1e-9, columns=None):
     """Same multiset of rows (order ignored), floats within ``rel``."""
     cols = columns or spark_df.columns
-    got = [tuple(_norm(r[c]) for c in cols) for r in spark_df.select(*cols).collect()]
+    pdf = spark_df.select(*cols).toPandas()
+    got = [tuple(_norm(v) for v in row) for row in pdf.itertuples(index=False, name=None)]
     res = con.execute(sql)
     names = [d[0] for d in res.description]
     idx = [names.index(c) for c in cols]
