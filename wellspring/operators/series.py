@@ -196,29 +196,40 @@ def facility_pumpage_rows(reports: DataFrame, minimum: int = 20) -> DataFrame:
     return monthly.join(totals, "facinv_id", "left_semi")
 
 
+def monthly_levels(levels: DataFrame) -> DataFrame:
+    """Mean of the daily mean levels per well and month: dbkey, month_end, gw."""
+    return (daily_level_rows(levels)
+            .groupBy("dbkey", month_end("day").alias("month_end"))
+            .agg(F.avg("level").alias("gw")))
+
+
+def monthly_tides(stages: DataFrame) -> DataFrame:
+    """Mean non-null stage per station and month: station, month_end, tide."""
+    return (melt_stage_table(stages).filter(F.col("stage").isNotNull())
+            .groupBy("station", month_end("date").alias("month_end"))
+            .agg(F.avg("stage").alias("tide")))
+
+
+def monthly_pumpage(reports: DataFrame) -> DataFrame:
+    """Sum of monthly-volume report values per facility key (trimmed entity key) and month."""
+    return (reports.filter(F.col("tmu_code").contains("MG/MONTH") & F.col("entity_key").isNotNull()
+                           & F.col("subm_value").isNotNull())
+            .groupBy(F.trim("entity_key").alias("facility_key"),
+                     month_end("applies_to_date").alias("month_end"))
+            .agg(F.sum("subm_value").cast("double").alias("pumpage")))
+
+
 def monthly_series_rows(levels: DataFrame, rain: DataFrame, stages: DataFrame,
                         reports: DataFrame) -> DataFrame:
     """Monthly series of four kinds labelled by month end: gw, rain, tide, pump."""
-    gw = (daily_level_rows(levels)
-          .groupBy(F.col("dbkey").alias("series_key"), month_end("day").alias("month_end"))
-          .agg(F.avg("level").alias("value"))
-          .withColumn("kind", F.lit("gw")))
-    rain_m = (monthly_rain_rows(rain)
-              .select(F.col("pixel_id").cast("string").alias("series_key"), "month_end", "value")
-              .withColumn("kind", F.lit("rain")))
-    tide = (melt_stage_table(stages).filter(F.col("stage").isNotNull())
-            .groupBy(F.col("station").alias("series_key"), month_end("date").alias("month_end"))
-            .agg(F.avg("stage").alias("value"))
-            .withColumn("kind", F.lit("tide")))
-    pump = (reports.filter(F.col("tmu_code").contains("MG/MONTH") & F.col("entity_key").isNotNull()
-                           & F.col("subm_value").isNotNull())
-            .groupBy(F.trim("entity_key").alias("series_key"),
-                     month_end("applies_to_date").alias("month_end"))
-            .agg(F.sum("subm_value").cast("double").alias("value"))
-            .withColumn("kind", F.lit("pump")))
-    cols = ["kind", "series_key", "month_end", "value"]
-    return gw.select(cols).unionByName(rain_m.select(cols)).unionByName(tide.select(cols)) \
-             .unionByName(pump.select(cols))
+    def kind(df: DataFrame, name: str, key: str, value: str) -> DataFrame:
+        return df.select(F.lit(name).alias("kind"), F.col(key).cast("string").alias("series_key"),
+                         "month_end", F.col(value).alias("value"))
+
+    return (kind(monthly_levels(levels), "gw", "dbkey", "gw")
+            .unionByName(kind(monthly_rain_rows(rain), "rain", "pixel_id", "value"))
+            .unionByName(kind(monthly_tides(stages), "tide", "station", "tide"))
+            .unionByName(kind(monthly_pumpage(reports), "pump", "facility_key", "pumpage")))
 
 
 # --- queries over a data folder -------------------------------------------------
