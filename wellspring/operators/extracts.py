@@ -225,54 +225,87 @@ def irrigated_acres_rows(apps, counties, land_uses, fields) -> DataFrame:
 
 
 # --- queries over a data folder -------------------------------------------------
+# Each extract query also writes its staging table under the session's output
+# root (replacing the previous load: the extract job owns its staging table).
+
+def _staged(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
+    from wellspring.session import output_path
+    from wellspring.sources.staging import load_staging
+    table = load_staging(spark, rows, output_path(spark, "staging", name), replace=True, id_column=None)
+    return table.select(*rows.columns)
+
 
 def water_use_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return water_use_rows(t.permit_apps, t.permit_counties, t.permit_land_uses,
-                          t.facility_links, t.use_reports)
+    return _staged(spark, "water_use", water_use_rows(
+        t.permit_apps, t.permit_counties, t.permit_land_uses, t.facility_links, t.use_reports))
 
 
 def monitoring_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return monitoring_rows(t.permit_apps, t.permit_counties, t.permit_land_uses,
-                           t.facility_links, t.use_reports)
+    return _staged(spark, "monitoring", monitoring_rows(
+        t.permit_apps, t.permit_counties, t.permit_land_uses, t.facility_links, t.use_reports))
 
 
 def permit_info_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return permit_info_rows(t.permit_apps, t.permit_counties, t.permit_land_uses)
+    return _staged(spark, "permit_info", permit_info_rows(
+        t.permit_apps, t.permit_counties, t.permit_land_uses))
 
 
 def app_counties_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return app_counties_rows(t.permit_apps, t.permit_counties, t.permit_land_uses)
+    return _staged(spark, "app_counties", app_counties_rows(
+        t.permit_apps, t.permit_counties, t.permit_land_uses))
 
 
 def app_landuse_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return app_landuse_rows(t.permit_apps, t.permit_counties, t.permit_land_uses)
+    return _staged(spark, "app_landuse", app_landuse_rows(
+        t.permit_apps, t.permit_counties, t.permit_land_uses))
 
 
 def app_type_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return app_type_rows(t.permit_apps, t.permit_counties, t.permit_land_uses)
+    return _staged(spark, "app_type", app_type_rows(
+        t.permit_apps, t.permit_counties, t.permit_land_uses))
 
 
 def allocation_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return allocation_rows(t.permit_apps, t.permit_counties, t.permit_land_uses)
+    return _staged(spark, "allocation", allocation_rows(
+        t.permit_apps, t.permit_counties, t.permit_land_uses))
 
 
 def facilities_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return facilities_rows(t.permit_apps, t.permit_counties, t.permit_land_uses,
-                           t.facility_links, t.facilities, t.use_reports)
+    return _staged(spark, "facilities", facilities_rows(
+        t.permit_apps, t.permit_counties, t.permit_land_uses, t.facility_links, t.facilities,
+        t.use_reports))
 
 
 def irrigated_acres_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    return irrigated_acres_rows(t.permit_apps, t.permit_counties, t.permit_land_uses,
-                                t.irrigated_fields)
+    return _staged(spark, "irrigated_acres", irrigated_acres_rows(
+        t.permit_apps, t.permit_counties, t.permit_land_uses, t.irrigated_fields))
+
+
+def staging_load(spark: SparkSession, data_dir: str, replace: bool = True) -> DataFrame:
+    """Load the water-use extract into its staging table (consent given by ``replace``)."""
+    from wellspring.session import output_path
+    from wellspring.sources.staging import load_staging
+    t = Tables(spark, data_dir)
+    rows = water_use_rows(t.permit_apps, t.permit_counties, t.permit_land_uses,
+                          t.facility_links, t.use_reports)
+    return load_staging(spark, rows, output_path(spark, "staging", "water_use_load"), replace=replace)
+
+
+def table_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy permit_apps to a named snapshot table before a merge."""
+    from wellspring.session import output_path
+    from wellspring.sources.staging import snapshot
+    return snapshot(spark, Tables(spark, data_dir).permit_apps,
+                    output_path(spark, "snapshots", "permit_apps"))
 
 
 # --- reference SQL (DuckDB, tables as views under their names) -------------------

@@ -53,7 +53,7 @@ def load_staging(spark: SparkSession, rows: DataFrame, path: str, replace: bool
         raise StagingRefused(f"staging table {path} holds rows; pass replace=True to replace them")
     if schema is not None:
         rows = conform(rows, {c: c for c in rows.columns}, schema)
-    if id_column:
+    if id_column and id_column not in rows.columns:
         rows = with_record_ids(rows, id_column)
     rows.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
