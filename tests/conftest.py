@@ -29,7 +29,7 @@ def spark():
                .config("spark.ui.enabled", "false")
                .config("spark.sql.execution.arrow.pyspark.enabled", "true")
                .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
-               .config("wellspring.output.dir", os.path.join(scratch, "out"))
+               .config("spark.wellspring.output.dir", os.path.join(scratch, "out"))
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():

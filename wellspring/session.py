@@ -1,7 +1,7 @@
 """Spark session settings and the shared folders jobs write to.
 
 Jobs never pick a machine-local folder on their own. Written tables go under
-the output root: the ``wellspring.output.dir`` setting when present, else the
+the output root: the ``spark.wellspring.output.dir`` setting when present, else the
 session's SQL warehouse folder. Lineage cuts use the session's checkpoint
 folder (``spark.checkpoint.dir``); only when a session has none is one made
 under the output root.
@@ -13,7 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-OUTPUT_DIR_KEY = "wellspring.output.dir"
+OUTPUT_DIR_KEY = "spark.wellspring.output.dir"
 
 # Settings a job session should carry: adaptive execution re-plans joins and
 # splits skewed partitions at run time, timestamps stay in UTC, and the web UI
