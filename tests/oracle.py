@@ -22,6 +22,8 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
+    if v is pd.NaT:
+        return None
     if isinstance(v, decimal.Decimal):
         return float(v)
     if isinstance(v, pd.Timestamp):

@@ -401,3 +401,24 @@ SELECT DISTINCT f.app_no, f.field_id, f.irr_eff, lu.landuse_code, f.field_acres,
        1 AS use_priority, f.irr_type
 FROM irrigated_fields f JOIN kept k ON k.app_no = f.app_no JOIN lu ON lu.app_no = f.app_no
 """
+
+
+# --- facility groups ----------------------------------------------------------------
+
+FACILITY_GROUP_COLUMNS = ["facgrp_id", "app_no", "permit_no", "name", "process_text", "comments",
+                          "active_flag"]
+
+
+def facility_group_rows(groups: DataFrame, apps: DataFrame, counties: DataFrame,
+                        land_uses: DataFrame) -> DataFrame:
+    """Facility groups of in-scope applications (group table columns as listed above)."""
+    scope = in_scope_apps(apps, counties, land_uses).select("app_no")
+    return groups.join(scope, "app_no", "left_semi").select(*FACILITY_GROUP_COLUMNS)
+
+
+def group_member_rows(members: DataFrame, groups: DataFrame, apps: DataFrame, counties: DataFrame,
+                      land_uses: DataFrame) -> DataFrame:
+    """Members (facinv_id, facgrp_id, seq_no) of the facility groups of in-scope applications."""
+    in_scope_groups = facility_group_rows(groups, apps, counties, land_uses).select("facgrp_id")
+    return (members.join(in_scope_groups, "facgrp_id", "left_semi")
+            .select("facinv_id", "facgrp_id", "seq_no"))
