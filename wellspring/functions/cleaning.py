@@ -10,7 +10,7 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 # Text values that stand for a missing value in exported or hand-edited data.
 NULL_MARKERS = ("", "None", "NULL", "null", "NaN", "nan", "NaT")
@@ -67,3 +67,23 @@ def conform(df: DataFrame, mapping: Mapping[str, str], schema: StructType) -> Da
         col = F.col(src) if src is not None else F.lit(None)
         out.append(col.cast(field.dataType).alias(field.name))
     return df.select(*out)
+
+
+def coerce_to_schema(df: DataFrame, schema: StructType,
+                     markers: Iterable[str] = NULL_MARKERS) -> DataFrame:
+    """Typed copy of a text frame: each schema column trimmed, markers to null, then
+    converted with ``try_cast`` so unparsable values become null instead of failing.
+
+    Columns already of a non-text type are cast as they are.
+    """
+    out = []
+    for field in schema.fields:
+        source = df.schema[field.name].dataType if field.name in df.columns else None
+        col = F.col(field.name) if source is not None else F.lit(None).cast("string")
+        if source is None or isinstance(source, StringType):
+            text = F.trim(null_if_marker(col, markers))
+            col = text if isinstance(field.dataType, StringType) else text.try_cast(field.dataType)
+        else:
+            col = col.try_cast(field.dataType)
+        out.append(col.alias(field.name))
+    return df.select(*out)

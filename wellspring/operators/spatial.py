@@ -17,6 +17,7 @@ from wellspring.functions.geo import FLORIDA_EAST_FTUS, RAIN_PIXELS, planar_dist
 from wellspring.operators.series import (
     STATION_POINTS_SQL, melt_stage_table, parse_cell_lines, station_point_rows,
 )
+from wellspring.sources.files import contour_layer_names, read_contour_lines
 from wellspring.sources.tables import Tables
 
 CATALOG_AQUIFERS = ("BISCAYNE", "SURFICIAL AQUIFER SYSTEM")
@@ -197,6 +198,18 @@ def write_feature_collection(features: DataFrame, path: str) -> None:
     features.select("feature").write.mode("overwrite").text(path)
 
 
+def wells_near_contours(spark: SparkSession, wells: DataFrame, contour_path: str,
+                        distance: float = CONTOUR_BUFFER_FT) -> DataFrame:
+    """Catalog wells within ``distance`` of any line of the contour shapefiles under ``contour_path``."""
+    return within_buffer_rows(well_catalog_rows(wells), read_contour_lines(spark, contour_path),
+                              distance, ["dbkey"])
+
+
+def contour_layer_labels(spark: SparkSession, contour_path: str) -> DataFrame:
+    """Aquifer and year labels of the contour shapefiles under ``contour_path``."""
+    return layer_label_rows(contour_layer_names(spark, contour_path))
+
+
 # --- queries over a data folder -------------------------------------------------
 
 def well_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
