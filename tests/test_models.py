@@ -99,3 +99,27 @@ def test_predictions_use_fitted_coefficients(aligned):
         want = coef.b0 + coef.b_rain * src[6] + coef.b_tide * src[7] + coef.b_pump * src[8] + coef.b_wet * float(src[9])
         assert math.isclose(p.predicted, want, rel_tol=1e-12)
         assert math.isclose(p.residual, src[5] - want, rel_tol=1e-9, abs_tol=1e-12)
+
+
+def test_level_anomalies_match_brute_force(aligned):
+    fits = M.fit_groups(aligned)
+    got = {r.dbkey + str(r.month_end): r for r in M.level_anomaly_rows(aligned, fits, k=1.5).collect()}
+    want = {}
+    for key, pdf in aligned.toPandas().groupby("dbkey"):
+        if len(pdf) < M.MIN_MONTHS:
+            continue
+        X = np.column_stack([np.ones(len(pdf))] + [pdf[p].astype(float) for p in M.PREDICTORS])
+        if np.linalg.matrix_rank(X) < X.shape[1]:
+            continue  # no coefficients, so no predictions
+        y = pdf["gw"].to_numpy()
+        coef, *_ = np.linalg.lstsq(X, y, rcond=None)
+        resid = y - X @ coef
+        rmse = math.sqrt(resid @ resid / len(y))
+        for m, r in zip(pdf["month_end"], resid):
+            if abs(r) > 1.5 * rmse:
+                want[key + str(m)] = (r, r / rmse)
+    assert want, "the made-up series should hold some outlying months"
+    assert set(got) == set(want)
+    for k, (r, score) in want.items():
+        assert math.isclose(got[k].residual, r, rel_tol=1e-6, abs_tol=1e-9)
+        assert math.isclose(got[k].score, score, rel_tol=1e-6, abs_tol=1e-9)

@@ -141,16 +141,35 @@ def lmg_rows(fits: DataFrame) -> DataFrame:
     return fits.selectExpr(*GROUP_KEYS, f"stack({len(SHARE_NAMES)}, {stack}) AS (predictor, share)")
 
 
+def _fitted_level():
+    return (F.col("b0") + F.col("b_rain") * F.col("rain") + F.col("b_tide") * F.col("tide")
+            + F.col("b_pump") * F.col("pumpage") + F.col("b_wet") * F.col("wet").cast("double"))
+
+
 def predict_rows(aligned: DataFrame, fits: DataFrame) -> DataFrame:
     """Fitted level and residual for each aligned month of groups with coefficients."""
     coefs = fits.filter(F.col("b0").isNotNull()).select(*GROUP_KEYS, *COEF_NAMES)
-    predicted = (F.col("b0") + F.col("b_rain") * F.col("rain") + F.col("b_tide") * F.col("tide")
-                 + F.col("b_pump") * F.col("pumpage") + F.col("b_wet") * F.col("wet").cast("double"))
     return (aligned.join(coefs, GROUP_KEYS)
-            .select(*GROUP_KEYS, "month_end", "gw", predicted.alias("predicted"))
+            .select(*GROUP_KEYS, "month_end", "gw", _fitted_level().alias("predicted"))
             .withColumn("residual", F.col("gw") - F.col("predicted")))
 
 
+def level_anomaly_rows(aligned: DataFrame, fits: DataFrame, k: float = 2.0) -> DataFrame:
+    """Aligned months whose residual exceeds ``k`` times the group's RMSE, with the scaled score.
+
+    Only groups with coefficients count (as for predictions); a zero RMSE (a
+    perfect fit) flags nothing. Each month meets its fit row in one join.
+    """
+    coefs = (fits.filter(F.col("b0").isNotNull() & (F.col("rmse") > 0))
+             .select(*GROUP_KEYS, *COEF_NAMES, "rmse"))
+    return (aligned.join(coefs, GROUP_KEYS)
+            .select(*GROUP_KEYS, "month_end", "gw", _fitted_level().alias("predicted"), "rmse")
+            .withColumn("residual", F.col("gw") - F.col("predicted"))
+            .filter(F.abs(F.col("residual")) > F.lit(k) * F.col("rmse"))
+            .select(*GROUP_KEYS, "month_end", "gw", "predicted", "residual", "rmse",
+                    (F.col("residual") / F.col("rmse")).alias("score")))
+
+
 def _aligned(t: Tables) -> DataFrame:
     groups = station_group_rows(t.monitor_wells, t.rain_series, t.tide_stages, t.boundary_cells,
                                 t.facilities)
@@ -178,3 +197,11 @@ def predict_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     path = output_path(spark, "regression", "predictions_all_groups")
     predictions.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def well_level_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly levels more than two RMSE away from their well's fitted level."""
+    from wellspring.session import cut_lineage
+    # The aligned months feed both the fits and the predictions: materialise them once.
+    aligned = cut_lineage(_aligned(Tables(spark, data_dir)))
+    return level_anomaly_rows(aligned, fit_groups(aligned))

@@ -97,6 +97,49 @@ def use_vs_allocation_rows(reports: DataFrame, apps: DataFrame) -> DataFrame:
             .select("app_no", "year", "used_mg", "annual_alloc", "ratio"))
 
 
+def permit_usage_trend_rows(reports: DataFrame, apps: DataFrame, threshold: float = 0.9) -> DataFrame:
+    """Yearly reported use of each permit against the allocation in force, with the trend.
+
+    Use is the TOTAL monthly-volume use of all the permit's applications in a
+    calendar year. The allocation is the annual allocation of the permit's
+    application in force during that year (acted on by its end, not expired
+    before its start; the latest final action wins, then the greater app_no);
+    null when none is in force. ``ratio_change`` is the change from the
+    permit's previous reported year and ``approaching`` flags a ratio at or
+    above ``threshold``.
+
+    Reports are summed per application and year map-side; the permit-year
+    rows then meet only the applications of their own permit (a handful), and
+    the trend is a window over each permit's years.
+    """
+    per_app = (_monthly_volume(reports.filter(F.col("walr_type") == "TOTAL"), exact=False)
+               .groupBy("app_no", F.year("applies_to_date").alias("year"))
+               .agg(F.sum("subm_value").alias("used")))
+    permits = apps.filter(F.col("permit_no").isNotNull()).select("app_no", "permit_no")
+    used = (per_app.join(permits, "app_no")
+            .groupBy("permit_no", "year")
+            .agg(F.sum("used").cast("double").alias("used_mg"),
+                 F.count(F.lit(1)).alias("n_apps")))
+    spans = (apps.filter(F.col("permit_no").isNotNull() & F.col("final_action_date").isNotNull())
+             .select(F.col("permit_no").alias("_permit"), "app_no", "annual_alloc",
+                     F.year("final_action_date").alias("_from"), "final_action_date",
+                     F.year("expiration_date").alias("_to")))
+    in_force = ((F.col("permit_no") == F.col("_permit")) & (F.col("_from") <= F.col("year"))
+                & (F.col("_to").isNull() | (F.col("_to") >= F.col("year"))))
+    chosen = (used.join(spans, in_force, "left")
+              .groupBy("permit_no", "year", "used_mg", "n_apps")
+              .agg(F.max(F.when(F.col("app_no").isNotNull(),
+                                F.struct("final_action_date", "app_no", "annual_alloc"))).alias("best")))
+    alloc = F.col("best.annual_alloc").cast("double")
+    ratio = F.when(alloc != 0, F.col("used_mg") / alloc)
+    by_year = Window.partitionBy("permit_no").orderBy("year")
+    return (chosen.select("permit_no", "year", "used_mg", "n_apps",
+                          F.col("best.app_no").alias("in_force_app_no"),
+                          alloc.alias("annual_alloc"), ratio.alias("ratio"))
+            .withColumn("ratio_change", F.col("ratio") - F.lag("ratio").over(by_year))
+            .withColumn("approaching", F.col("ratio") >= F.lit(threshold)))
+
+
 def permit_counties_rows(apps: DataFrame, counties: DataFrame) -> DataFrame:
     """Each (application, county) pair with its smallest priority and its row count."""
     pairs = (counties.groupBy("app_no", "county_code")
@@ -220,6 +263,11 @@ def use_vs_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     return use_vs_allocation_rows(t.use_reports, t.permit_apps)
 
 
+def permit_usage_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return permit_usage_trend_rows(t.use_reports, t.permit_apps)
+
+
 def permit_counties_report(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return permit_counties_rows(t.permit_apps, t.permit_counties)
@@ -345,3 +393,29 @@ FROM use_reports r JOIN (SELECT DISTINCT app_no, county_code FROM permit_countie
 WHERE r.entity_key IS NOT NULL
 GROUP BY 1, 2
 """
+
+PERMIT_USAGE_TREND_SQL = """
+WITH per_app AS (
+  SELECT app_no, year(applies_to_date) AS year, sum(subm_value) AS used FROM use_reports
+  WHERE walr_type = 'TOTAL' AND upper(trim(tmu_code)) = 'MG/MONTH' AND subm_value IS NOT NULL
+  GROUP BY 1, 2),
+used AS (
+  SELECT a.permit_no, u.year, CAST(sum(u.used) AS DOUBLE) AS used_mg, count(*) AS n_apps
+  FROM per_app u JOIN permit_apps a ON a.app_no = u.app_no
+  WHERE a.permit_no IS NOT NULL GROUP BY 1, 2),
+ranked AS (
+  SELECT u.permit_no, u.year, a.app_no, a.annual_alloc,
+         row_number() OVER (PARTITION BY u.permit_no, u.year
+                            ORDER BY a.final_action_date DESC, a.app_no DESC) AS rn
+  FROM used u JOIN permit_apps a ON a.permit_no = u.permit_no
+  WHERE a.final_action_date IS NOT NULL AND year(a.final_action_date) <= u.year
+    AND (a.expiration_date IS NULL OR year(a.expiration_date) >= u.year)),
+joined AS (
+  SELECT u.permit_no, u.year, u.used_mg, u.n_apps, r.app_no AS in_force_app_no,
+         CAST(r.annual_alloc AS DOUBLE) AS annual_alloc,
+         CASE WHEN r.annual_alloc <> 0 THEN u.used_mg / CAST(r.annual_alloc AS DOUBLE) END AS ratio
+  FROM used u LEFT JOIN ranked r ON r.permit_no = u.permit_no AND r.year = u.year AND r.rn = 1)
+SELECT *, ratio - lag(ratio) OVER (PARTITION BY permit_no ORDER BY year) AS ratio_change,
+       ratio >= 0.9 AS approaching
+FROM joined
+"""
