@@ -26,6 +26,7 @@ CASES = [
     (Q.standardize_nulls_query, Q.STANDARDIZE_NULLS_SQL),
     (Q.coerce_types, Q.COERCE_TYPES_SQL),
     (Q.conform_columns, Q.CONFORM_COLUMNS_SQL),
+    (Q.reporting_gaps, Q.REPORTING_GAPS_SQL),
 ]
 
 

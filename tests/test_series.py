@@ -16,6 +16,7 @@ CASES = [
     (S.min_observations, S.MIN_OBSERVATIONS_SQL),
     (S.facility_pumpage, S.FACILITY_PUMPAGE_SQL),
     (S.monthly_series, S.MONTHLY_SERIES_SQL),
+    (S.well_level_trend, S.WELL_LEVEL_TREND_SQL),
 ]
 
 

@@ -203,6 +203,25 @@ def monthly_levels(levels: DataFrame) -> DataFrame:
             .agg(F.avg("level").alias("gw")))
 
 
+def level_trend_rows(levels: DataFrame, min_months: int = 24) -> DataFrame:
+    """Linear trend of each well's monthly mean level, in feet per year.
+
+    Least squares of the monthly level on time (in years, months as twelfths)
+    for wells with at least ``min_months`` months: slope and r2 (1 when the
+    level never changes). The regression aggregates combine map-side, so a
+    well with a large share of the readings is no harder than any other once
+    its readings are reduced to months.
+    """
+    t = (F.year("month_end") * 12 + F.month("month_end") - 1) / F.lit(12.0)
+    return (monthly_levels(levels).withColumn("t", t)
+            .groupBy("dbkey")
+            .agg(F.count(F.lit(1)).alias("n_months"),
+                 F.min("month_end").alias("first_month"), F.max("month_end").alias("last_month"),
+                 F.regr_slope("gw", "t").alias("slope_ft_per_year"),
+                 F.regr_r2("gw", "t").alias("r2"))
+            .filter(F.col("n_months") >= min_months))
+
+
 def monthly_tides(stages: DataFrame) -> DataFrame:
     """Mean non-null stage per station and month: station, month_end, tide."""
     return (melt_stage_table(stages).filter(F.col("stage").isNotNull())
@@ -272,6 +291,10 @@ def approx_level_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return level_quantile_rows(Tables(spark, data_dir).level_readings)
 
 
+def well_level_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return level_trend_rows(Tables(spark, data_dir).level_readings)
+
+
 def facility_pumpage(spark: SparkSession, data_dir: str) -> DataFrame:
     return facility_pumpage_rows(Tables(spark, data_dir).use_reports)
 
@@ -385,3 +408,13 @@ SELECT 'pump', trim(entity_key), CAST(last_day(applies_to_date) AS TIMESTAMP), C
 FROM use_reports WHERE tmu_code LIKE '%MG/MONTH%' AND entity_key IS NOT NULL AND subm_value IS NOT NULL
 GROUP BY 1, 2, 3
 """
+
+WELL_LEVEL_TREND_SQL = f"""
+WITH daily AS ({DAILY_LEVELS_SQL}),
+monthly AS (SELECT dbkey, CAST(last_day(day) AS TIMESTAMP) AS month_end, avg(level) AS gw
+            FROM daily GROUP BY 1, 2),
+timed AS (SELECT *, (year(month_end) * 12 + month(month_end) - 1) / 12.0 AS t FROM monthly)
+SELECT dbkey, count(*) AS n_months, min(month_end) AS first_month, max(month_end) AS last_month,
+       regr_slope(gw, t) AS slope_ft_per_year, regr_r2(gw, t) AS r2
+FROM timed GROUP BY dbkey HAVING count(*) >= 24
+"""
