@@ -35,3 +35,24 @@ CASES = [
 def test_matches_reference_sql(spark, request, which, query, sql):
     data_dir = request.getfixturevalue(which)
     assert_same_rows(query(spark, data_dir), duck(data_dir), sql)
+
+
+def test_permit_in_force_outside_application_years(spark):
+    import datetime as dt
+    d = dt.datetime
+    apps = spark.createDataFrame(
+        [("A1", "P", d(2000, 3, 1), d(2004, 6, 30)),   # closed span
+         ("A2", "P", d(2004, 7, 1), None),              # open ended
+         ("A3", "P", None, None),                       # never in force
+         ("B1", "Q", d(2001, 1, 1), d(2000, 1, 1))],    # expires before it starts
+        "app_no string, permit_no string, final_action_date timestamp_ntz, expiration_date timestamp_ntz")
+    reports = spark.createDataFrame(
+        [(1, "A1", d(1990, 1, 31)),   # before every application
+         (2, "A1", d(2004, 6, 30)),   # last day of A1
+         (3, "A2", d(2004, 7, 1)),    # first day of A2
+         (4, "A3", d(2030, 12, 31)),  # long after the last application date
+         (5, "B1", d(2000, 6, 30)),
+         (6, "ZZ", d(2002, 1, 31))],  # application unknown
+        "record_id bigint, app_no string, applies_to_date timestamp_ntz")
+    got = sorted(tuple(r)[:2] for r in R.permit_in_force_rows(reports, apps).collect())
+    assert got == [(2, "A1"), (3, "A2"), (4, "A2")]

@@ -195,10 +195,17 @@ def permit_in_force_rows(reports: DataFrame, apps: DataFrame) -> DataFrame:
     A range join: applications are spread over the calendar years their
     validity covers and met by reports on ``(permit_no, year)``, so a permit
     with many applications only compares reports against applications valid
-    in the same year. Open-ended applications run to the last report year.
+    in the same year. The years come from the application table alone (the
+    small side): from the first final-action year to the last year any
+    application date names. A report year outside that span is clamped to its
+    end: before it, no application is in force yet; after it, only open-ended
+    applications can be, and those reach the last year. The exact date test
+    follows the bucket join.
     """
-    bounds = reports.agg(F.min(F.year("applies_to_date")).alias("lo"),
-                         F.max(F.year("applies_to_date")).alias("hi")).first()
+    dated_apps = apps.filter(F.col("permit_no").isNotNull() & F.col("final_action_date").isNotNull())
+    bounds = dated_apps.agg(
+        F.min(F.year("final_action_date")).alias("lo"),
+        F.max(F.greatest(F.year("final_action_date"), F.year("expiration_date"))).alias("hi")).first()
     if bounds is None or bounds.lo is None:
         return reports.sparkSession.createDataFrame(
             [], "record_id bigint, in_force_app_no string, final_action_date timestamp_ntz")
@@ -206,10 +213,10 @@ def permit_in_force_rows(reports: DataFrame, apps: DataFrame) -> DataFrame:
     permit_of = apps.filter(F.col("permit_no").isNotNull()).select("app_no", "permit_no")
     dated = (reports.select("record_id", "app_no", "applies_to_date")
              .join(permit_of, "app_no")
-             .withColumn("year", F.year("applies_to_date")))
-    start_year = F.greatest(F.year("final_action_date"), F.lit(lo))
+             .withColumn("year", F.least(F.greatest(F.year("applies_to_date"), F.lit(lo)), F.lit(hi))))
+    start_year = F.year("final_action_date")
     end_year = F.least(F.coalesce(F.year("expiration_date"), F.lit(hi)), F.lit(hi))
-    spans = (apps.filter(F.col("permit_no").isNotNull() & F.col("final_action_date").isNotNull())
+    spans = (dated_apps
              .select("permit_no", F.col("app_no").alias("in_force_app_no"),
                      "final_action_date", "expiration_date")
              .filter(start_year <= end_year)
