@@ -10,6 +10,8 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from wellspring.session import RECOMMENDED_CONF
+
 
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
@@ -21,13 +23,11 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     scratch = tempfile.mkdtemp(prefix="wellspring-tests-")
-    session = (SparkSession.builder.master("local[4]")
-               .appName("wellspring-tests")
+    builder = SparkSession.builder.master("local[4]").appName("wellspring-tests")
+    for key, value in RECOMMENDED_CONF.items():
+        builder = builder.config(key, value)
+    session = (builder
                .config("spark.sql.shuffle.partitions", "8")
-               .config("spark.sql.adaptive.enabled", "true")
-               .config("spark.sql.session.timeZone", "UTC")
-               .config("spark.ui.enabled", "false")
-               .config("spark.sql.execution.arrow.pyspark.enabled", "true")
                .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
                .config("spark.wellspring.output.dir", os.path.join(scratch, "out"))
                .getOrCreate())

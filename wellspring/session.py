@@ -17,13 +17,18 @@ OUTPUT_DIR_KEY = "spark.wellspring.output.dir"
 
 # Settings a job session should carry: adaptive execution re-plans joins and
 # splits skewed partitions at run time, timestamps stay in UTC, and the web UI
-# stays off.
+# stays off. Streaming state (one row per well day or report key, kept for
+# late rows) lives in RocksDB on local disk with changelog checkpoints, not in
+# the executor heap.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
 }
 
