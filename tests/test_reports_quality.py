@@ -56,3 +56,41 @@ def test_permit_in_force_outside_application_years(spark):
         "record_id bigint, app_no string, applies_to_date timestamp_ntz")
     got = sorted(tuple(r)[:2] for r in R.permit_in_force_rows(reports, apps).collect())
     assert got == [(2, "A1"), (3, "A2"), (4, "A2")]
+
+
+def test_report_validation_writes_both_outcomes(spark, small_dir, tmp_path):
+    from wellspring.sources.tables import Tables
+    t = Tables(spark, small_dir)
+    out = str(tmp_path / "validated")
+    passed, quarantined = Q.run_report_validation(spark, t.use_reports, t.permit_apps, t.facilities, out)
+    assert_same_rows(quarantined, duck(small_dir), Q.REPORT_VALIDATION_SQL)
+    assert passed.columns == t.use_reports.columns
+    assert_same_rows(passed, duck(small_dir),
+                     f"SELECT * FROM use_reports WHERE record_id NOT IN "
+                     f"(SELECT record_id FROM ({Q.REPORT_VALIDATION_SQL}))")
+    assert sorted(p.name for p in tmp_path.joinpath("validated").iterdir() if p.is_dir()) == [
+        "outcome=passed", "outcome=quarantined"]
+
+
+def test_permit_load_fails_on_key_violations(spark, odd_dir, tmp_path):
+    from wellspring.sources.tables import Tables
+    t = Tables(spark, odd_dir)
+    tables = {name: getattr(t, name) for name in Q.PERMIT_KEY_TABLES}
+    with pytest.raises(Q.KeyViolationError):
+        Q.load_permit_tables(spark, tables, str(tmp_path / "staging"))
+    assert not (tmp_path / "staging").exists()
+
+
+def test_permit_load_writes_tables_with_valid_keys(spark, tmp_path):
+    import datetime as dt
+    # Made-up permit rows whose keys all hold.
+    tables = {
+        "permit_apps": spark.createDataFrame([("A1", "P1", dt.datetime(2001, 1, 1))],
+                                             "app_no string, permit_no string, submitted_date timestamp_ntz"),
+        "permit_counties": spark.createDataFrame([("A1", 6, 1)], "app_no string, county_code int, priority int"),
+        "permit_land_uses": spark.createDataFrame([("A1", "PWS", 1)], "app_no string, lu_code string, use_priority int"),
+        "facility_links": spark.createDataFrame([("A1", 7, 1)], "app_no string, facinv_id bigint, seq_no int"),
+        "facilities": spark.createDataFrame([(7, "WELL")], "facinv_id bigint, facinv_type string"),
+    }
+    loaded = Q.load_permit_tables(spark, tables, str(tmp_path / "staging"))
+    assert {name: df.count() for name, df in loaded.items()} == {name: 1 for name in Q.PERMIT_KEY_TABLES}

@@ -10,6 +10,8 @@ from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from wellspring.functions.cleaning import conform, leading_int, standardize_nulls, to_decimal_or_null
 from wellspring.functions.common import EXTRACT_END, EXTRACT_START, ntz
+from wellspring.session import output_path
+from wellspring.sources.staging import load_staging
 from wellspring.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -80,6 +82,23 @@ def require_valid_keys(violations: DataFrame, sample: int = 20) -> None:
         raise KeyViolationError(f"key violations found, e.g. {lines}")
 
 
+# The permit tables in the argument order of key_violations.
+PERMIT_KEY_TABLES = ("permit_apps", "permit_counties", "permit_land_uses", "facility_links",
+                     "facilities")
+
+
+def load_permit_tables(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> dict[str, DataFrame]:
+    """Load the permit tables into staging under ``out_dir`` only when their keys hold.
+
+    The key checks run first, over the tables as given; any violation fails
+    the load (:class:`KeyViolationError`) before a single table is written.
+    Returns the loaded tables.
+    """
+    require_valid_keys(key_violations(*[tables[name] for name in PERMIT_KEY_TABLES]))
+    return {name: load_staging(spark, tables[name], f"{out_dir}/{name}", replace=True, id_column=None)
+            for name in PERMIT_KEY_TABLES}
+
+
 def describe_rows(df: DataFrame) -> DataFrame:
     """One row per column: 1-based position, name, Spark type name and null count.
 
@@ -107,18 +126,21 @@ VALIDATION_REASONS = ("unknown_app", "null_value", "negative_value", "date_out_o
                       "bad_entity")
 
 
-def validate_reports(reports: DataFrame, apps: DataFrame, facilities: DataFrame):
-    """Split reports into (passed, quarantined); quarantined rows carry the first failing reason.
+def check_reports(reports: DataFrame, apps: DataFrame, facilities: DataFrame) -> DataFrame:
+    """The reports with ``reason``: the first failing check, null when every check passes.
 
     Checks in order: application unknown, null value, negative value, date
-    outside 1985-2024, entity key naming no facility. Passed rows keep their
-    columns unchanged.
+    outside 1985-2024, entity key naming no facility.
     """
     known_apps = apps.select("app_no", F.lit(True).alias("_app_known"))
     known_facs = facilities.select(F.col("facinv_id").cast("string").alias("_fac_key"),
                                    F.lit(True).alias("_fac_known"))
+    # Reports without an entity key (every TOTAL report) would share the null
+    # join key and land in one task of the facility join; they get a key that
+    # names no facility (ids are digits) and spreads them over the partitions.
+    spread = F.concat(F.lit("~"), F.pmod(F.xxhash64("record_id"), F.lit(1 << 16)).cast("string"))
     flagged = (reports.join(known_apps, "app_no", "left")
-               .withColumn("_fac_key", F.trim("entity_key"))
+               .withColumn("_fac_key", F.coalesce(F.trim("entity_key"), spread))
                .join(known_facs, "_fac_key", "left"))
     reason = (F.when(F.col("_app_known").isNull(), "unknown_app")
               .when(F.col("subm_value").isNull(), "null_value")
@@ -126,12 +148,38 @@ def validate_reports(reports: DataFrame, apps: DataFrame, facilities: DataFrame)
               .when((F.col("applies_to_date") < ntz(EXTRACT_START))
                     | (F.col("applies_to_date") > ntz(EXTRACT_END)), "date_out_of_range")
               .when(F.col("entity_key").isNotNull() & F.col("_fac_known").isNull(), "bad_entity"))
-    checked = flagged.withColumn("reason", reason)
+    return flagged.select(*reports.columns, reason.alias("reason"))
+
+
+def validate_reports(reports: DataFrame, apps: DataFrame, facilities: DataFrame):
+    """Split reports into (passed, quarantined); quarantined rows carry the first failing reason.
+
+    Passed rows keep their columns unchanged.
+    """
+    checked = check_reports(reports, apps, facilities)
     passed = checked.filter(F.col("reason").isNull()).select(*reports.columns)
     quarantined = checked.filter(F.col("reason").isNotNull()).select("record_id", "reason")
     return passed, quarantined
 
 
+def run_report_validation(spark: SparkSession, reports: DataFrame, apps: DataFrame,
+                          facilities: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Check the reports once and write them split by outcome under ``out_dir``.
+
+    ``outcome=passed`` holds the passing rows unchanged, for the next load;
+    ``outcome=quarantined`` the failing rows with their reason. One pass over
+    the reports writes both; each side is read back from its own partition.
+    Returns (passed, quarantined as record_id and reason).
+    """
+    outcome = F.when(F.col("reason").isNull(), "passed").otherwise("quarantined")
+    (check_reports(reports, apps, facilities).withColumn("outcome", outcome)
+     .write.mode("overwrite").partitionBy("outcome").parquet(out_dir))
+    written = spark.read.parquet(out_dir)
+    passed = written.filter(F.col("outcome") == "passed").select(*reports.columns)
+    quarantined = written.filter(F.col("outcome") == "quarantined").select("record_id", "reason")
+    return passed, quarantined
+
+
 def reporting_gap_rows(reports: DataFrame) -> DataFrame:
     """Runs of months with no monthly water-use report from a facility that reports.
 
@@ -198,7 +246,8 @@ def describe_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
-    _, quarantined = validate_reports(t.use_reports, t.permit_apps, t.facilities)
+    _, quarantined = run_report_validation(spark, t.use_reports, t.permit_apps, t.facilities,
+                                           output_path(spark, "validation", "use_reports"))
     return quarantined
 
 
