@@ -1,5 +1,6 @@
 import json
 import math
+import os
 
 import numpy as np
 import pytest
@@ -117,3 +118,20 @@ def test_layer_labels(spark):
     assert got == {"East_Coast_Surficial.shp": ("Surficial", "2024"),
                    "West_Coast_Mid-Hawthorn2019.shp": ("Mid-Hawthorn", "2019"),
                    "shapefiles/West_Coast_Water_Table2009.shp": ("Water_Table", "2009")}
+
+
+def test_feature_collections_hold_every_well_once(spark, small_dir, tmp_path):
+    import glob
+    features = G.point_feature_rows(G.well_catalog(spark, small_dir))
+    out = str(tmp_path / "features")
+    G.write_feature_collection(features, out, per_collection=7)
+    seen = []
+    files = [f for f in glob.glob(f"{out}/bucket=*/part-*") if os.path.getsize(f) > 0]
+    assert len(files) > 1
+    for name in files:
+        lines = open(name).read().splitlines()
+        assert len(lines) == 1
+        doc = json.loads(lines[0])
+        assert doc["type"] == "FeatureCollection"
+        seen += [f["properties"]["dbkey"] for f in doc["features"]]
+    assert sorted(seen) == sorted(r.dbkey for r in features.collect())

@@ -10,6 +10,8 @@ minimum distance are all kept.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -193,9 +195,26 @@ def point_feature_rows(catalog: DataFrame, projection=FLORIDA_EAST_FTUS) -> Data
     return catalog.select("dbkey", F.to_json(feature).alias("feature"))
 
 
-def write_feature_collection(features: DataFrame, path: str) -> None:
-    """Write features as a GeoJSON text sequence (one Feature per line), written in parallel."""
-    features.select("feature").write.mode("overwrite").text(path)
+# Features per GeoJSON document: a map layer file stays small enough to load.
+FEATURES_PER_COLLECTION = 50_000
+
+
+def write_feature_collection(features: DataFrame, path: str,
+                             per_collection: int = FEATURES_PER_COLLECTION) -> None:
+    """Write ``feature`` JSON texts as GeoJSON FeatureCollection documents.
+
+    Features are hashed into buckets of about ``per_collection`` each; every
+    bucket becomes one complete FeatureCollection in its own folder
+    (``bucket=N``), so no task gathers more than one bucket and the documents
+    are written in parallel. Small catalogues give a single document.
+    """
+    buckets = max(1, math.ceil(features.count() / per_collection))
+    bucket = F.pmod(F.xxhash64("feature"), F.lit(buckets)).alias("bucket")
+    documents = (features.groupBy(bucket)
+                 .agg(F.concat(F.lit('{"type":"FeatureCollection","features":['),
+                               F.array_join(F.collect_list("feature"), ","),
+                               F.lit("]}")).alias("value")))
+    documents.write.mode("overwrite").partitionBy("bucket").text(path)
 
 
 def wells_near_contours(spark: SparkSession, wells: DataFrame, contour_path: str,
