@@ -4,6 +4,7 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.oracle import assert_same_rows, duck
 from wellspring.functions.geo import FLORIDA_EAST_FTUS
@@ -135,3 +136,12 @@ def test_feature_collections_hold_every_well_once(spark, small_dir, tmp_path):
         assert doc["type"] == "FeatureCollection"
         seen += [f["properties"]["dbkey"] for f in doc["features"]]
     assert sorted(seen) == sorted(r.dbkey for r in features.collect())
+
+
+def test_nearest_other_point_excludes_itself(spark):
+    pts = spark.createDataFrame([("a", 0.0, 0.0), ("b", 3.0, 4.0), ("c", 3.0, 0.0), ("d", 50.0, 50.0)],
+                                "k string, x double, y double")
+    other = pts.select(F.col("k").alias("o"), "x", "y")
+    got = sorted(tuple(r) for r in G.nearest_within(pts, other, 10.0, ["k"], ["o"], exclude=("k", "o")).collect())
+    # d has no other point within 10.
+    assert got == [("a", "c", 3.0), ("b", "c", 4.0), ("c", "a", 3.0)]

@@ -46,11 +46,14 @@ def well_catalog_rows(wells: DataFrame, aquifers=CATALOG_AQUIFERS) -> DataFrame:
 
 def nearest_within(left: DataFrame, right: DataFrame, max_distance: float,
                    left_key: list[str], right_cols: list[str],
-                   left_xy=("x", "y"), right_xy=("x", "y")) -> DataFrame:
+                   left_xy=("x", "y"), right_xy=("x", "y"),
+                   exclude: tuple[str, str] | None = None) -> DataFrame:
     """For each left row, the right rows at the minimum distance if it is <= ``max_distance``.
 
     Returns ``left_key + right_cols + ['distance']``. Left rows with no right
-    row within the limit are dropped; all ties are kept.
+    row within the limit are dropped; all ties are kept. ``exclude`` names a
+    left key column and a right column; pairs where they are equal are not
+    candidates (the nearest *other* point when both sides are one set).
     """
     cell = float(max_distance)
     lx, ly = F.col(left_xy[0]), F.col(left_xy[1])
@@ -69,6 +72,8 @@ def nearest_within(left: DataFrame, right: DataFrame, max_distance: float,
              .withColumn("distance", planar_distance(F.col("_lx"), F.col("_ly"),
                                                      F.col("_rx"), F.col("_ry")))
              .filter(F.col("distance") <= F.lit(max_distance)))
+    if exclude:
+        pairs = pairs.filter(~F.col(exclude[0]).eqNullSafe(F.col(exclude[1])))
     by_left = Window.partitionBy(*left_key).orderBy("distance")
     return (pairs.withColumn("_rank", F.rank().over(by_left))
             .filter(F.col("_rank") == 1)
