@@ -18,6 +18,7 @@ CASES = [
     (R.permit_in_force, R.PERMIT_IN_FORCE_SQL),
     (R.approx_reporting_facilities, R.APPROX_REPORTING_FACILITIES_SQL),
     (R.permit_usage_trend, R.PERMIT_USAGE_TREND_SQL),
+    (R.chloride_exceedance, R.CHLORIDE_EXCEEDANCE_SQL),
     (Q.duplicate_groups, Q.DUPLICATE_GROUPS_SQL),
     (Q.dedupe_reports, Q.DEDUPE_REPORTS_SQL),
     (Q.check_keys, Q.CHECK_KEYS_SQL),

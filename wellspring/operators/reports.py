@@ -140,6 +140,32 @@ def permit_usage_trend_rows(reports: DataFrame, apps: DataFrame, threshold: floa
             .withColumn("approaching", F.col("ratio") >= F.lit(threshold)))
 
 
+# Chloride level (mg/L) of the secondary drinking-water standard; isochlor lines trace it.
+CHLORIDE_LIMIT_MG_L = 250.0
+
+
+def chloride_exceedance_rows(reports: DataFrame, limit: float = CHLORIDE_LIMIT_MG_L) -> DataFrame:
+    """Chloride samples per reporting facility and year against the drinking-water limit.
+
+    Samples are SIMPLE reports whose req_name contains 'Chloride', in mg/L
+    (unit trimmed, any case), with a non-negative value; negatives are
+    recording errors. One row per application, facility (trimmed entity key)
+    and year of the sample: n_samples, n_over (samples above ``limit``),
+    max_mg_l and exceeds (any sample above it). Plain aggregates, combined
+    map-side.
+    """
+    samples = reports.filter((F.col("walr_type") == "SIMPLE") & F.col("req_name").contains("Chloride")
+                             & (trim_upper("tmu_code") == "MG/L") & (F.col("subm_value") >= 0)
+                             & F.col("entity_key").isNotNull())
+    value = F.col("subm_value").cast("double")
+    return (samples.groupBy("app_no", F.trim("entity_key").alias("facility"),
+                            F.year("applies_to_date").alias("year"))
+            .agg(F.count(F.lit(1)).alias("n_samples"),
+                 F.count_if(value > F.lit(limit)).alias("n_over"),
+                 F.max(value).alias("max_mg_l"))
+            .withColumn("exceeds", F.col("n_over") > 0))
+
+
 def permit_counties_rows(apps: DataFrame, counties: DataFrame) -> DataFrame:
     """Each (application, county) pair with its smallest priority and its row count."""
     pairs = (counties.groupBy("app_no", "county_code")
@@ -275,6 +301,10 @@ def permit_usage_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return permit_usage_trend_rows(t.use_reports, t.permit_apps)
 
 
+def chloride_exceedance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return chloride_exceedance_rows(Tables(spark, data_dir).use_reports)
+
+
 def permit_counties_report(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return permit_counties_rows(t.permit_apps, t.permit_counties)
@@ -426,3 +456,14 @@ SELECT *, ratio - lag(ratio) OVER (PARTITION BY permit_no ORDER BY year) AS rati
        ratio >= 0.9 AS approaching
 FROM joined
 """
+
+CHLORIDE_EXCEEDANCE_SQL = """
+SELECT app_no, trim(entity_key) AS facility, year(applies_to_date) AS year,
+       count(*) AS n_samples, count(*) FILTER (WHERE CAST(subm_value AS DOUBLE) > 250) AS n_over,
+       max(CAST(subm_value AS DOUBLE)) AS max_mg_l,
+       count(*) FILTER (WHERE CAST(subm_value AS DOUBLE) > 250) > 0 AS exceeds
+FROM use_reports
+WHERE walr_type = 'SIMPLE' AND req_name LIKE '%Chloride%' AND upper(trim(tmu_code)) = 'MG/L'
+  AND subm_value >= 0 AND entity_key IS NOT NULL
+GROUP BY 1, 2, 3
+"""
