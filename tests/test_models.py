@@ -123,3 +123,10 @@ def test_level_anomalies_match_brute_force(aligned):
     for k, (r, score) in want.items():
         assert math.isclose(got[k].residual, r, rel_tol=1e-6, abs_tol=1e-9)
         assert math.isclose(got[k].score, score, rel_tol=1e-6, abs_tol=1e-9)
+
+
+@pytest.mark.parametrize("which", ["small_dir", "sf01_dir", "odd_dir"])
+def test_rain_level_lag_matches_reference_sql(spark, request, which):
+    from tests.oracle import assert_same_rows, duck
+    data_dir = request.getfixturevalue(which)
+    assert_same_rows(M.rain_level_lag(spark, data_dir), duck(data_dir), M.RAIN_LEVEL_LAG_SQL, rel=1e-6)

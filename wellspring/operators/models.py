@@ -21,9 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellspring.operators.series import (
-    monthly_levels, monthly_pumpage, monthly_rain_rows, monthly_tides,
+    DAILY_LEVELS_SQL, monthly_levels, monthly_pumpage, monthly_rain_rows, monthly_tides,
+)
+from wellspring.operators.spatial import (
+    NEAREST_RAIN_PIXEL_SQL, nearest_pixel_rows, station_group_rows, well_catalog_rows,
 )
-from wellspring.operators.spatial import station_group_rows
 from wellspring.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -170,6 +172,41 @@ def level_anomaly_rows(aligned: DataFrame, fits: DataFrame, k: float = 2.0) -> D
                     (F.col("residual") / F.col("rmse")).alias("score")))
 
 
+MAX_RAIN_LAG = 6
+MIN_LAG_MONTHS = 12
+
+
+def rain_level_lag_rows(wells: DataFrame, levels: DataFrame, rain: DataFrame,
+                        max_lag: int = MAX_RAIN_LAG, min_months: int = MIN_LAG_MONTHS) -> DataFrame:
+    """Month lag at which a well's level follows the rain of its nearest pixel most closely.
+
+    For each catalog well and its nearest rain pixel (ties give one row per
+    pixel), the monthly mean level of month m is paired with the monthly rain
+    of month m - lag for lags 0..``max_lag``; the lag with the greatest
+    Pearson correlation over at least ``min_months`` pairs wins (ties to the
+    shorter lag). Rain months are shifted by a small fixed fan-out (one row per
+    lag), then met by the level months in one join; correlations are
+    aggregates combined map-side and the best lag is a hash aggregate.
+    """
+    pairs = nearest_pixel_rows(well_catalog_rows(wells), rain).select("dbkey", "pixel_id")
+    gw = monthly_levels(levels.join(pairs.select("dbkey").distinct(), "dbkey", "left_semi"))
+    pixels = pairs.select(F.col("pixel_id").alias("featureid")).distinct()
+    shifted = (monthly_rain_rows(rain.join(pixels, "featureid", "left_semi"))
+               .withColumn("lag", F.explode(F.sequence(F.lit(0), F.lit(max_lag))))
+               .select("pixel_id", "lag", F.col("value").alias("rain"),
+                       F.last_day(F.add_months(F.to_date("month_end"), F.col("lag")))
+                       .cast("timestamp_ntz").alias("month_end")))
+    per_lag = (pairs.join(gw, "dbkey").join(shifted, ["pixel_id", "month_end"])
+               .groupBy("dbkey", "pixel_id", "lag")
+               .agg(F.count(F.lit(1)).alias("n_months"), F.corr("gw", "rain").alias("correlation"))
+               .filter((F.col("n_months") >= min_months) & F.col("correlation").isNotNull()
+                       & ~F.isnan("correlation")))
+    best = (per_lag.groupBy("dbkey", "pixel_id")
+            .agg(F.max(F.struct("correlation", (-F.col("lag")).alias("shorter"), "n_months")).alias("b")))
+    return best.select("dbkey", "pixel_id", (-F.col("b.shorter")).cast("int").alias("best_lag"),
+                       F.col("b.correlation").alias("correlation"), F.col("b.n_months").alias("n_months"))
+
+
 def _aligned(t: Tables) -> DataFrame:
     groups = station_group_rows(t.monitor_wells, t.rain_series, t.tide_stages, t.boundary_cells,
                                 t.facilities)
@@ -178,6 +215,11 @@ def _aligned(t: Tables) -> DataFrame:
 
 # --- queries over a data folder -------------------------------------------------
 
+def rain_level_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return rain_level_lag_rows(t.monitor_wells, t.level_readings, t.rain_series)
+
+
 def align_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return _aligned(Tables(spark, data_dir))
 
@@ -205,3 +247,29 @@ def well_level_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     # The aligned months feed both the fits and the predictions: materialise them once.
     aligned = cut_lineage(_aligned(Tables(spark, data_dir)))
     return level_anomaly_rows(aligned, fit_groups(aligned))
+
+
+RAIN_LEVEL_LAG_SQL = f"""
+WITH pairs AS (SELECT dbkey, pixel_id FROM ({NEAREST_RAIN_PIXEL_SQL})),
+daily AS ({DAILY_LEVELS_SQL}),
+gw AS (SELECT dbkey, CAST(last_day(day) AS TIMESTAMP) AS month_end, avg(level) AS gw
+       FROM daily WHERE dbkey IN (SELECT dbkey FROM pairs) GROUP BY 1, 2),
+pixels AS (SELECT DISTINCT pixel_id FROM pairs),
+months AS (SELECT unnest(generate_series(TIMESTAMP '2000-01-01', TIMESTAMP '2024-12-01', INTERVAL 1 MONTH)) AS m),
+sums AS (SELECT featureid, CAST(date_trunc('month', tsdatetime) AS TIMESTAMP) AS m, sum(tsvalue) AS v
+         FROM rain_series WHERE tstypeid = 3
+           AND tsdatetime >= TIMESTAMP '2000-01-01' AND tsdatetime < TIMESTAMP '2025-01-01'
+         GROUP BY 1, 2),
+rain AS (SELECT p.pixel_id, m.m, coalesce(s.v, 0) AS rain
+         FROM pixels p CROSS JOIN months m LEFT JOIN sums s ON s.featureid = p.pixel_id AND s.m = m.m),
+shifted AS (SELECT r.pixel_id, l.lag, r.rain,
+                   CAST(last_day(r.m + l.lag * INTERVAL 1 MONTH) AS TIMESTAMP) AS month_end
+            FROM rain r CROSS JOIN (SELECT unnest(range(0, 7)) AS lag) l),
+per_lag AS (SELECT p.dbkey, p.pixel_id, s.lag, count(*) AS n_months, corr(g.gw, s.rain) AS correlation
+            FROM pairs p JOIN gw g ON g.dbkey = p.dbkey
+            JOIN shifted s ON s.pixel_id = p.pixel_id AND s.month_end = g.month_end
+            GROUP BY 1, 2, 3),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY dbkey, pixel_id ORDER BY correlation DESC, lag) AS rn
+           FROM per_lag WHERE n_months >= 12 AND correlation IS NOT NULL AND NOT isnan(correlation))
+SELECT dbkey, pixel_id, CAST(lag AS INTEGER) AS best_lag, correlation, n_months FROM ranked WHERE rn = 1
+"""
