@@ -140,6 +140,27 @@ def permit_usage_trend_rows(reports: DataFrame, apps: DataFrame, threshold: floa
             .withColumn("approaching", F.col("ratio") >= F.lit(threshold)))
 
 
+def county_headroom_rows(trend: DataFrame, counties: DataFrame) -> DataFrame:
+    """Allocated against reported use per county and year, from permit-year usage rows.
+
+    Each permit-year with an application in force counts once in every
+    distinct primary (priority 1) county of that application. Per county and
+    year: permits counted, allocated_mg (sum of the allocations in force),
+    used_mg, headroom_mg = allocated - used, and ratio = used / allocated
+    (null when nothing is allocated).
+    """
+    primaries = (counties.filter(F.col("priority") == 1)
+                 .select(F.col("app_no").alias("in_force_app_no"), "county_code").distinct())
+    spread = trend.filter(F.col("in_force_app_no").isNotNull()).join(primaries, "in_force_app_no")
+    allocated = F.sum("annual_alloc")
+    return (spread.groupBy("county_code", "year")
+            .agg(F.count(F.lit(1)).alias("n_permits"), allocated.alias("allocated_mg"),
+                 F.sum("used_mg").alias("used_mg"))
+            .withColumn("headroom_mg", F.col("allocated_mg") - F.col("used_mg"))
+            .withColumn("ratio", F.when(F.col("allocated_mg") != 0,
+                                        F.col("used_mg") / F.col("allocated_mg"))))
+
+
 # Chloride level (mg/L) of the secondary drinking-water standard; isochlor lines trace it.
 CHLORIDE_LIMIT_MG_L = 250.0
 
@@ -301,6 +322,11 @@ def permit_usage_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return permit_usage_trend_rows(t.use_reports, t.permit_apps)
 
 
+def allocation_headroom_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return county_headroom_rows(permit_usage_trend_rows(t.use_reports, t.permit_apps), t.permit_counties)
+
+
 def chloride_exceedance(spark: SparkSession, data_dir: str) -> DataFrame:
     return chloride_exceedance_rows(Tables(spark, data_dir).use_reports)
 
@@ -467,3 +493,13 @@ WHERE walr_type = 'SIMPLE' AND req_name LIKE '%Chloride%' AND upper(trim(tmu_cod
   AND subm_value >= 0 AND entity_key IS NOT NULL
 GROUP BY 1, 2, 3
 """
+
+ALLOCATION_HEADROOM_BY_COUNTY_SQL = f"""
+WITH trend AS ({PERMIT_USAGE_TREND_SQL}),
+primaries AS (SELECT DISTINCT app_no, county_code FROM permit_counties WHERE priority = 1)
+SELECT p.county_code, t.year, count(*) AS n_permits, sum(t.annual_alloc) AS allocated_mg,
+       sum(t.used_mg) AS used_mg, sum(t.annual_alloc) - sum(t.used_mg) AS headroom_mg,
+       CASE WHEN sum(t.annual_alloc) <> 0 THEN sum(t.used_mg) / sum(t.annual_alloc) END AS ratio
+FROM trend t JOIN primaries p ON p.app_no = t.in_force_app_no
+GROUP BY 1, 2
+"""
