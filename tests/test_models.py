@@ -130,3 +130,10 @@ def test_rain_level_lag_matches_reference_sql(spark, request, which):
     from tests.oracle import assert_same_rows, duck
     data_dir = request.getfixturevalue(which)
     assert_same_rows(M.rain_level_lag(spark, data_dir), duck(data_dir), M.RAIN_LEVEL_LAG_SQL, rel=1e-6)
+
+
+@pytest.mark.parametrize("which", ["small_dir", "sf01_dir", "odd_dir"])
+def test_align_monthly_matches_reference_sql(spark, request, which):
+    from tests.oracle import assert_same_rows, duck
+    data_dir = request.getfixturevalue(which)
+    assert_same_rows(M.align_monthly(spark, data_dir), duck(data_dir), M.ALIGN_MONTHLY_SQL, rel=1e-9)

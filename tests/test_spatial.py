@@ -15,6 +15,7 @@ CASES = [
     (G.nearest_rain_pixel, G.NEAREST_RAIN_PIXEL_SQL),
     (G.nearest_tide_station, G.NEAREST_TIDE_STATION_SQL),
     (G.nearest_pump_facility, G.NEAREST_PUMP_FACILITY_SQL),
+    (G.station_groups, G.STATION_GROUPS_SQL),
 ]
 
 

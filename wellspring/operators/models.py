@@ -21,10 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellspring.operators.series import (
-    DAILY_LEVELS_SQL, monthly_levels, monthly_pumpage, monthly_rain_rows, monthly_tides,
+    DAILY_LEVELS_SQL, MELT_STAGES_SQL, monthly_levels, monthly_pumpage, monthly_rain_rows, monthly_tides,
 )
 from wellspring.operators.spatial import (
-    NEAREST_RAIN_PIXEL_SQL, nearest_pixel_rows, station_group_rows, well_catalog_rows,
+    NEAREST_RAIN_PIXEL_SQL, STATION_GROUPS_SQL, nearest_pixel_rows, station_group_rows, well_catalog_rows,
 )
 from wellspring.sources.tables import Tables
 
@@ -273,3 +273,31 @@ ranked AS (SELECT *, row_number() OVER (PARTITION BY dbkey, pixel_id ORDER BY co
            FROM per_lag WHERE n_months >= 12 AND correlation IS NOT NULL AND NOT isnan(correlation))
 SELECT dbkey, pixel_id, CAST(lag AS INTEGER) AS best_lag, correlation, n_months FROM ranked WHERE rn = 1
 """
+
+ALIGN_MONTHLY_SQL = f"""
+WITH g AS (SELECT DISTINCT dbkey, pixel_id, station, facinv_id FROM ({STATION_GROUPS_SQL})),
+daily AS ({DAILY_LEVELS_SQL}),
+gw AS (SELECT dbkey, CAST(last_day(day) AS TIMESTAMP) AS month_end, avg(level) AS gw
+       FROM daily GROUP BY 1, 2),
+months AS (SELECT unnest(generate_series(TIMESTAMP '2000-01-01', TIMESTAMP '2024-12-01', INTERVAL 1 MONTH)) AS m),
+sums AS (SELECT featureid, CAST(date_trunc('month', tsdatetime) AS TIMESTAMP) AS m, sum(tsvalue) AS v
+         FROM rain_series WHERE tstypeid = 3
+           AND tsdatetime >= TIMESTAMP '2000-01-01' AND tsdatetime < TIMESTAMP '2025-01-01'
+         GROUP BY 1, 2),
+rain AS (SELECT p.pixel_id, CAST(last_day(m.m) AS TIMESTAMP) AS month_end, coalesce(s.v, 0) AS rain
+         FROM (SELECT DISTINCT pixel_id FROM g) p CROSS JOIN months m
+         LEFT JOIN sums s ON s.featureid = p.pixel_id AND s.m = m.m),
+tide AS (SELECT station, CAST(last_day(date) AS TIMESTAMP) AS month_end, avg(stage) AS tide
+         FROM ({MELT_STAGES_SQL}) WHERE stage IS NOT NULL GROUP BY 1, 2),
+pump AS (SELECT trim(entity_key) AS fac, CAST(last_day(applies_to_date) AS TIMESTAMP) AS month_end,
+                CAST(sum(subm_value) AS DOUBLE) AS pumpage
+         FROM use_reports WHERE tmu_code LIKE '%MG/MONTH%' AND entity_key IS NOT NULL
+           AND subm_value IS NOT NULL GROUP BY 1, 2)
+SELECT g.dbkey, g.pixel_id, g.station, g.facinv_id, gw.month_end, gw.gw, rain.rain, tide.tide,
+       pump.pumpage, month(gw.month_end) BETWEEN 5 AND 10 AS wet
+FROM g JOIN gw ON gw.dbkey = g.dbkey
+JOIN rain ON rain.pixel_id = g.pixel_id AND rain.month_end = gw.month_end
+JOIN tide ON tide.station = g.station AND tide.month_end = gw.month_end
+JOIN pump ON pump.fac = CAST(g.facinv_id AS VARCHAR) AND pump.month_end = gw.month_end
+WHERE gw.gw IS NOT NULL AND rain.rain IS NOT NULL AND tide.tide IS NOT NULL AND pump.pumpage IS NOT NULL
+"""

@@ -306,3 +306,10 @@ NEAREST_PUMP_FACILITY_SQL = _NEAREST_TEMPLATE.format(
 NEAREST_TIDE_STATION_SQL = _NEAREST_TEMPLATE.format(
     catalog=WELL_CATALOG_SQL, rkey="station", limit=TIDE_LIMIT_FT,
     right=f'SELECT "STATION" AS station, centx AS x, centy AS y FROM ({STATION_POINTS_SQL})')
+
+STATION_GROUPS_SQL = f"""
+WITH c AS ({WELL_CATALOG_SQL}), t AS ({NEAREST_TIDE_STATION_SQL}),
+p AS ({NEAREST_RAIN_PIXEL_SQL}), f AS ({NEAREST_PUMP_FACILITY_SQL})
+SELECT c.dbkey, c.station AS well_station, c.xcoord, c.ycoord, c.aquifer, t.station, p.pixel_id, f.facinv_id
+FROM c JOIN t ON t.dbkey = c.dbkey JOIN p ON p.dbkey = c.dbkey JOIN f ON f.dbkey = c.dbkey
+"""
