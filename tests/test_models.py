@@ -137,3 +137,26 @@ def test_align_monthly_matches_reference_sql(spark, request, which):
     from tests.oracle import assert_same_rows, duck
     data_dir = request.getfixturevalue(which)
     assert_same_rows(M.align_monthly(spark, data_dir), duck(data_dir), M.ALIGN_MONTHLY_SQL, rel=1e-9)
+
+
+def test_regression_job_keeps_qualifying_groups_with_shares(spark, odd_dir, tmp_path):
+    from wellspring.operators import series as S
+    from wellspring.plans import regression as RG
+    from wellspring.sources.tables import Tables
+    # One monthly-volume report per facility is enough here, so the job has groups to fit.
+    got = RG.run_regression(spark, odd_dir, str(tmp_path / "job"), min_pumpage_reports=1)
+    fits = M.fit_groups(M.align_monthly(spark, odd_dir))
+    wells = S.min_observations(spark, odd_dir).select("dbkey")
+    facilities = S.facility_pumpage_rows(Tables(spark, odd_dir).use_reports, 1).select("facinv_id")
+    want = (fits.join(wells, "dbkey", "left_semi").join(facilities, "facinv_id", "left_semi")
+            .select(*RG.RESULT_COLUMNS))
+    got_rows = sorted(tuple(r) for r in got.collect())
+    want_rows = sorted(tuple(r) for r in want.collect())
+    assert got_rows and len(got_rows) == len(want_rows)
+    for g, w in zip(got_rows, want_rows):
+        assert g[:4] == w[:4]
+        assert all(a is None and b is None or math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+                   for a, b in zip(g[4:], w[4:]))
+    predictions = spark.read.parquet(str(tmp_path / "job" / "predictions"))
+    assert {tuple(r) for r in predictions.select(*M.GROUP_KEYS).distinct().collect()} == {
+        tuple(r[:4]) for r in got_rows if r[4] is not None}

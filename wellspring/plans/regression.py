@@ -31,14 +31,22 @@ RESULT_COLUMNS = [*GROUP_KEYS, "b0", "b_rain", "b_tide", "b_pump", "b_wet", "r2"
                   "share_rain", "share_tide", "share_pump", "share_wet"]
 
 
-def run_regression(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+def run_regression(spark: SparkSession, data_dir: str, out_dir: str,
+                   min_readings: int = MIN_READINGS,
+                   min_pumpage_reports: int = MIN_PUMPAGE_REPORTS) -> DataFrame:
     """Run the job on the tables of ``data_dir``; write aligned months, fits and
-    predictions under ``out_dir``; return the fit rows."""
+    predictions under ``out_dir``; return the fit rows.
+
+    Groups take part when their well has at least ``min_readings`` level
+    readings and their facility at least ``min_pumpage_reports`` monthly-volume
+    reports.
+    """
     t = Tables(spark, data_dir)
     groups = station_group_rows(t.monitor_wells, t.rain_series, t.tide_stages, t.boundary_cells,
                                 t.facilities)
-    wells_ok = min_observation_rows(t.level_readings, MIN_READINGS).select("dbkey")
-    facilities_ok = facility_pumpage_rows(t.use_reports, MIN_PUMPAGE_REPORTS).select("facinv_id").distinct()
+    wells_ok = min_observation_rows(t.level_readings, min_readings).select("dbkey")
+    facilities_ok = (facility_pumpage_rows(t.use_reports, min_pumpage_reports)
+                     .select("facinv_id").distinct())
     kept = groups.join(wells_ok, "dbkey", "left_semi").join(facilities_ok, "facinv_id", "left_semi")
 
     aligned_path = f"{out_dir}/aligned"
