@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellspring.operators.extracts import water_use_rows
-from wellspring.session import output_path
+from wellspring.session import cut_lineage, output_path
 from wellspring.sources.staging import read_if_exists, rewrite_table, snapshot
 from wellspring.sources.tables import Tables
 
@@ -120,9 +120,12 @@ def merge_into_final(spark: SparkSession, staging: DataFrame, final_path: str,
         final = spark.createDataFrame([], staging.schema)
     elif snapshot_path:
         snapshot(spark, final, snapshot_path)
-    marked = merge_rows(final, staging)
+    # The comparison join runs once: counts and the rewrite both read the
+    # checkpoint, which no longer depends on the files being replaced.
+    marked = cut_lineage(merge_rows(final, staging))
     counts = change_counts(marked)
-    merged = rewrite_table(spark, marked.filter(F.col("change") != "delete"), final_path)
+    marked.filter(F.col("change") != "delete").write.mode("overwrite").parquet(final_path)
+    merged = spark.read.parquet(final_path)
     log.info("merged %s: %d inserted, %d deleted", final_path, counts["insert"], counts["delete"])
     return merged, {"insert": counts["insert"], "delete": counts["delete"]}
 
@@ -143,7 +146,8 @@ def diff_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     old, new = _county_sides(spark, data_dir)
-    changes = diff_rows(old, new, COUNTY_KEYS)
+    # Counted and applied from one materialised copy, so the diff join runs once.
+    changes = cut_lineage(diff_rows(old, new, COUNTY_KEYS))
     counts = change_counts(changes)
     log.info("applying %d inserts, %d updates, %d deletes",
              counts["insert"], counts["update"], counts["delete"])
