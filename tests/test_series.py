@@ -44,3 +44,13 @@ def test_level_quantiles_rank_within_one_percent(spark, request, which):
             hi = bisect.bisect_right(values, v)
             target = q * n
             assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1
+
+
+def test_hot_well_daily_shuffles_once_by_well_day(spark, small_dir, capsys):
+    import re
+    S.hot_well_daily(spark, small_dir).explain()
+    plan = capsys.readouterr().out
+    exchanges = re.findall(r"Exchange hashpartitioning\(([^\n]*)", plan)
+    # One shuffle, keyed by well *and* day: the recorder well's readings spread over its days.
+    assert len(exchanges) == 1
+    assert re.match(r"dbkey#\d+, day#\d+, \d+\)", exchanges[0])
