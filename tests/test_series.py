@@ -17,6 +17,7 @@ CASES = [
     (S.facility_pumpage, S.FACILITY_PUMPAGE_SQL),
     (S.monthly_series, S.MONTHLY_SERIES_SQL),
     (S.well_level_trend, S.WELL_LEVEL_TREND_SQL),
+    (S.well_level_seasonality, S.WELL_LEVEL_SEASONALITY_SQL),
 ]
 
 

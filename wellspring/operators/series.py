@@ -222,6 +222,24 @@ def level_trend_rows(levels: DataFrame, min_months: int = 24) -> DataFrame:
             .filter(F.col("n_months") >= min_months))
 
 
+def level_seasonality_rows(levels: DataFrame) -> DataFrame:
+    """Seasonal swing of each well's level per calendar year.
+
+    From the monthly mean levels: wet_mean over May to October, dry_mean over
+    the other months of the same year, swing = wet_mean - dry_mean, with the
+    month counts; only years with months of both seasons.
+    """
+    m = F.month("month_end")
+    wet = (m >= 5) & (m <= 10)
+    return (monthly_levels(levels)
+            .groupBy("dbkey", F.year("month_end").alias("year"))
+            .agg(F.avg(F.when(wet, F.col("gw"))).alias("wet_mean"),
+                 F.avg(F.when(~wet, F.col("gw"))).alias("dry_mean"),
+                 F.count_if(wet).alias("n_wet"), F.count_if(~wet).alias("n_dry"))
+            .filter((F.col("n_wet") > 0) & (F.col("n_dry") > 0))
+            .withColumn("swing", F.col("wet_mean") - F.col("dry_mean")))
+
+
 def monthly_tides(stages: DataFrame) -> DataFrame:
     """Mean non-null stage per station and month: station, month_end, tide."""
     return (melt_stage_table(stages).filter(F.col("stage").isNotNull())
@@ -295,6 +313,10 @@ def well_level_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return level_trend_rows(Tables(spark, data_dir).level_readings)
 
 
+def well_level_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
+    return level_seasonality_rows(Tables(spark, data_dir).level_readings)
+
+
 def facility_pumpage(spark: SparkSession, data_dir: str) -> DataFrame:
     return facility_pumpage_rows(Tables(spark, data_dir).use_reports)
 
@@ -418,3 +440,16 @@ SELECT dbkey, count(*) AS n_months, min(month_end) AS first_month, max(month_end
        regr_slope(gw, t) AS slope_ft_per_year, regr_r2(gw, t) AS r2
 FROM timed GROUP BY dbkey HAVING count(*) >= 24
 """
+
+WELL_LEVEL_SEASONALITY_SQL = f"""
+WITH daily AS ({DAILY_LEVELS_SQL}),
+monthly AS (SELECT dbkey, CAST(last_day(day) AS TIMESTAMP) AS month_end, avg(level) AS gw
+            FROM daily GROUP BY 1, 2),
+seasons AS (SELECT dbkey, year(month_end) AS year,
+                   avg(gw) FILTER (WHERE month(month_end) BETWEEN 5 AND 10) AS wet_mean,
+                   avg(gw) FILTER (WHERE month(month_end) NOT BETWEEN 5 AND 10) AS dry_mean,
+                   count(*) FILTER (WHERE month(month_end) BETWEEN 5 AND 10) AS n_wet,
+                   count(*) FILTER (WHERE month(month_end) NOT BETWEEN 5 AND 10) AS n_dry
+            FROM monthly GROUP BY 1, 2)
+SELECT *, wet_mean - dry_mean AS swing FROM seasons WHERE n_wet > 0 AND n_dry > 0
+"""
