@@ -140,11 +140,13 @@ def _county_sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
 
 
 def diff_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inserts, updates and deletes between two versions of the county table."""
     old, new = _county_sides(spark, data_dir)
     return diff_rows(old, new, COUNTY_KEYS)
 
 
 def apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The county change set applied to its final table, which is rewritten; counts go to the log."""
     old, new = _county_sides(spark, data_dir)
     # Counted and applied from one materialised copy, so the diff join runs once.
     changes = cut_lineage(diff_rows(old, new, COUNTY_KEYS))
@@ -156,6 +158,7 @@ def apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_staging_to_final(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staging-to-final merge of the water-use table, snapshot first; rows marked insert or keep."""
     t = Tables(spark, data_dir)
     extract = water_use_rows(t.permit_apps, t.permit_counties, t.permit_land_uses,
                              t.facility_links, t.use_reports)

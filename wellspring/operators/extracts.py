@@ -236,48 +236,56 @@ def _staged(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
 
 
 def water_use_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Water-use staging extract of in-scope applications, 1985-2024, written to its staging table."""
     t = Tables(spark, data_dir)
     return _staged(spark, "water_use", water_use_rows(
         t.permit_apps, t.permit_counties, t.permit_land_uses, t.facility_links, t.use_reports))
 
 
 def monitoring_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monitoring staging extract (chloride, conductance and level reports), written to its staging table."""
     t = Tables(spark, data_dir)
     return _staged(spark, "monitoring", monitoring_rows(
         t.permit_apps, t.permit_counties, t.permit_land_uses, t.facility_links, t.use_reports))
 
 
 def permit_info_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Permit staging extract: in-scope applications with each primary scope land use and the fee category."""
     t = Tables(spark, data_dir)
     return _staged(spark, "permit_info", permit_info_rows(
         t.permit_apps, t.permit_counties, t.permit_land_uses))
 
 
 def app_counties_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """County staging extract: every county of the in-scope applications with its smallest priority."""
     t = Tables(spark, data_dir)
     return _staged(spark, "app_counties", app_counties_rows(
         t.permit_apps, t.permit_counties, t.permit_land_uses))
 
 
 def app_landuse_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land-use staging extract: every cleaned land-use code of the in-scope applications."""
     t = Tables(spark, data_dir)
     return _staged(spark, "app_landuse", app_landuse_rows(
         t.permit_apps, t.permit_counties, t.permit_land_uses))
 
 
 def app_type_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Application-type staging extract: the fee category of each in-scope application."""
     t = Tables(spark, data_dir)
     return _staged(spark, "app_type", app_type_rows(
         t.permit_apps, t.permit_counties, t.permit_land_uses))
 
 
 def allocation_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allocation staging extract: daily, monthly and annual allocations of in-scope applications."""
     t = Tables(spark, data_dir)
     return _staged(spark, "allocation", allocation_rows(
         t.permit_apps, t.permit_counties, t.permit_land_uses))
 
 
 def facilities_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facility staging extract: each reporting facility with its latest in-scope application."""
     t = Tables(spark, data_dir)
     return _staged(spark, "facilities", facilities_rows(
         t.permit_apps, t.permit_counties, t.permit_land_uses, t.facility_links, t.facilities,
@@ -285,6 +293,7 @@ def facilities_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def irrigated_acres_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Irrigated-acres staging extract: fields of each permit's last complete 2018-2019 application."""
     t = Tables(spark, data_dir)
     return _staged(spark, "irrigated_acres", irrigated_acres_rows(
         t.permit_apps, t.permit_counties, t.permit_land_uses, t.irrigated_fields))

@@ -216,23 +216,28 @@ def _aligned(t: Tables) -> DataFrame:
 # --- queries over a data folder -------------------------------------------------
 
 def rain_level_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month lag at which each catalog well's level follows the rain of its nearest pixel most closely."""
     t = Tables(spark, data_dir)
     return rain_level_lag_rows(t.monitor_wells, t.level_readings, t.rain_series)
 
 
 def align_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly level, rain, tide and pumpage of every station group, months with all four series."""
     return _aligned(Tables(spark, data_dir))
 
 
 def ols_per_well(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares fit of monthly level on rain, tide, pumpage and wet season per station group."""
     return ols_rows(fit_groups(_aligned(Tables(spark, data_dir))))
 
 
 def lmg_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Relative importance of each predictor per station group (mean R2 gain over all orders)."""
     return lmg_rows(fit_groups(_aligned(Tables(spark, data_dir))))
 
 
 def predict_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fitted monthly levels and residuals per station group, written to the predictions table."""
     from wellspring.session import output_path
     aligned = _aligned(Tables(spark, data_dir))
     predictions = predict_rows(aligned, fit_groups(aligned))

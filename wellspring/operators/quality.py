@@ -225,26 +225,31 @@ GROUP_MEMBER_SCHEMA = StructType([
 # --- queries over a data folder -------------------------------------------------
 
 def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of identical report content holding more than one row, with their size."""
     return duplicate_groups_rows(Tables(spark, data_dir).use_reports)
 
 
 def dedupe_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports with repeated content removed, the earliest record of each group kept."""
     return dedupe_rows(Tables(spark, data_dir).use_reports)
 
 
 def check_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Primary and foreign key violations across the permit tables."""
     t = Tables(spark, data_dir)
     return key_violations(t.permit_apps, t.permit_counties, t.permit_land_uses,
                           t.facility_links, t.facilities)
 
 
 def describe_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns, types and null counts of the report table; a preview of rows goes to the log."""
     reports = Tables(spark, data_dir).use_reports
     preview(reports)
     return describe_rows(reports)
 
 
 def report_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports failing validation with their first reason; passed and quarantined rows are written."""
     t = Tables(spark, data_dir)
     _, quarantined = run_report_validation(spark, t.use_reports, t.permit_apps, t.facilities,
                                            output_path(spark, "validation", "use_reports"))
@@ -252,20 +257,24 @@ def report_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of months without a monthly water-use report from each reporting facility."""
     return reporting_gap_rows(Tables(spark, data_dir).use_reports)
 
 
 def standardize_nulls_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Permit text fields with null markers replaced by true nulls."""
     apps = Tables(spark, data_dir).permit_apps.select(
         "app_no", "permit_duration", "acres_served", "fee_category")
     return standardize_nulls(apps, ["permit_duration", "acres_served", "fee_category"])
 
 
 def coerce_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Permit text fields coerced to numbers (acreage, duration), unparsable values as null."""
     return coerce_permit_fields(Tables(spark, data_dir).permit_apps)
 
 
 def conform_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facility links conformed to the group-member staging schema."""
     links = Tables(spark, data_dir).facility_links
     mapping = {"app_no": "app_no", "facinv_id": "facinv_id", "seq_no": "seq_no"}
     return conform(links, mapping, GROUP_MEMBER_SCHEMA)

@@ -300,69 +300,84 @@ def reporting_facilities_rows(reports: DataFrame, counties: DataFrame,
 # --- queries over a data folder -------------------------------------------------
 
 def simple_vs_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 100 pairs of simple and total reported values for the same application and date."""
     return simple_vs_total_rows(Tables(spark, data_dir).use_reports)
 
 
 def top_allocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 applications with the largest annual allocation, ranked, with project name."""
     return top_allocations_rows(Tables(spark, data_dir).permit_apps)
 
 
 def avg_use_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average monthly-volume use per permit site."""
     t = Tables(spark, data_dir)
     return avg_use_by_site_rows(t.use_reports, t.permit_apps)
 
 
 def use_vs_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly total reported use of each application against its annual allocation."""
     t = Tables(spark, data_dir)
     return use_vs_allocation_rows(t.use_reports, t.permit_apps)
 
 
 def permit_usage_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly use of each permit against the allocation in force, with the change from the previous year."""
     t = Tables(spark, data_dir)
     return permit_usage_trend_rows(t.use_reports, t.permit_apps)
 
 
 def allocation_headroom_by_county(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allocations in force against reported use per county and year."""
     t = Tables(spark, data_dir)
     return county_headroom_rows(permit_usage_trend_rows(t.use_reports, t.permit_apps), t.permit_counties)
 
 
 def chloride_exceedance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chloride samples per reporting facility and year against the drinking-water limit."""
     return chloride_exceedance_rows(Tables(spark, data_dir).use_reports)
 
 
 def permit_counties_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Applications with each county they cover and the rows carrying it."""
     t = Tables(spark, data_dir)
     return permit_counties_rows(t.permit_apps, t.permit_counties)
 
 
 def facility_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facilities per type."""
     return facility_counts_rows(Tables(spark, data_dir).facilities)
 
 
 def county_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total monthly-volume use per county, largest first."""
     t = Tables(spark, data_dir)
     return county_use_rows(t.use_reports, t.permit_counties)
 
 
 def efficiency_by_landuse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average irrigation efficiency and field count per land-use code."""
     return efficiency_by_landuse_rows(Tables(spark, data_dir).irrigated_fields)
 
 
 def total_vs_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count against distinct-row count of the county table."""
     return total_vs_distinct_rows(Tables(spark, data_dir).permit_counties)
 
 
 def late_report_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports received more than a year after the period they cover."""
     return late_report_rows(Tables(spark, data_dir).use_reports)
 
 
 def permit_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each report with the applications of its permit in force on its date."""
     t = Tables(spark, data_dir)
     return permit_in_force_rows(t.use_reports, t.permit_apps)
 
 
 def approx_reporting_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct reporting facilities per county and year, counted with a sketch."""
     t = Tables(spark, data_dir)
     return reporting_facilities_rows(t.use_reports, t.permit_counties)
 

@@ -272,14 +272,17 @@ def monthly_series_rows(levels: DataFrame, rain: DataFrame, stages: DataFrame,
 # --- queries over a data folder -------------------------------------------------
 
 def parse_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cell rows with centres parsed from the raw boundary-cell lines."""
     return parse_cell_lines(Tables(spark, data_dir).boundary_cells)
 
 
 def melt_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wide daily tide stages as long rows of station, date and stage."""
     return melt_stage_table(Tables(spark, data_dir).tide_stages)
 
 
 def keep_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Long stage rows of the stations that have boundary cells."""
     t = Tables(spark, data_dir)
     return keep_cell_stations(melt_stage_table(t.tide_stages), parse_cell_lines(t.boundary_cells))
 
@@ -290,38 +293,47 @@ def station_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_rain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calibrated rain per pixel for every day of 2000-2024, zero on days without rows."""
     return daily_rain_rows(Tables(spark, data_dir).rain_series)
 
 
 def daily_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily mean level per well over valid readings, exact repeats once."""
     return daily_level_rows(Tables(spark, data_dir).level_readings)
 
 
 def hot_well_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily level statistics of every well, the hot recorder well spread over its days."""
     return daily_level_stats(Tables(spark, data_dir).level_readings)
 
 
 def min_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wells with at least 20 level readings."""
     return min_observation_rows(Tables(spark, data_dir).level_readings)
 
 
 def approx_level_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of level per well."""
     return level_quantile_rows(Tables(spark, data_dir).level_readings)
 
 
 def well_level_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Linear trend of each well's monthly level in feet per year."""
     return level_trend_rows(Tables(spark, data_dir).level_readings)
 
 
 def well_level_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wet-season minus dry-season monthly level per well and year."""
     return level_seasonality_rows(Tables(spark, data_dir).level_readings)
 
 
 def facility_pumpage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly pumpage of facilities with at least 20 monthly-volume reports."""
     return facility_pumpage_rows(Tables(spark, data_dir).use_reports)
 
 
 def monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly level, rain, tide and pumpage series labelled by month end."""
     t = Tables(spark, data_dir)
     return monthly_series_rows(t.level_readings, t.rain_series, t.tide_stages, t.use_reports)
 

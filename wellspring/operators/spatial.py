@@ -237,25 +237,30 @@ def contour_layer_labels(spark: SparkSession, contour_path: str) -> DataFrame:
 # --- queries over a data folder -------------------------------------------------
 
 def well_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monitoring wells of the studied aquifers."""
     return well_catalog_rows(Tables(spark, data_dir).monitor_wells)
 
 
 def nearest_rain_pixel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nearest rain pixel to each catalog well within 4828 ft, ties kept."""
     t = Tables(spark, data_dir)
     return nearest_pixel_rows(well_catalog_rows(t.monitor_wells), t.rain_series)
 
 
 def nearest_tide_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nearest boundary tide station to each catalog well within 48280 ft, ties kept."""
     t = Tables(spark, data_dir)
     return nearest_tide_rows(well_catalog_rows(t.monitor_wells), t.tide_stages, t.boundary_cells)
 
 
 def nearest_pump_facility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nearest pumping facility to each catalog well within 4828 ft, ties kept."""
     t = Tables(spark, data_dir)
     return nearest_pump_rows(well_catalog_rows(t.monitor_wells), t.facilities)
 
 
 def station_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog wells with a tide station, a rain pixel and a pumping facility nearby, written as quoted CSV."""
     from wellspring.session import output_path
     from wellspring.sources.files import write_csv
     t = Tables(spark, data_dir)
@@ -266,10 +271,12 @@ def station_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reproject_wells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Well coordinates as longitude and latitude."""
     return reproject_rows(Tables(spark, data_dir).monitor_wells)
 
 
 def point_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """GeoJSON point features of the catalog wells, written as FeatureCollection documents."""
     from wellspring.session import output_path
     features = point_feature_rows(well_catalog_rows(Tables(spark, data_dir).monitor_wells))
     write_feature_collection(features, output_path(spark, "exports", "well_features"))

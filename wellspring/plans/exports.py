@@ -65,6 +65,7 @@ def stage_text_rows(long_stages: DataFrame, digits: int = 3) -> DataFrame:
 # --- queries over a data folder -------------------------------------------------
 
 def county_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Water-use extract per primary county, one fully quoted CSV folder per county; returns the rows."""
     t = Tables(spark, data_dir)
     rows = county_water_use(t.permit_apps, t.permit_counties, t.permit_land_uses,
                             t.facility_links, t.use_reports)
@@ -74,6 +75,7 @@ def county_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Long stage series of the boundary stations as a CSV folder with three decimals; returns the rows."""
     t = Tables(spark, data_dir)
     rows = stage_text_rows(keep_cell_stations(melt_stage_table(t.tide_stages),
                                               parse_cell_lines(t.boundary_cells)))

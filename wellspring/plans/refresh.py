@@ -86,4 +86,5 @@ def input_fingerprint(spark: SparkSession, data_dir: str) -> str:
 
 
 def refresh_entry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nightly refresh of every staging table over ``data_dir``, resumable; one row per final table."""
     return run_refresh(spark, data_dir, output_path(spark, "refresh"), input_fingerprint(spark, data_dir))

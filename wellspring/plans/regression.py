@@ -66,4 +66,5 @@ def run_regression(spark: SparkSession, data_dir: str, out_dir: str,
 
 
 def groundwater_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole regression job over the tables of ``data_dir``, written under the output root; returns the fits."""
     return run_regression(spark, data_dir, output_path(spark, "regression", "job"))
