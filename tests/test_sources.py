@@ -4,6 +4,7 @@ import struct
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from wellspring.operators import series as S
 from wellspring.operators import spatial as G
@@ -165,3 +166,30 @@ def test_county_predicates_one_partition_per_county():
     with pytest.raises(ValueError):
         jdbc.county_predicates([])
     assert jdbc.subquery("SELECT a FROM t;\n") == "(SELECT a FROM t) extract"
+
+
+def test_contour_line_features_follow_vertices(spark, contour_dir, tmp_path):
+    import json
+    from wellspring.functions.geo import FLORIDA_EAST_FTUS
+    feats = G.write_contour_features(spark, contour_dir, str(tmp_path / "lines")).collect()
+    parts = {}
+    for name, records in LAYERS.items():
+        for rec_no, (shape_type, ps) in enumerate(records, start=1):
+            for p, pts in enumerate(ps or []):
+                parts[(name, rec_no, p)] = pts
+    assert {(f.layer, f.record, f.part) for f in feats} == set(parts)
+    vertices = [(k, i, x, y) for k, pts in parts.items() for i, (x, y) in enumerate(pts)]
+    df = spark.createDataFrame([(i, x, y) for i, (_, _, x, y) in enumerate(vertices)],
+                               "i int, x double, y double")
+    lon, lat = FLORIDA_EAST_FTUS.to_lonlat(F.col("x"), F.col("y"))
+    projected = {r.i: (r.lon, r.lat) for r in df.select("i", lon.alias("lon"), lat.alias("lat")).collect()}
+    want = {}
+    for i, (k, _, _, _) in enumerate(vertices):
+        want.setdefault(k, []).append(list(projected[i]))
+    for f in feats:
+        doc = json.loads(f.feature)
+        assert doc["geometry"]["type"] == "LineString"
+        got = doc["geometry"]["coordinates"]
+        assert len(got) == len(want[(f.layer, f.record, f.part)])
+        assert np.allclose(got, want[(f.layer, f.record, f.part)], rtol=0, atol=1e-12)
+        assert doc["properties"]["year"] in ("2019", "2024")

@@ -234,6 +234,39 @@ def contour_layer_labels(spark: SparkSession, contour_path: str) -> DataFrame:
     return layer_label_rows(contour_layer_names(spark, contour_path))
 
 
+def contour_line_feature_rows(segments: DataFrame, projection=FLORIDA_EAST_FTUS) -> DataFrame:
+    """One GeoJSON LineString feature per contour part, in longitude and latitude.
+
+    A part's vertices are its segment starts in order plus the last segment's
+    end; each part is gathered into one row, which the length of a single line
+    bounds. Properties: layer, aquifer_key and year parsed from the layer
+    name, record and part.
+    """
+    lon1, lat1 = projection.to_lonlat(F.col("x1"), F.col("y1"))
+    lon2, lat2 = projection.to_lonlat(F.col("x2"), F.col("y2"))
+    lines = (segments.select("layer", "record", "part",
+                             F.struct("seq", F.array(lon1, lat1).alias("start"),
+                                      F.array(lon2, lat2).alias("end")).alias("seg"))
+             .groupBy("layer", "record", "part")
+             .agg(F.array_sort(F.collect_list("seg")).alias("segs")))
+    coords = F.concat(F.transform("segs", lambda seg: seg["start"]),
+                      F.array(F.element_at("segs", -1)["end"]))
+    labels = layer_label_rows(lines.select("layer").distinct()).select("layer", "aquifer_key", "year")
+    feature = F.struct(
+        F.lit("Feature").alias("type"),
+        F.struct(F.lit("LineString").alias("type"), coords.alias("coordinates")).alias("geometry"),
+        F.struct("layer", "aquifer_key", "year", "record", "part").alias("properties"))
+    return (lines.join(labels, "layer")
+            .select("layer", "record", "part", F.to_json(feature).alias("feature")))
+
+
+def write_contour_features(spark: SparkSession, contour_path: str, out_path: str) -> DataFrame:
+    """Contour lines of the shapefiles under ``contour_path`` as GeoJSON collections at ``out_path``."""
+    features = contour_line_feature_rows(read_contour_lines(spark, contour_path))
+    write_feature_collection(features, out_path)
+    return features
+
+
 # --- queries over a data folder -------------------------------------------------
 
 def well_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
