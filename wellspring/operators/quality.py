@@ -116,9 +116,9 @@ def describe_rows(df: DataFrame) -> DataFrame:
 
 
 def preview(df: DataFrame, n: int = 20) -> DataFrame:
-    """The first ``n`` rows of a table, shown in the log as a side output."""
+    """The first ``n`` rows of a table, shown on the console as a side output."""
     head = df.limit(n)
-    log.info("preview:\n%s", head._jdf.showString(n, 40, False))
+    head.show(n, truncate=40)
     return head
 
 
