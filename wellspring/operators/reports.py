@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wellspring.functions.common import trim_upper
+from wellspring.functions.common import is_complete, trim_upper
 from wellspring.sources.tables import Tables
 
 TOP_N = 100
@@ -275,6 +275,47 @@ def permit_in_force_rows(reports: DataFrame, apps: DataFrame) -> DataFrame:
             .select("record_id", "in_force_app_no", "final_action_date"))
 
 
+def permit_lapse_rows(apps: DataFrame) -> DataFrame:
+    """Periods in which a permit had no complete application in force.
+
+    A permit's complete applications cover [final_action_date,
+    expiration_date] (null expiration: open ended). Taken in order of final
+    action (then app_no), an application acted on after everything before it
+    had expired opens a lapse: lapse_start = the latest earlier expiration,
+    lapse_end = its own final action, lapse_days between them. The window runs
+    over one permit's applications, a handful each.
+    """
+    open_end = F.lit("9999-12-31 00:00:00").cast("timestamp_ntz")
+    dated = (apps.filter(F.col("permit_no").isNotNull() & F.col("final_action_date").isNotNull()
+                         & is_complete("app_status"))
+             .select("permit_no", "app_no", "final_action_date",
+                     F.coalesce("expiration_date", open_end).alias("_until")))
+    earlier = (Window.partitionBy("permit_no").orderBy("final_action_date", "app_no")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    covered = dated.withColumn("lapse_start", F.max("_until").over(earlier))
+    return (covered.filter(F.col("lapse_start") < F.col("final_action_date"))
+            .select("permit_no", "app_no", "lapse_start",
+                    F.col("final_action_date").alias("lapse_end"),
+                    F.datediff(F.to_date("final_action_date"), F.to_date("lapse_start")).alias("lapse_days")))
+
+
+def unpermitted_use_rows(reports: DataFrame, apps: DataFrame) -> DataFrame:
+    """Water-use reports dated when no application of their permit was in force.
+
+    Reports with a value, a 'Water Use Report' name and an application that
+    belongs to a permit; in force as in :func:`permit_in_force_rows`. The
+    matched report ids come from that bucketed range join and the rest is an
+    anti join on the report id.
+    """
+    use = reports.filter(F.col("subm_value").isNotNull()
+                         & F.col("req_name").startswith("Water Use Report"))
+    permits = apps.filter(F.col("permit_no").isNotNull()).select("app_no", "permit_no")
+    candidates = use.join(permits, "app_no")
+    matched = permit_in_force_rows(use, apps).select("record_id").distinct()
+    return (candidates.join(matched, "record_id", "left_anti")
+            .select("record_id", "app_no", "permit_no", "applies_to_date", "subm_value", "tmu_code"))
+
+
 def reporting_facilities_rows(reports: DataFrame, counties: DataFrame,
                               approximate: bool = False, rsd: float = 0.02) -> DataFrame:
     """Distinct reporting facilities (trimmed entity key) per county and report year.
@@ -338,6 +379,17 @@ def chloride_exceedance(spark: SparkSession, data_dir: str) -> DataFrame:
     return chloride_exceedance_rows(Tables(spark, data_dir).use_reports)
 
 
+def permit_lapses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods in which a permit had no complete application in force."""
+    return permit_lapse_rows(Tables(spark, data_dir).permit_apps)
+
+
+def unpermitted_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Water-use reports dated when no application of their permit was in force."""
+    t = Tables(spark, data_dir)
+    return unpermitted_use_rows(t.use_reports, t.permit_apps)
+
+
 def permit_counties_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Applications with each county they cover and the rows carrying it."""
     t = Tables(spark, data_dir)
@@ -518,3 +570,32 @@ SELECT p.county_code, t.year, count(*) AS n_permits, sum(t.annual_alloc) AS allo
 FROM trend t JOIN primaries p ON p.app_no = t.in_force_app_no
 GROUP BY 1, 2
 """
+
+PERMIT_LAPSES_SQL = """
+WITH dated AS (
+  SELECT permit_no, app_no, final_action_date,
+         coalesce(expiration_date, TIMESTAMP '9999-12-31') AS until
+  FROM permit_apps
+  WHERE permit_no IS NOT NULL AND final_action_date IS NOT NULL
+    AND upper(trim(app_status)) = 'COMPLETE'),
+covered AS (
+  SELECT *, max(until) OVER (PARTITION BY permit_no ORDER BY final_action_date, app_no
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS lapse_start
+  FROM dated)
+SELECT permit_no, app_no, lapse_start, final_action_date AS lapse_end,
+       CAST(datediff('day', lapse_start, final_action_date) AS INTEGER) AS lapse_days
+FROM covered WHERE lapse_start < final_action_date
+"""
+
+UNPERMITTED_USE_SQL = """
+WITH use AS (SELECT * FROM use_reports
+             WHERE subm_value IS NOT NULL AND starts_with(req_name, 'Water Use Report')),
+c AS (SELECT u.*, a.permit_no FROM use u JOIN permit_apps a ON a.app_no = u.app_no
+      WHERE a.permit_no IS NOT NULL)
+SELECT c.record_id, c.app_no, c.permit_no, c.applies_to_date, c.subm_value, c.tmu_code FROM c
+WHERE NOT EXISTS (
+  SELECT 1 FROM permit_apps f
+  WHERE f.permit_no = c.permit_no AND f.final_action_date IS NOT NULL
+    AND f.final_action_date <= c.applies_to_date
+    AND (f.expiration_date IS NULL OR c.applies_to_date <= f.expiration_date))
+"""
