@@ -110,3 +110,20 @@ def test_county_csv_export(spark, small_dir):
 def test_stage_csv_export(spark, small_dir):
     sql = E.STAGE_CSV_EXPORT_SQL_TEMPLATE.format(keep_stations=KEEP_STATIONS_SQL)
     assert_same_rows(E.stage_csv_export(spark, small_dir), duck(small_dir), sql)
+
+
+def test_county_csv_round_trip(spark, small_dir, tmp_path):
+    t = X.Tables(spark, small_dir)
+    rows = E.county_water_use(t.permit_apps, t.permit_counties, t.permit_land_uses,
+                              t.facility_links, t.use_reports)
+    out = str(tmp_path / "counties")
+    E.export_county_csv(spark, rows, out)
+    schema = rows.drop("county_code").schema
+    checked = 0
+    for code in E.SERVICE_COUNTIES:
+        want = sorted(tuple(r) for r in rows.filter(rows.county_code == code).drop("county_code").collect())
+        back = spark.read.option("header", True).schema(schema).csv(os.path.join(out, f"county_{code}"))
+        got = sorted(tuple(r) for r in back.collect())
+        assert got == want
+        checked += len(want)
+    assert checked == rows.count() > 0

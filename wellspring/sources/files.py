@@ -42,7 +42,9 @@ def write_csv(df: DataFrame, path: str, quote_all: bool = False, header: bool =
     """Write ``df`` as a CSV folder: header row, optionally every field quoted or floats fixed."""
     if decimals is not None:
         df = fixed_decimals(df, decimals)
+    # Values are written as stored: Spark would otherwise trim surrounding spaces on write.
     writer = (df.write.mode(mode).option("header", header).option("quoteAll", quote_all)
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
               .option("emptyValue", "").option("nullValue", ""))
     if date_format:
         writer = writer.option("timestampNTZFormat", date_format).option("timestampFormat", date_format)
