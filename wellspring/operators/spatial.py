@@ -31,6 +31,16 @@ CONTOUR_BUFFER_FT = 8046.72
 
 
 
+def _extent(points: DataFrame, x, y) -> tuple[float, float, float, float] | None:
+    """(xmin, xmax, ymin, ymax) of the points with both coordinates; None when there are none.
+
+    One aggregate returning a single row.
+    """
+    row = (points.filter(x.isNotNull() & y.isNotNull())
+           .agg(F.min(x), F.max(x), F.min(y), F.max(y)).first())
+    return None if row is None or row[0] is None else tuple(float(v) for v in row)
+
+
 def _neighbours():
     """The 3x3 block of cell offsets around a cell."""
     return F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
@@ -58,6 +68,12 @@ def nearest_within(left: DataFrame, right: DataFrame, max_distance: float,
     cell = float(max_distance)
     lx, ly = F.col(left_xy[0]), F.col(left_xy[1])
     rx, ry = F.col(right_xy[0]), F.col(right_xy[1])
+    # Right points outside the left extent grown by the limit can match nothing:
+    # drop them before the shuffle (a crowd of placeholder coordinates included).
+    extent = _extent(left, lx, ly)
+    if extent is not None:
+        x0, x1, y0, y1 = extent
+        right = right.filter(rx.between(x0 - cell, x1 + cell) & ry.between(y0 - cell, y1 + cell))
     lefts = (left.filter(lx.isNotNull() & ly.isNotNull())
              .select(*left_key, lx.alias("_lx"), ly.alias("_ly"))
              .withColumn("_n", F.explode(_neighbours()))
@@ -150,6 +166,13 @@ def within_buffer_rows(points: DataFrame, segments: DataFrame, distance: float,
     """
     cell = float(distance)
     x1, y1, x2, y2 = (F.col(c) for c in ("x1", "y1", "x2", "y2"))
+    px, py = F.col(xy[0]), F.col(xy[1])
+    # Segments whose box, grown by the distance, misses the points' extent can match nothing.
+    extent = _extent(points, px, py)
+    if extent is not None:
+        ex0, ex1, ey0, ey1 = extent
+        segments = segments.filter((F.least(x1, x2) <= ex1 + cell) & (F.greatest(x1, x2) >= ex0 - cell)
+                                   & (F.least(y1, y2) <= ey1 + cell) & (F.greatest(y1, y2) >= ey0 - cell))
     cx0 = F.floor((F.least(x1, x2) - distance) / cell)
     cx1 = F.floor((F.greatest(x1, x2) + distance) / cell)
     cy0 = F.floor((F.least(y1, y2) - distance) / cell)
@@ -158,7 +181,6 @@ def within_buffer_rows(points: DataFrame, segments: DataFrame, distance: float,
             .select("x1", "y1", "x2", "y2",
                     F.explode(F.sequence(cx0, cx1)).alias("_cx"), cy0.alias("_cy0"), cy1.alias("_cy1"))
             .select("x1", "y1", "x2", "y2", "_cx", F.explode(F.sequence("_cy0", "_cy1")).alias("_cy")))
-    px, py = F.col(xy[0]), F.col(xy[1])
     pts = (points.filter(px.isNotNull() & py.isNotNull())
            .select(*key, px.alias("_px"), py.alias("_py"))
            .withColumn("_cx", F.floor(F.col("_px") / cell))
