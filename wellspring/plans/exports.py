@@ -19,18 +19,28 @@ from wellspring.sources.tables import Tables
 log = logging.getLogger(__name__)
 
 
+def by_primary_county(rows: DataFrame, counties: DataFrame,
+                      county_codes=SERVICE_COUNTIES) -> DataFrame:
+    """Extract rows (with ``app_no``) once per primary county of their application.
+
+    ``county_code`` plus the extract columns, distinct; an application with two
+    primary counties appears under both. Any staging extract can be exported
+    per county this way.
+    """
+    primaries = (counties.filter((F.col("priority") == 1) & F.col("county_code").isin(*county_codes))
+                 .select("app_no", "county_code").distinct())
+    return rows.join(primaries, "app_no").select("county_code", *rows.columns).distinct()
+
+
 def county_water_use(apps, counties, land_uses, links, reports,
                      county_codes=SERVICE_COUNTIES) -> DataFrame:
     """The water-use extract once per primary county: county_code plus the extract columns.
 
     Computed in one pass: the extract over all service-area counties, joined to
-    each application's primary counties, so an application with two primary
-    counties appears under both.
+    each application's primary counties.
     """
     rows = water_use_rows(apps, counties, land_uses, links, reports, county_codes)
-    primaries = (counties.filter((F.col("priority") == 1) & F.col("county_code").isin(*county_codes))
-                 .select("app_no", "county_code").distinct())
-    return rows.join(primaries, "app_no").select("county_code", *rows.columns).distinct()
+    return by_primary_county(rows, counties, county_codes)
 
 
 def export_county_csv(spark: SparkSession, rows: DataFrame, out_dir: str,
