@@ -57,20 +57,23 @@ def well_catalog_rows(wells: DataFrame, aquifers=CATALOG_AQUIFERS) -> DataFrame:
 def nearest_within(left: DataFrame, right: DataFrame, max_distance: float,
                    left_key: list[str], right_cols: list[str],
                    left_xy=("x", "y"), right_xy=("x", "y"),
-                   exclude: tuple[str, str] | None = None) -> DataFrame:
+                   exclude: tuple[str, str] | None = None,
+                   left_extent: tuple[float, float, float, float] | None = None) -> DataFrame:
     """For each left row, the right rows at the minimum distance if it is <= ``max_distance``.
 
     Returns ``left_key + right_cols + ['distance']``. Left rows with no right
     row within the limit are dropped; all ties are kept. ``exclude`` names a
     left key column and a right column; pairs where they are equal are not
     candidates (the nearest *other* point when both sides are one set).
+    ``left_extent`` (xmin, xmax, ymin, ymax) may be passed when the caller
+    already knows it, e.g. for several joins of the same left side.
     """
     cell = float(max_distance)
     lx, ly = F.col(left_xy[0]), F.col(left_xy[1])
     rx, ry = F.col(right_xy[0]), F.col(right_xy[1])
     # Right points outside the left extent grown by the limit can match nothing:
     # drop them before the shuffle (a crowd of placeholder coordinates included).
-    extent = _extent(left, lx, ly)
+    extent = left_extent or _extent(left, lx, ly)
     if extent is not None:
         x0, x1, y0, y1 = extent
         right = right.filter(rx.between(x0 - cell, x1 + cell) & ry.between(y0 - cell, y1 + cell))
@@ -115,31 +118,35 @@ def tide_station_points(stages: DataFrame, cells: DataFrame) -> DataFrame:
                     F.col("centy").alias("y")))
 
 
-def nearest_pixel_rows(catalog: DataFrame, rain: DataFrame, limit: float = PIXEL_LIMIT_FT) -> DataFrame:
+def nearest_pixel_rows(catalog: DataFrame, rain: DataFrame, limit: float = PIXEL_LIMIT_FT,
+                       extent=None) -> DataFrame:
     return nearest_within(catalog, rain_pixel_points(rain), limit, ["dbkey"], ["pixel_id"],
-                          left_xy=("xcoord", "ycoord"))
+                          left_xy=("xcoord", "ycoord"), left_extent=extent)
 
 
 def nearest_tide_rows(catalog: DataFrame, stages: DataFrame, cells: DataFrame,
-                      limit: float = TIDE_LIMIT_FT) -> DataFrame:
+                      limit: float = TIDE_LIMIT_FT, extent=None) -> DataFrame:
     # Station points come from the fixed boundary-cell file: one row per boundary station.
     stations = F.broadcast(tide_station_points(stages, cells))
     return nearest_within(catalog, stations, limit, ["dbkey"], ["station"],
-                          left_xy=("xcoord", "ycoord"))
+                          left_xy=("xcoord", "ycoord"), left_extent=extent)
 
 
-def nearest_pump_rows(catalog: DataFrame, facilities: DataFrame, limit: float = PUMP_LIMIT_FT) -> DataFrame:
+def nearest_pump_rows(catalog: DataFrame, facilities: DataFrame, limit: float = PUMP_LIMIT_FT,
+                      extent=None) -> DataFrame:
     return nearest_within(catalog, pump_points(facilities), limit, ["dbkey"], ["facinv_id"],
-                          left_xy=("xcoord", "ycoord"))
+                          left_xy=("xcoord", "ycoord"), left_extent=extent)
 
 
 def station_group_rows(wells: DataFrame, rain: DataFrame, stages: DataFrame, cells: DataFrame,
                        facilities: DataFrame) -> DataFrame:
     """Catalog wells with a tide station, a rain pixel and a pumping facility nearby (ties multiply)."""
     catalog = well_catalog_rows(wells)
-    tide = nearest_tide_rows(catalog, stages, cells).select("dbkey", "station")
-    pixel = nearest_pixel_rows(catalog, rain).select("dbkey", "pixel_id")
-    pump = nearest_pump_rows(catalog, facilities).select("dbkey", "facinv_id")
+    # One extent of the catalog serves the three joins.
+    extent = _extent(catalog, F.col("xcoord"), F.col("ycoord"))
+    tide = nearest_tide_rows(catalog, stages, cells, extent=extent).select("dbkey", "station")
+    pixel = nearest_pixel_rows(catalog, rain, extent=extent).select("dbkey", "pixel_id")
+    pump = nearest_pump_rows(catalog, facilities, extent=extent).select("dbkey", "facinv_id")
     return (catalog.select("dbkey", F.col("station").alias("well_station"), "xcoord", "ycoord", "aquifer")
             .join(tide, "dbkey").join(pixel, "dbkey").join(pump, "dbkey")
             .select("dbkey", "well_station", "xcoord", "ycoord", "aquifer", "station",
