@@ -1,10 +1,8 @@
-import csv
 import glob
 import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.oracle import assert_same_rows, duck
 from wellspring.operators import changes as C

@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from tests.oracle import assert_same_rows, duck
 from wellspring.operators import extracts as X

@@ -1,5 +1,4 @@
 import math
-import os
 import struct
 
 import numpy as np
