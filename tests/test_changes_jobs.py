@@ -125,3 +125,15 @@ def test_county_csv_round_trip(spark, small_dir, tmp_path):
         assert got == want
         checked += len(want)
     assert checked == rows.count() > 0
+
+
+def test_any_extract_splits_by_primary_county(spark, small_dir):
+    t = X.Tables(spark, small_dir)
+    rows = X.monitoring_rows(t.permit_apps, t.permit_counties, t.permit_land_uses,
+                             t.facility_links, t.use_reports)
+    split = E.by_primary_county(rows, t.permit_counties)
+    sql = f"""
+        SELECT DISTINCT c.county_code, m.* FROM ({X.MONITORING_EXTRACT_SQL}) m
+        JOIN permit_counties c ON c.app_no = m.app_no AND c.priority = 1
+         AND c.county_code IN (6,8,11,13,22,26,28,36,43,44,47,48,49,50,53,56)"""
+    assert_same_rows(split, duck(small_dir), sql)
