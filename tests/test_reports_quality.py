@@ -22,6 +22,7 @@ CASES = [
     (R.allocation_headroom_by_county, R.ALLOCATION_HEADROOM_BY_COUNTY_SQL),
     (R.permit_lapses, R.PERMIT_LAPSES_SQL),
     (R.unpermitted_use, R.UNPERMITTED_USE_SQL),
+    (R.conductance_trend, R.CONDUCTANCE_TREND_SQL),
     (Q.duplicate_groups, Q.DUPLICATE_GROUPS_SQL),
     (Q.dedupe_reports, Q.DEDUPE_REPORTS_SQL),
     (Q.check_keys, Q.CHECK_KEYS_SQL),

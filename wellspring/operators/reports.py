@@ -187,6 +187,27 @@ def chloride_exceedance_rows(reports: DataFrame, limit: float = CHLORIDE_LIMIT_M
             .withColumn("exceeds", F.col("n_over") > 0))
 
 
+def conductance_trend_rows(reports: DataFrame) -> DataFrame:
+    """Yearly specific conductance per reporting facility and its change.
+
+    Samples are SIMPLE reports whose req_name contains 'Specific', in
+    UMHOS/CM (unit trimmed, any case), with a non-negative value. One row per
+    application, facility (trimmed entity key) and year: n_samples, mean and
+    max conductance, and change_umhos = the mean minus the facility's mean in
+    its previous reported year. The window covers one facility's years.
+    """
+    samples = reports.filter((F.col("walr_type") == "SIMPLE") & F.col("req_name").contains("Specific")
+                             & (trim_upper("tmu_code") == "UMHOS/CM") & (F.col("subm_value") >= 0)
+                             & F.col("entity_key").isNotNull())
+    value = F.col("subm_value").cast("double")
+    yearly = (samples.groupBy("app_no", F.trim("entity_key").alias("facility"),
+                              F.year("applies_to_date").alias("year"))
+              .agg(F.count(F.lit(1)).alias("n_samples"), F.avg(value).alias("mean_umhos"),
+                   F.max(value).alias("max_umhos")))
+    by_year = Window.partitionBy("app_no", "facility").orderBy("year")
+    return yearly.withColumn("change_umhos", F.col("mean_umhos") - F.lag("mean_umhos").over(by_year))
+
+
 def permit_counties_rows(apps: DataFrame, counties: DataFrame) -> DataFrame:
     """Each (application, county) pair with its smallest priority and its row count."""
     pairs = (counties.groupBy("app_no", "county_code")
@@ -390,6 +411,11 @@ def unpermitted_use(spark: SparkSession, data_dir: str) -> DataFrame:
     return unpermitted_use_rows(t.use_reports, t.permit_apps)
 
 
+def conductance_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly specific conductance per reporting facility and its change from the year before."""
+    return conductance_trend_rows(Tables(spark, data_dir).use_reports)
+
+
 def permit_counties_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Applications with each county they cover and the rows carrying it."""
     t = Tables(spark, data_dir)
@@ -599,3 +625,15 @@ WHERE NOT EXISTS (
     AND f.final_action_date <= c.applies_to_date
     AND (f.expiration_date IS NULL OR c.applies_to_date <= f.expiration_date))
 """
+
+CONDUCTANCE_TREND_SQL = """
+WITH yearly AS (
+  SELECT app_no, trim(entity_key) AS facility, year(applies_to_date) AS year, count(*) AS n_samples,
+         avg(CAST(subm_value AS DOUBLE)) AS mean_umhos, max(CAST(subm_value AS DOUBLE)) AS max_umhos
+  FROM use_reports
+  WHERE walr_type = 'SIMPLE' AND req_name LIKE '%Specific%' AND upper(trim(tmu_code)) = 'UMHOS/CM'
+    AND subm_value >= 0 AND entity_key IS NOT NULL
+  GROUP BY 1, 2, 3)
+SELECT *, mean_umhos - lag(mean_umhos) OVER (PARTITION BY app_no, facility ORDER BY year) AS change_umhos
+FROM yearly
+"""
