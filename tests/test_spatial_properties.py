@@ -1,4 +1,4 @@
-"""Property checks of the grid-cell spatial joins against brute force.
+"""Property checks of the grid-cell spatial joins against brute force, and of line numbering.
 
 Points are made up on a small integer lattice so that ties, shared cells and
 points exactly on cell edges and at the distance limit are common.
@@ -57,3 +57,22 @@ def test_within_buffer_equals_brute_force(spark, points, segments, distance):
     assert set(got) == set(want)
     for k, d in want.items():
         assert math.isclose(got[k], d, rel_tol=1e-12, abs_tol=1e-12)
+
+
+line_text = st.text(alphabet=st.characters(blacklist_categories=("Cs", "Cc")), max_size=40)
+
+
+@PROPERTY_SETTINGS
+@given(lines=st.lists(line_text, min_size=1, max_size=120),
+       split_bytes=st.integers(min_value=64, max_value=400))
+def test_numbered_lines_exact_for_any_split(spark, tmp_path_factory, lines, split_bytes):
+    from wellspring.sources.files import numbered_lines
+    path = tmp_path_factory.mktemp("lines") / "model.txt"
+    path.write_text("\n".join(lines) + "\n", encoding="utf-8")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(split_bytes))
+    try:
+        got = sorted(tuple(r) for r in numbered_lines(spark, str(path)).collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert got == [(i + 1, text) for i, text in enumerate(lines)]
