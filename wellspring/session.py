@@ -9,6 +9,9 @@ under the output root.
 
 from __future__ import annotations
 
+import os
+import shutil
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,12 +59,28 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([output_root(spark), *parts])
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers, once per Spark application."""
+    sc = spark.sparkContext
+    if getattr(sc, "_wellspring_shipped", False):
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    scratch = tempfile.mkdtemp(prefix="wellspring-pkg-")
+    sc.addPyFile(shutil.make_archive(os.path.join(scratch, "wellspring"), "zip", os.path.dirname(package),
+                                     os.path.basename(package)))
+    sc._wellspring_shipped = True
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder, made under the output root if unset."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
+    shared = spark.conf.get("spark.checkpoint.dir", None)
+    if shared:
+        sc.setCheckpointDir(shared)
+        return sc.getCheckpointDir()
     path = output_path(spark, "_checkpoints", uuid.uuid4().hex)
     sc.setCheckpointDir(path)
     return path
