@@ -29,9 +29,9 @@ from wellspring.session import cut_lineage, ship_package
 SHINGLE_WORDS = 3
 LEAST_PERCENT = 85
 
-# A pair at that similarity shares one of the bands but for 3 in 10 million cases.
+# Bands of a signature, and the share of pairs at the least similarity that may have none in common.
 BANDS = 32
-BAND_ROWS = 6
+MOST_MISSED = 4e-6
 
 # Shingles and documents in a block of a group.
 BLOCK_SHINGLES = 1_000_000
@@ -40,6 +40,11 @@ BLOCK_DOCUMENTS = 2000
 SKETCH_SCHEMA = "doc_id long, n_shingles long, digest binary, bands array<long>"
 
 
+def band_rows(percent: int) -> int:
+    """Coordinates of a band: as many as keep the share of missed pairs below its limit."""
+    return max((rows for rows in range(1, 20) if (1 - (percent / 100) ** rows) ** BANDS < MOST_MISSED), default=1)
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """A permutation of the 64-bit numbers."""
     values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
@@ -94,7 +99,7 @@ def band_hashes(signature: np.ndarray, bands: int) -> np.ndarray:
     return hashed.view(np.int64)
 
 
-def sketches(documents: DataFrame, words: int) -> DataFrame:
+def sketches(documents: DataFrame, words: int, percent: int) -> DataFrame:
     """Each document's number of shingles, a digest of its set, and its band hashes (null without shingles)."""
     ship_package(documents.sparkSession)
 
@@ -102,7 +107,7 @@ def sketches(documents: DataFrame, words: int) -> DataFrame:
         for batch in bounded(batches, "text"):
             sets = shingle_sets(batch.column("text").to_pylist(), words)
             full = [s for s in sets if len(s)]
-            bands = iter(band_hashes(signatures(full, BANDS * BAND_ROWS), BANDS)) if full else iter(())
+            bands = iter(band_hashes(signatures(full, BANDS * band_rows(percent)), BANDS)) if full else iter(())
             yield pa.record_batch({
                 "doc_id": batch.column("doc_id"), "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
                 "digest": pa.array([hashlib.blake2b(s, digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
@@ -204,7 +209,7 @@ def near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS, percent: i
     and rows without an id are linked with nothing. Rows of one id are one
     document of several texts.
     """
-    sketch = cut_lineage(sketches(documents, words))
+    sketch = cut_lineage(sketches(documents, words, percent))
     known = sketch.filter("doc_id IS NOT NULL AND digest IS NOT NULL")
     unique = cut_lineage(known.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"),
                                                      F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands")))
