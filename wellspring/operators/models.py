@@ -26,6 +26,7 @@ from wellspring.operators.series import (
 from wellspring.operators.spatial import (
     NEAREST_RAIN_PIXEL_SQL, STATION_GROUPS_SQL, nearest_pixel_rows, station_group_rows, well_catalog_rows,
 )
+from wellspring.session import ship_package
 from wellspring.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -130,6 +131,7 @@ def fit_groups(aligned: DataFrame) -> DataFrame:
     """One row per group with at least eight aligned months: coefficients, r2, rmse, n, shares."""
     data = aligned.select(*GROUP_KEYS, "gw", "rain", "tide", "pumpage",
                           F.col("wet").cast("double").alias("wet"))
+    ship_package(data.sparkSession)
     return data.groupBy(*GROUP_KEYS).applyInPandas(fit_group, FIT_SCHEMA)
 
 

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, LongType, StringType, StructField, StructType
 
 from wellspring.functions.cleaning import coerce_to_schema, conform
+from wellspring.session import ship_package
 
 
 def fixed_decimals(df: DataFrame, digits: int = 3) -> DataFrame:
@@ -167,6 +168,7 @@ def read_contour_lines(spark: SparkSession, path: str) -> DataFrame:
     """
     files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.shp")
              .option("recursiveFileLookup", "true").load(path).select("path", "content"))
+    ship_package(spark)
     return files.mapInPandas(_decode_shapefiles, CONTOUR_SCHEMA)
 
 
