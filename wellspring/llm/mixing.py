@@ -19,6 +19,9 @@ SOURCE_WEIGHTS = (3.0, 1.0, 2.0)
 SHARE = 1.5
 MOST_USES = 2.0
 
+# Parts in which the rows of a source meet its plan.
+SLOTS = 64
+
 SYMBOLS = "#$%&*|!<>{}[]=_~^@+\\"
 
 
@@ -93,9 +96,15 @@ def source_plan(documents: DataFrame, **targets: object) -> DataFrame:
 
 
 def with_uses(documents: DataFrame, plan: DataFrame) -> DataFrame:
-    """Add to rows with source and key how often the mix uses them, and their source's plan."""
+    """Add to rows with source and key how often the mix uses them, and their source's plan.
+
+    Rows of a source are dealt over slots, each with a copy of the plan, so that
+    a source of many rows isn't one task's work.
+    """
     sampled = F.coalesce(F.col("key") <= F.col("last_key"), F.lit(False)).cast("int")
-    return (documents.join(plan, F.col("source").eqNullSafe(F.col("of_source")))
+    slotted = documents.withColumn("slot", F.pmod(F.xxhash64("key"), F.lit(SLOTS)).cast("int"))
+    copies = plan.withColumn("of_slot", F.explode(F.sequence(F.lit(0), F.lit(SLOTS - 1))))
+    return (slotted.join(copies, F.col("source").eqNullSafe(F.col("of_source")) & (F.col("slot") == F.col("of_slot")))
             .withColumn("used", F.col("uses") + sampled))
 
 
