@@ -12,13 +12,15 @@ from pyspark.sql.types import StructField, StructType
 
 
 def bounded(batches: Iterable[pa.RecordBatch], column: str, most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of rows that hold about ``most`` bytes of one text column.
+    """Cut batches into runs of rows that hold about ``most`` bytes of a text column, or items of a list column.
 
-    A longer text stands alone, so the memory of a step follows the longest
-    text and not the rows that Spark puts into a batch.
+    A longer value stands alone, so the memory of a step follows the longest
+    value and not the rows that Spark puts into a batch.
     """
     for batch in batches:
-        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        values = batch.column(column)
+        length = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
+        sizes = pc.fill_null(length(values), 0).to_numpy(zero_copy_only=False)
         part = np.cumsum(sizes.astype(np.int64)) // most
         cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), batch.num_rows]
         for start, end in zip(cuts, cuts[1:]):

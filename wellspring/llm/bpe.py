@@ -2,7 +2,7 @@
 
 The rank file of a vocabulary becomes a merge table. Inside each task a
 recursive DuckDB query joins the token-position rows of words with that table
-and contracts, in every word, the pair of minimum rank, leftmost first, until no
+and contracts, in every word, the leftmost pair of minimum rank, until no
 word has a pair left. Each worker keeps the words it has met, so that a word is
 contracted once and not at every occurrence. Decoding joins ids with the vocabulary
 and puts the pieces of each text together by an ordered aggregation.
@@ -31,50 +31,58 @@ from wellspring.session import ship_package
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Words remembered per worker, words contracted by one query, and the length from
-# which a word contracts all its equal pairs in one step.
-REMEMBERED_WORDS = 700_000
+# which a word contracts all its equal pairs in one step; tokens decoded by one query.
+REMEMBERED_WORDS = 400_000
 WORDS_PER_QUERY = 20_000
 LONG_WORD = 24
+TOKENS_PER_QUERY = 500_000
 
-# A row of `step` is a token at a byte position of a word. `best` packs the
-# lowest merge result of the word and the leftmost position that gives it.
+# `best` packs the lowest merge result of a word and the leftmost position that gives it.
 CONTRACT_SQL = """
 WITH RECURSIVE step AS (
-  SELECT word, pos, id, false AS done FROM tokens
+  SELECT word, ids, true AS open FROM words
+  UNION ALL
+  SELECT s.word,
+         CASE WHEN best IS NULL THEN ids
+              ELSE ids[:(best & 4294967295) - 1] || [(best >> 32)::INT] || ids[(best & 4294967295) + 2:] END,
+         best IS NOT NULL
+  FROM step s LEFT JOIN (
+    SELECT word, min((merged::BIGINT << 32) + pos) AS best
+    FROM (SELECT word, (unnest(ids[:-2])::BIGINT << 32) + unnest(ids[2:]) AS pair, generate_subscripts(ids[2:], 1) AS pos
+          FROM step WHERE open)
+    JOIN merges USING (pair)
+    GROUP BY word) USING (word)
+  WHERE open
+)
+SELECT ids FROM step WHERE NOT open ORDER BY word
+"""
+
+# The same result in fewer steps for long words: every pair of minimum rank, of
+# overlapping ones each second, where the merged token has no merge of lower rank.
+CONTRACT_LONG_SQL = """
+WITH RECURSIVE step AS (
+  SELECT word, generate_subscripts(ids, 1) AS pos, unnest(ids) AS id, false AS done FROM words
   UNION ALL
   SELECT word, pos, CASE WHEN taken THEN merged ELSE id END, best IS NULL
   FROM (
     SELECT *, lag(taken, 1, false) OVER (PARTITION BY word ORDER BY pos) AS eaten
-    FROM ({taken})
-  )
+    FROM (
+      SELECT *, hit AND (place - coalesce(max(CASE WHEN NOT hit THEN place END)
+                                            OVER (PARTITION BY word ORDER BY pos), 0)) % 2 = 1 AS taken
+      FROM (
+        SELECT *, coalesce(merged = best >> 32 AND (everywhere OR pos = best & 4294967295), false) AS hit
+        FROM (
+          SELECT s.*, merged, everywhere, min((merged::BIGINT << 32) + pos) OVER (PARTITION BY word) AS best
+          FROM (SELECT word, pos, id, (id::BIGINT << 32) + lead(id) OVER w AS pair, row_number() OVER w AS place
+                FROM step WHERE NOT done WINDOW w AS (PARTITION BY word ORDER BY pos)) s
+          LEFT JOIN merges m ON m.pair = s.pair))))
   WHERE NOT eaten
 )
 SELECT list(id ORDER BY pos) AS ids FROM step WHERE done GROUP BY word ORDER BY word
 """
 
-PAIRS_SQL = """
-  SELECT s.*, merged, everywhere, min((merged::BIGINT << 32) + pos) OVER (PARTITION BY word) AS best
-  FROM (SELECT word, pos, id, (id::BIGINT << 32) + lead(id) OVER w AS pair, row_number() OVER w AS place
-        FROM step WHERE NOT done WINDOW w AS (PARTITION BY word ORDER BY pos)) s
-  LEFT JOIN merges m ON m.pair = s.pair
-"""
-
-# The leftmost pair of minimum rank.
-LEFTMOST_SQL = f"""
-  SELECT *, coalesce((merged::BIGINT << 32) + pos = best, false) AS taken FROM ({PAIRS_SQL})
-"""
-
-# The same result in fewer steps for long words: every pair of minimum rank, of
-# overlapping ones each second, where the merged token has no merge of lower rank.
-EVERYWHERE_SQL = f"""
-  SELECT *, hit AND (place - coalesce(max(CASE WHEN NOT hit THEN place END)
-                                        OVER (PARTITION BY word ORDER BY pos), 0)) % 2 = 1 AS taken
-  FROM (SELECT *, coalesce(merged = best >> 32 AND (everywhere OR pos = best & 4294967295), false) AS hit
-        FROM ({PAIRS_SQL}))
-"""
-
 DECODE_SQL = """
-SELECT doc, unhex(string_agg(piece, '' ORDER BY pos)) AS bytes
+SELECT doc, unhex(array_to_string(list(piece ORDER BY pos), '')) AS bytes
 FROM (SELECT doc, unnest(ids) AS id, generate_subscripts(ids, 1) AS pos FROM encoded)
 JOIN vocabulary USING (id)
 GROUP BY doc
@@ -111,23 +119,20 @@ class Codec:
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         self.split = regex.compile(SPLIT_PATTERN).findall
         self.words: dict[str, bytes] = {}
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
         merges = merge_table(ranks)
         vocabulary = pa.table({"id": pa.array(list(ranks.values()), pa.int32()), "piece": [t.hex() for t in ranks]})
         for name, table in (("merges", merges), ("vocabulary", vocabulary)):
             self.db.register("given", table)
             self.db.execute(f"CREATE TABLE {name} AS SELECT * FROM given")
 
-    def contract(self, words: list[str], taken: str) -> None:
+    def contract(self, words: list[str], query: str) -> None:
         """Add the ids of new words to those remembered."""
         data = [w.encode() for w in words]
-        sizes = np.fromiter(map(len, data), np.int64, len(data))
-        flat = np.frombuffer(b"".join(data), np.uint8)
-        self.db.register("tokens", pa.table({
-            "word": np.repeat(np.arange(len(data), dtype=np.int32), sizes),
-            "pos": (np.arange(len(flat)) - np.repeat(np.cumsum(sizes) - sizes, sizes)).astype(np.int32),
-            "id": self.byte_ids[flat]}))
-        ids = self.db.sql(CONTRACT_SQL.format(taken=taken)).to_arrow_table()["ids"].combine_chunks()
+        ends = pa.array(np.cumsum([0, *map(len, data)]), pa.int32())
+        ids = pa.ListArray.from_arrays(ends, pa.array(self.byte_ids[np.frombuffer(b"".join(data), np.uint8)]))
+        self.db.register("words", pa.table({"word": np.arange(len(data)), "ids": ids}))
+        ids = self.db.sql(query).to_arrow_table()["ids"].combine_chunks()
         flat, ends = ids.values.to_numpy().tobytes(), (ids.offsets.to_numpy() * 4).tolist()
         self.words.update(zip(words, (flat[a:b] for a, b in zip(ends, ends[1:]))))
 
@@ -139,9 +144,9 @@ class Codec:
         new = {word for words in split for word in words if word not in self.words}
         short = [w for w in new if len(w) < LONG_WORD]
         for start in range(0, len(short), WORDS_PER_QUERY):
-            self.contract(short[start:start + WORDS_PER_QUERY], LEFTMOST_SQL)
+            self.contract(short[start:start + WORDS_PER_QUERY], CONTRACT_SQL)
         if long := [w for w in new if len(w) >= LONG_WORD]:
-            self.contract(long, EVERYWHERE_SQL)
+            self.contract(long, CONTRACT_LONG_SQL)
         ids = [b"".join(map(self.words.__getitem__, words)) for words in split]
         ends = np.cumsum([0, *map(len, ids)]) // 4
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
@@ -196,8 +201,7 @@ def decode(df: DataFrame, ranks_path: str, ids: str = "token_ids", decoded: str
 
     def restored(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                part = batch.slice(start, 500)
+            for part in bounded([batch], ids, TOKENS_PER_QUERY):
                 yield with_column(part, decoded, codec(name).decode(part.column(ids)))
 
     return df.mapInArrow(restored, with_field(df, StructField(decoded, BinaryType())))
