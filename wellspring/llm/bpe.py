@@ -22,7 +22,7 @@ import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
 from wellspring.llm.batches import bounded, with_column, with_field
 from wellspring.session import ship_package
@@ -173,6 +173,16 @@ def ship_file(spark: SparkSession, path: str) -> str:
     return os.path.basename(path)
 
 
+def encoded(batches: Iterable[pa.RecordBatch], name: str, text: str, ids: str) -> Iterator[pa.RecordBatch]:
+    for batch in bounded(batches, text):
+        yield with_column(batch, ids, codec(name).encode(batch.column(text).to_pylist()))
+
+
+def restored(batches: Iterable[pa.RecordBatch], name: str, ids: str, decoded: str) -> Iterator[pa.RecordBatch]:
+    for batch in bounded(batches, ids, TOKENS_PER_QUERY):
+        yield with_column(batch, decoded, codec(name).decode(batch.column(ids)))
+
+
 def encode(df: DataFrame, ranks_path: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
     """Add the token ids of a text column as an array of integers.
 
@@ -182,12 +192,8 @@ def encode(df: DataFrame, ranks_path: str, text: str = "text", ids: str = "token
     """
     ship_package(df.sparkSession)
     name = ship_file(df.sparkSession, ranks_path)
-
-    def encoded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded(batches, text):
-            yield with_column(batch, ids, codec(name).encode(batch.column(text).to_pylist()))
-
-    return df.mapInArrow(encoded, with_field(df, StructField(ids, ArrayType(IntegerType()))))
+    return df.mapInArrow(lambda batches: encoded(batches, name, text, ids),
+                         with_field(df, StructField(ids, ArrayType(IntegerType()))))
 
 
 def decode(df: DataFrame, ranks_path: str, ids: str = "token_ids", decoded: str = "decoded") -> DataFrame:
@@ -198,20 +204,29 @@ def decode(df: DataFrame, ranks_path: str, ids: str = "token_ids", decoded: str
     """
     ship_package(df.sparkSession)
     name = ship_file(df.sparkSession, ranks_path)
+    return df.mapInArrow(lambda batches: restored(batches, name, ids, decoded),
+                         with_field(df, StructField(decoded, BinaryType())))
+
+
+def round_trip(df: DataFrame, ranks_path: str) -> DataFrame:
+    """Replace the column ``text`` by ``token_ids`` and ``decoded``: both steps in one worker, with one vocabulary in memory."""
+    ship_package(df.sparkSession)
+    name = ship_file(df.sparkSession, ranks_path)
 
-    def restored(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in bounded([batch], ids, TOKENS_PER_QUERY):
-                yield with_column(part, decoded, codec(name).decode(part.column(ids)))
+    def both(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids = (batch.drop_columns("text") for batch in encoded(batches, name, "text", "token_ids"))
+        return restored(ids, name, "token_ids", "decoded")
 
-    return df.mapInArrow(restored, with_field(df, StructField(decoded, BinaryType())))
+    kept = df.drop("text", "token_ids", "decoded").schema
+    return df.mapInArrow(both, StructType([*kept, StructField("token_ids", ArrayType(IntegerType())),
+                                           StructField("decoded", BinaryType())]))
 
 
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document, decode the ids again, and return digests of both."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    encoded = encode(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text"), path)
-    return decode(encoded.drop("text"), path).select(
+    documents = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
+    return round_trip(documents, path).select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("token_ids", " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -22,9 +22,6 @@ POSITION_BITS = 24
 POSITION = (1 << POSITION_BITS) - 1
 HASH_ONLY = (1 << (64 - POSITION_BITS)) - 1
 
-# Texts are put side by side with their successor in this many ranges of ids.
-RANGES = 256
-
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use`` of a value that is worked out once, however often it appears there."""
@@ -77,24 +74,27 @@ def as_text(hashes: Column) -> Column:
     return F.array_join(F.transform(hashes, lambda h: F.lpad(F.hex(h.cast("long").bitwiseAND(0xFFFFFFFF)), 8, "0")), "")
 
 
-def beside_next(documents: DataFrame, ranges: int = RANGES) -> tuple[DataFrame, Window]:
+def beside_next(documents: DataFrame, ranges: int | None = None) -> tuple[DataFrame, Window]:
     """Documents dealt by ranges of ids, and the window in which each sees its successor.
 
     The successor has the next smaller doc_id; that of the smallest is the largest. A
-    range also gets the first document of the range below it, marked as ``guest``. Only
-    the bounds of the ranges pass through the driver.
+    range also gets the first document of the range below it, marked as ``guest``. There are
+    four ranges for a shuffle partition; only their bounds pass through the driver.
     """
+    ranges = ranges or 4 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rank = F.coalesce("doc_id", F.lit(-(1 << 63)))
-    cuts = documents.agg(F.percentile_approx("doc_id", [n / ranges for n in range(1, ranges)], 10_000)).first()[0]
+    cuts = documents.agg(F.percentile_approx("doc_id", [n / ranges for n in range(1, ranges)], 10 * ranges)).first()[0]
     bounds = F.array(*map(F.lit, sorted(set(cuts or [0]))))
-    dealt = documents.withColumns({"rank": rank, "range": F.size(F.filter(bounds, lambda bound: bound < rank))})
-    largest = sorted((r["range"], r["most"]) for r in dealt.groupBy("range").agg(F.max("rank").alias("most")).collect())
-    hosts = F.lit(None).cast("int")
-    for (_, most), (host, _) in zip(largest, largest[1:] + largest[:1]):
-        hosts = F.when(F.col("rank") == most, host).otherwise(hosts)
-    places = F.array(F.struct("range", F.lit(False).alias("guest")), F.struct(hosts.alias("range"), F.lit(True).alias("guest")))
-    placed = dealt.withColumn("place", F.explode(places)).filter("place.range IS NOT NULL").select(
-        *documents.columns, "rank", "place.range", "place.guest")
+    steps = F.array(*(F.lit(1 << bit) for bit in reversed(range(ranges.bit_length()))))
+    below = F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(bounds, at + step - 1) < rank, at + step).otherwise(at))
+    dealt = documents.withColumns({"rank": rank, "range": below})
+
+    order = Window.orderBy("range")
+    host = F.coalesce(F.lead("range").over(order), F.min("range").over(order))
+    hosts = dealt.groupBy("range").agg(F.max("rank").alias("rank")).select("rank", host.alias("host"))
+    places = F.array(F.struct("range", F.lit(False).alias("guest")), F.struct(F.col("host").alias("range"), F.lit(True).alias("guest")))
+    placed = (dealt.join(F.broadcast(hosts), "rank", "left").withColumn("place", F.explode(places))
+              .filter("place.range IS NOT NULL").select(*documents.columns, "rank", "place.range", "place.guest"))
     return placed, Window.partitionBy("range").orderBy("guest", F.desc("rank"))
 
 
