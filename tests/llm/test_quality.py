@@ -4,6 +4,7 @@ import os
 import zlib
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from wellspring.llm import quality
 
@@ -22,7 +23,7 @@ def test_expression_equals_the_rules(spark):
     labels = ((values[:, 0] > 0.4) & (values[:, 3] <= 0.7)).astype(float)
     model = quality.fit_rules(values, labels)
     frame = spark.createDataFrame(values.tolist(), list(quality.STATISTICS))
-    scores = np.array([r[0] for r in frame.select(model.score()).collect()])
+    scores = np.array([r[0] for r in frame.select(model.score_of(F.struct("*"))).collect()])
     at = quality.STATISTICS.index
     total = model.base + sum(w * np.all([(values[:, at(n)] > b) == above for n, above, b in rule], axis=0)
                              for rule, w in model.weights.items())

@@ -9,11 +9,11 @@ hashes; a moved part keeps its k-mers but loses its neighbours.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wellspring.llm.columns import let
+
 PIECES = r"[^\x20\x09-\x0D]{1,6}"
 
 # K-mers kept of a text. Hash and position share a long: the position has the low bits.
@@ -23,11 +23,6 @@ POSITION = (1 << POSITION_BITS) - 1
 HASH_ONLY = (1 << (64 - POSITION_BITS)) - 1
 
 
-def let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use`` of a value that is worked out once, however often it appears there."""
-    return F.element_at(F.transform(F.array(value), use), 1)
-
-
 def kmers(text: Column) -> Column:
     """Hashes of neighbouring pieces, each with its position; the last piece stands alone."""
     return let(F.regexp_extract_all(text, F.lit(PIECES), F.lit(0)), lambda pieces: F.transform(

@@ -14,6 +14,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wellspring.llm.columns import let
+
 # Labelled rows that the model is fitted on, taken by the hash of their id.
 SAMPLE_ROWS = 20_000
 
@@ -36,9 +38,10 @@ def text_statistics(text: Column) -> dict[str, Column]:
     text = F.coalesce(text, F.lit(""))
     share = lambda signs: 1 - F.length(F.translate(text, signs, "")) / F.greatest(F.length(text), F.lit(1))
     words, lines = F.split(text, r"\s+"), F.split(text, "\n")
-    distinct = lambda parts: F.size(F.array_distinct(parts)) / F.size(parts)
+    count = F.regexp_count(text, F.lit(r"\S+"))
+    distinct = lambda parts: let(parts, lambda p: F.size(F.array_distinct(p)) / F.size(p))
     return {"stat_symbols": share(SYMBOLS), "stat_upper": share(UPPER_CASE), "stat_digits": share(DIGITS),
-            "stat_words": F.log1p(F.size(words).cast("double")), "stat_word_length": F.length(text) / F.size(words),
+            "stat_words": F.log1p(count.cast("double")), "stat_word_length": F.length(text) / F.greatest(count, F.lit(1)),
             "stat_distinct_words": distinct(words), "stat_distinct_lines": distinct(lines)}
 
 
@@ -53,13 +56,17 @@ class RuleModel:
     base: float
     weights: dict[Rule, float]
 
-    def score(self) -> Column:
-        """The chance of label 1, as an expression over the columns of statistics."""
+    def score(self, text: Column) -> Column:
+        """The chance of label 1 of a text; its statistics are worked out once for all rules."""
+        return let(F.struct(*(c.alias(n) for n, c in text_statistics(text).items())), self.score_of)
+
+    def score_of(self, statistics: Column) -> Column:
+        """The same from a struct of statistics."""
         total = F.lit(self.base)
         for rule, weight in self.weights.items():
             holds = F.lit(True)
             for name, above, bound in sorted(rule):
-                holds &= (F.col(name) > bound) if above else (F.col(name) <= bound)
+                holds &= (statistics[name] > bound) if above else (statistics[name] <= bound)
             total += F.when(holds, weight).otherwise(0.0)
         return 1 / (1 + F.exp(-total))
 
@@ -164,10 +171,8 @@ def with_quality(documents: DataFrame, model: RuleModel, score: str = "score") -
 
     A column that already has the name ``score`` is replaced.
     """
-    statistics = [c.alias(n) for n, c in text_statistics(F.col("text")).items()]
-    scored = documents.select("text", F.struct("*").alias("document")).select("document", *statistics)
-    kept = [F.col(f"document.{name}") for name in documents.columns if name.lower() != score.lower()]
-    return scored.select(*kept, model.score().alias(score))
+    kept = [name for name in documents.columns if name.lower() != score.lower()]
+    return documents.select(*kept, model.score(F.col("text")).alias(score))
 
 
 def quality_scores(spark: SparkSession, data_dir: str, least: float = 0.3) -> DataFrame:
