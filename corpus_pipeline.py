@@ -23,8 +23,7 @@ LEAST_PERCENT = 80
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     model = quality.learn_quality(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    scored = quality.with_quality(docs, model, "quality_score")
-    return scored.filter(f"quality_score >= {LEAST_QUALITY}").select(*docs.columns)
+    return docs.filter(model.score(docs["text"]) >= LEAST_QUALITY)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
