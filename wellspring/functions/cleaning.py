@@ -59,8 +59,10 @@ def conform(df: DataFrame, mapping: Mapping[str, str], schema: StructType) -> Da
     for src, dst in mapping.items():
         if src.lower() in source_by_lower:
             target_to_source[dst.lower()] = source_by_lower[src.lower()]
+    renamed = {src.lower() for src in mapping}
     for name in df.columns:
-        target_to_source.setdefault(name.lower(), name)
+        if name.lower() not in renamed:
+            target_to_source.setdefault(name.lower(), name)
     out = []
     for field in schema.fields:
         src = target_to_source.get(field.name.lower())

@@ -109,23 +109,26 @@ def merge_rows(final: DataFrame, staging: DataFrame) -> DataFrame:
 
 
 def merge_into_final(spark: SparkSession, staging: DataFrame, final_path: str,
-                     snapshot_path: str | None = None) -> tuple[DataFrame, dict[str, int]]:
+                     snapshot_path: str | None = None,
+                     keep_snapshot: bool = False) -> tuple[DataFrame, dict[str, int]]:
     """Snapshot the final table, replace it by the distinct staging rows, log the counts.
 
-    Returns the merged table (with its ``change`` column: 'insert' or 'keep')
-    and the insert/delete counts.
+    Returns the merged rows, each with a ``change`` ('insert' or 'keep') that the
+    stored table doesn't have, and the insert/delete counts. With ``keep_snapshot``
+    an existing snapshot stays, so that a repeated merge can't replace it
+    by the table that the first attempt wrote.
     """
     final = read_if_exists(spark, final_path)
     if final is None:
         final = spark.createDataFrame([], staging.schema)
-    elif snapshot_path:
-        snapshot(spark, final, snapshot_path)
+    if snapshot_path and not (keep_snapshot and read_if_exists(spark, snapshot_path) is not None):
+        snapshot(spark, final.select(*staging.columns), snapshot_path)
     # The comparison join runs once: counts and the rewrite both read the
     # checkpoint, which no longer depends on the files being replaced.
     marked = cut_lineage(merge_rows(final, staging))
     counts = change_counts(marked)
-    marked.filter(F.col("change") != "delete").write.mode("overwrite").parquet(final_path)
-    merged = spark.read.parquet(final_path)
+    merged = marked.filter(F.col("change") != "delete")
+    merged.drop("change").write.mode("overwrite").parquet(final_path)
     log.info("merged %s: %d inserted, %d deleted", final_path, counts["insert"], counts["delete"])
     return merged, {"insert": counts["insert"], "delete": counts["delete"]}
 

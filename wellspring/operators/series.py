@@ -53,9 +53,9 @@ def melt_stage_table(stages: DataFrame) -> DataFrame:
 def cell_stations(cells: DataFrame) -> DataFrame:
     """Distinct station names of the cell lines.
 
-    The list is bounded by the number of model-grid cells, so it may be broadcast.
+    The list is bounded by the number of model-grid cells.
     """
-    return F.broadcast(cells.select("station").filter(F.col("station").isNotNull()).distinct())
+    return cells.select("station").filter(F.col("station").isNotNull()).distinct()
 
 
 def keep_cell_stations(long_stages: DataFrame, cells: DataFrame) -> DataFrame:
@@ -71,7 +71,7 @@ def station_point_rows(long_stages: DataFrame, cells: DataFrame, digits: int = 3
                                                F.avg("stage").alias("mean"))
     centres = cells.groupBy("station").agg(F.avg("centx").alias("centx"),
                                            F.avg("centy").alias("centy"))
-    return (stats.join(F.broadcast(centres), "station")
+    return (stats.join(centres, "station")
             .select(F.col("station").alias("STATION"),
                     *[F.bround(c, digits).alias(c) for c in ("min", "max", "mean", "centx", "centy")]))
 

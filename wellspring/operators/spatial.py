@@ -127,7 +127,7 @@ def nearest_pixel_rows(catalog: DataFrame, rain: DataFrame, limit: float = PIXEL
 def nearest_tide_rows(catalog: DataFrame, stages: DataFrame, cells: DataFrame,
                       limit: float = TIDE_LIMIT_FT, extent=None) -> DataFrame:
     # Station points come from the fixed boundary-cell file: one row per boundary station.
-    stations = F.broadcast(tide_station_points(stages, cells))
+    stations = tide_station_points(stages, cells)
     return nearest_within(catalog, stations, limit, ["dbkey"], ["station"],
                           left_xy=("xcoord", "ycoord"), left_extent=extent)
 

@@ -66,7 +66,7 @@ def run_refresh(spark: SparkSession, data_dir: str, out_dir: str, run_id: str,
         staged = load_staging(spark, rows, f"{out_dir}/staging/{name}", replace=True).select(*rows.columns)
         validate_key(staged, keys, name)
         merged, counts = merge_into_final(spark, staged, f"{out_dir}/final/{name}",
-                                          snapshot_path=f"{out_dir}/snapshots/{run_id}/{name}")
+                                          snapshot_path=f"{out_dir}/snapshots/{run_id}/{name}", keep_snapshot=True)
         n = merged.count()
         spark.createDataFrame([(name, n)], "table string, rows bigint") \
             .write.mode("overwrite").parquet(marker)
@@ -78,11 +78,12 @@ def run_refresh(spark: SparkSession, data_dir: str, out_dir: str, run_id: str,
 
 
 def input_fingerprint(spark: SparkSession, data_dir: str) -> str:
-    """Run id derived from the input files, so new data starts a new run."""
-    t = Tables(spark, data_dir)
-    names = sorted(f for table in {i for _, _, inputs, _ in REFRESH_TABLES for i in inputs}
-                   for f in getattr(t, table).inputFiles())
-    return hashlib.sha1("\n".join(names).encode()).hexdigest()[:16]
+    """Run id from the name, length and time of every input file, so new or replaced data starts a new run."""
+    tables = sorted({table for _, _, inputs, _ in REFRESH_TABLES for table in inputs})
+    files = spark.read.format("binaryFile").load([f"{data_dir}/{table}.parquet" for table in tables])
+    state = files.select(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)").alias("state"))
+    total = state.agg(F.count("*"), F.sum("state")).first()
+    return hashlib.sha1(f"{total[0]} {total[1]}".encode()).hexdigest()[:16]
 
 
 def refresh_entry(spark: SparkSession, data_dir: str) -> DataFrame:

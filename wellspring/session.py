@@ -32,6 +32,7 @@ RECOMMENDED_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
@@ -51,6 +52,8 @@ def output_root(spark: SparkSession) -> str:
     """Folder under which jobs write their tables and exports."""
     root = spark.conf.get(OUTPUT_DIR_KEY, None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {OUTPUT_DIR_KEY} to a folder that the whole cluster shares")
         root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 

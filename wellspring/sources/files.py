@@ -46,7 +46,7 @@ def write_csv(df: DataFrame, path: str, quote_all: bool = False, header: bool =
     # Values are written as stored: Spark would otherwise trim surrounding spaces on write.
     writer = (df.write.mode(mode).option("header", header).option("quoteAll", quote_all)
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-              .option("emptyValue", "").option("nullValue", ""))
+              .option("emptyValue", "").option("nullValue", "").option("escape", '"'))
     if date_format:
         writer = writer.option("timestampNTZFormat", date_format).option("timestampFormat", date_format)
     writer.csv(path)
@@ -59,8 +59,11 @@ def read_csv_table(spark: SparkSession, path: str, schema: StructType,
     Every field is read as text; values are trimmed, null markers become null
     and text that does not parse as the target type becomes null rather than
     failing the load. Columns of ``schema`` absent from the file are null.
+    Quoted values may hold line breaks, so a file is read by one task: keep
+    large exports in many files.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    raw = (spark.read.option("header", True).option("inferSchema", False)
+           .option("escape", '"').option("multiLine", True).csv(path))
     as_text = StructType([StructField(f.name, StringType()) for f in schema.fields])
     return coerce_to_schema(conform(raw, mapping or {}, as_text), schema)
 
