@@ -1,3 +1,4 @@
+import shutil
 import glob
 import os
 import tempfile
@@ -17,9 +18,35 @@ def test_diff_tables_matches_reference_sql(spark, small_dir):
     assert_same_rows(C.diff_tables(spark, small_dir), duck(small_dir), C.DIFF_TABLES_SQL)
 
 
-def test_diff_rejects_duplicate_keys(spark, odd_dir):
-    with pytest.raises(C.DuplicateKeyError):
-        C.diff_tables(spark, odd_dir).collect()
+def test_diff_rejects_ambiguous_keys_and_compares_the_rest(spark):
+    schema = "k string, v int"
+    old = spark.createDataFrame([("a", 1), ("a", 2), ("b", 1), ("b", 1), (None, 4), ("same", 5)], schema)
+    new = spark.createDataFrame([("a", 1), ("b", 3), (None, 6), (None, 7), ("c", 1), ("c", 2), ("same", 5)], schema)
+    changes = C.diff_rows(old, new, ["k"])
+    assert sorted(map(tuple, changes.collect()), key=str) == sorted(
+        [("reject", "a", None, None), ("reject", None, None, None), ("reject", "c", None, None), ("update", "b", 1, 3)], key=str)
+    applied = C.apply_rows(old.distinct(), changes, ["k"])
+    assert sorted(map(tuple, applied.collect()), key=str) == [("a", 1), ("a", 2), ("b", 3), ("same", 5), (None, 4)]
+
+
+def test_repeated_merge_keeps_the_first_snapshot(spark, tmp_path):
+    rows = lambda *values: spark.createDataFrame([(v,) for v in values], "v int")
+    final, kept = str(tmp_path / "final"), str(tmp_path / "kept")
+    C.merge_into_final(spark, rows(1, 2), final)
+    for _ in range(2):  # the second merge repeats the first, as after a stop before its marker
+        C.merge_into_final(spark, rows(2, 3), final, kept, keep_snapshot=True)
+    assert spark.read.parquet(final).columns == ["v"]
+    assert sorted(r.v for r in spark.read.parquet(kept).collect()) == [1, 2]
+
+
+def test_replaced_file_starts_a_new_refresh(spark, small_dir, tmp_path):
+    for name in os.listdir(small_dir):
+        shutil.copy(os.path.join(small_dir, name), tmp_path / name)
+    first = RF.input_fingerprint(spark, str(tmp_path))
+    assert RF.input_fingerprint(spark, str(tmp_path)) == first
+    os.chmod(tmp_path / "permit_apps.parquet", 0o644)
+    shutil.copyfile(os.path.join(small_dir, "facilities.parquet"), tmp_path / "permit_apps.parquet")
+    assert RF.input_fingerprint(spark, str(tmp_path)) != first
 
 
 def test_diff_null_keys_match_and_apply_round_trip(spark):

@@ -1,3 +1,4 @@
+import csv
 import math
 import struct
 
@@ -192,3 +193,14 @@ def test_contour_line_features_follow_vertices(spark, contour_dir, tmp_path):
         assert len(got) == len(want[(f.layer, f.record, f.part)])
         assert np.allclose(got, want[(f.layer, f.record, f.part)], rtol=0, atol=1e-12)
         assert doc["properties"]["year"] in ("2019", "2024")
+
+
+def test_quotes_commas_and_line_breaks_survive_other_csv_readers(spark, tmp_path):
+    values = ['say "hi", now', "two\nlines", " spaced ", "é,;", 'ends with "']  # made up for the test
+    rows = spark.createDataFrame(list(enumerate(values)), "n int, text string")
+    Fs.write_csv(rows.coalesce(1), str(tmp_path / "out"), quote_all=True)
+    file, = (tmp_path / "out").glob("part-*")
+    with open(file, newline="", encoding="utf-8") as lines:
+        assert [r["text"] for r in csv.DictReader(lines)] == values
+    back = Fs.read_csv_table(spark, str(tmp_path / "out"), rows.schema)
+    assert [r.text for r in back.orderBy("n").collect()] == [v.strip() for v in values]

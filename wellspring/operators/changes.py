@@ -32,48 +32,42 @@ def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
     return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
 
 
-def reject_duplicate_keys(df: DataFrame, keys: list[str], side: str) -> None:
-    """Raise when a key has more than one distinct row (looks at a single offending key)."""
-    dup = df.groupBy(*keys).count().filter(F.col("count") > 1).limit(1).collect()
-    if dup:
-        raise DuplicateKeyError(f"{side} table has several rows for key {dup[0].asDict()}")
-
-
 def diff_rows(old: DataFrame, new: DataFrame, keys: list[str]) -> DataFrame:
     """Inserts, updates and deletes turning ``old`` into ``new``.
 
-    Both sides are first reduced to distinct rows; a key with several distinct
-    rows on either side raises :class:`DuplicateKeyError`. Output: ``change``,
-    the keys, then ``old_<col>`` and ``new_<col>`` for each other column.
-    Unchanged keys give no row; values compare null-safely.
+    Both sides are first reduced to distinct rows. A key with several distinct
+    rows on either side can't be decided: it gives one row with change 'reject'
+    and null values. Output: ``change``, the keys, then ``old_<col>`` and
+    ``new_<col>`` for each other column. Unchanged keys give no row; values
+    compare null-safely.
     """
     values = [c for c in old.columns if c not in keys]
-    o = old.select(*keys, *values).distinct()
-    n = new.select(*keys, *values).distinct()
-    reject_duplicate_keys(o, keys, "old")
-    reject_duplicate_keys(n, keys, "new")
-    o = o.select(*keys, *[F.col(c).alias(f"old_{c}") for c in values], F.lit(True).alias("_in_old"))
-    n = n.select(*[F.col(k).alias(f"_n_{k}") for k in keys],
-                 *[F.col(c).alias(f"new_{c}") for c in values], F.lit(True).alias("_in_new"))
+    o = (old.select(*keys, *values).distinct().groupBy(*keys)
+         .agg(F.count(F.lit(1)).alias("_in_old"), *[F.first(c).alias(f"old_{c}") for c in values]))
+    n = (new.select(*keys, *values).distinct().groupBy(*[F.col(k).alias(f"_n_{k}") for k in keys])
+         .agg(F.count(F.lit(1)).alias("_in_new"), *[F.first(c).alias(f"new_{c}") for c in values]))
     on = reduce(lambda a, b: a & b, [o[k].eqNullSafe(n[f"_n_{k}"]) for k in keys])
     joined = o.join(n, on, "full_outer")
     same = reduce(lambda a, b: a & b,
                   [F.col(f"old_{c}").eqNullSafe(F.col(f"new_{c}")) for c in values], F.lit(True))
-    change = (F.when(F.col("_in_old").isNull(), "insert")
+    ambiguous = F.greatest("_in_old", "_in_new") > 1
+    change = (F.when(ambiguous, "reject")
+              .when(F.col("_in_old").isNull(), "insert")
               .when(F.col("_in_new").isNull(), "delete")
               .when(~same, "update"))
     key_cols = [F.when(F.col("_in_old").isNull(), F.col(f"_n_{k}")).otherwise(F.col(k)).alias(k)
                 for k in keys]
     return (joined.withColumn("change", change)
             .filter(F.col("change").isNotNull())
-            .select("change", *key_cols, *[f"old_{c}" for c in values], *[f"new_{c}" for c in values]))
+            .select("change", *key_cols, *[F.when(F.col("change") != "reject", F.col(f"{side}_{c}")).alias(f"{side}_{c}")
+                                           for side in ("old", "new") for c in values]))
 
 
 def apply_rows(final: DataFrame, changes: DataFrame, keys: list[str]) -> DataFrame:
     """Final rows after applying ``changes``: untouched keys stay, inserts and updates
-    bring the new values, deletes remove the key."""
+    bring the new values, deletes remove the key. Rejected changes touch nothing."""
     values = [c for c in final.columns if c not in keys]
-    touched = changes.select(*keys)
+    touched = changes.filter(F.col("change") != "reject").select(*keys)
     kept = final.join(touched, _null_safe_on(final, touched, keys), "left_anti")
     incoming = (changes.filter(F.col("change").isin("insert", "update"))
                 .select(*keys, *[F.col(f"new_{c}").alias(c) for c in values]))
@@ -177,13 +171,18 @@ def merge_staging_to_final(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DIFF_TABLES_SQL = """
 WITH o AS (SELECT DISTINCT * FROM permit_counties WHERE county_code % 2 = 0),
-n AS (SELECT DISTINCT * FROM permit_counties WHERE county_code < 40)
+n AS (SELECT DISTINCT * FROM permit_counties WHERE county_code < 40),
+unclear AS (SELECT app_no, county_code FROM o GROUP BY ALL HAVING count(*) > 1
+            UNION SELECT app_no, county_code FROM n GROUP BY ALL HAVING count(*) > 1)
+SELECT 'reject' AS change, app_no, county_code, NULL::INT AS old_priority, NULL::INT AS new_priority FROM unclear
+UNION ALL
 SELECT CASE WHEN o.app_no IS NULL AND o.county_code IS NULL THEN 'insert'
             WHEN n.app_no IS NULL AND n.county_code IS NULL THEN 'delete' ELSE 'update' END AS change,
        coalesce(o.app_no, n.app_no) AS app_no, coalesce(o.county_code, n.county_code) AS county_code,
        o.priority AS old_priority, n.priority AS new_priority
 FROM o FULL OUTER JOIN n ON o.app_no = n.app_no AND o.county_code = n.county_code
-WHERE o.app_no IS NULL OR n.app_no IS NULL OR o.priority IS DISTINCT FROM n.priority
+WHERE (o.app_no IS NULL OR n.app_no IS NULL OR o.priority IS DISTINCT FROM n.priority)
+  AND (coalesce(o.app_no, n.app_no), coalesce(o.county_code, n.county_code)) NOT IN (SELECT (app_no, county_code) FROM unclear)
 """
 
 APPLY_CHANGES_SQL = """

@@ -102,7 +102,7 @@ def permit_usage_trend_rows(reports: DataFrame, apps: DataFrame, threshold: floa
 
     Use is the TOTAL monthly-volume use of all the permit's applications in a
     calendar year. The allocation is the annual allocation of the permit's
-    application in force during that year (acted on by its end, not expired
+    complete application in force during that year (acted on by its end, not expired
     before its start; the latest final action wins, then the greater app_no);
     null when none is in force. ``ratio_change`` is the change from the
     permit's previous reported year and ``approaching`` flags a ratio at or
@@ -120,7 +120,8 @@ def permit_usage_trend_rows(reports: DataFrame, apps: DataFrame, threshold: floa
             .groupBy("permit_no", "year")
             .agg(F.sum("used").cast("double").alias("used_mg"),
                  F.count(F.lit(1)).alias("n_apps")))
-    spans = (apps.filter(F.col("permit_no").isNotNull() & F.col("final_action_date").isNotNull())
+    spans = (apps.filter(F.col("permit_no").isNotNull() & F.col("final_action_date").isNotNull()
+                         & is_complete("app_status"))
              .select(F.col("permit_no").alias("_permit"), "app_no", "annual_alloc",
                      F.year("final_action_date").alias("_from"), "final_action_date",
                      F.year("expiration_date").alias("_to")))
@@ -170,7 +171,7 @@ def chloride_exceedance_rows(reports: DataFrame, limit: float = CHLORIDE_LIMIT_M
 
     Samples are SIMPLE reports whose req_name contains 'Chloride', in mg/L
     (unit trimmed, any case), with a non-negative value; negatives are
-    recording errors. One row per application, facility (trimmed entity key)
+    recording errors. One row per facility (trimmed entity key)
     and year of the sample: n_samples, n_over (samples above ``limit``),
     max_mg_l and exceeds (any sample above it). Plain aggregates, combined
     map-side.
@@ -179,7 +180,7 @@ def chloride_exceedance_rows(reports: DataFrame, limit: float = CHLORIDE_LIMIT_M
                              & (trim_upper("tmu_code") == "MG/L") & (F.col("subm_value") >= 0)
                              & F.col("entity_key").isNotNull())
     value = F.col("subm_value").cast("double")
-    return (samples.groupBy("app_no", F.trim("entity_key").alias("facility"),
+    return (samples.groupBy(F.trim("entity_key").alias("facility"),
                             F.year("applies_to_date").alias("year"))
             .agg(F.count(F.lit(1)).alias("n_samples"),
                  F.count_if(value > F.lit(limit)).alias("n_over"),
@@ -192,7 +193,7 @@ def conductance_trend_rows(reports: DataFrame) -> DataFrame:
 
     Samples are SIMPLE reports whose req_name contains 'Specific', in
     UMHOS/CM (unit trimmed, any case), with a non-negative value. One row per
-    application, facility (trimmed entity key) and year: n_samples, mean and
+    facility (trimmed entity key) and year, whatever application it reports under: n_samples, mean and
     max conductance, and change_umhos = the mean minus the facility's mean in
     its previous reported year. The window covers one facility's years.
     """
@@ -200,11 +201,11 @@ def conductance_trend_rows(reports: DataFrame) -> DataFrame:
                              & (trim_upper("tmu_code") == "UMHOS/CM") & (F.col("subm_value") >= 0)
                              & F.col("entity_key").isNotNull())
     value = F.col("subm_value").cast("double")
-    yearly = (samples.groupBy("app_no", F.trim("entity_key").alias("facility"),
+    yearly = (samples.groupBy(F.trim("entity_key").alias("facility"),
                               F.year("applies_to_date").alias("year"))
               .agg(F.count(F.lit(1)).alias("n_samples"), F.avg(value).alias("mean_umhos"),
                    F.max(value).alias("max_umhos")))
-    by_year = Window.partitionBy("app_no", "facility").orderBy("year")
+    by_year = Window.partitionBy("facility").orderBy("year")
     return yearly.withColumn("change_umhos", F.col("mean_umhos") - F.lag("mean_umhos").over(by_year))
 
 
@@ -257,9 +258,11 @@ def late_report_rows(reports: DataFrame, days: int = 365) -> DataFrame:
                     F.floor(lag_us / F.lit(day_us)).cast("int").alias("lag_days")))
 
 
-def permit_in_force_rows(reports: DataFrame, apps: DataFrame) -> DataFrame:
+def permit_in_force_rows(reports: DataFrame, apps: DataFrame, complete: bool = False) -> DataFrame:
     """Each report with the applications of its permit in force on its date.
 
+    With ``complete``, only applications of status COMPLETE can be in force.
+
     A range join: applications are spread over the calendar years their
     validity covers and met by reports on ``(permit_no, year)``, so a permit
     with many applications only compares reports against applications valid
@@ -271,6 +274,8 @@ def permit_in_force_rows(reports: DataFrame, apps: DataFrame) -> DataFrame:
     follows the bucket join.
     """
     dated_apps = apps.filter(F.col("permit_no").isNotNull() & F.col("final_action_date").isNotNull())
+    if complete:
+        dated_apps = dated_apps.filter(is_complete("app_status"))
     bounds = dated_apps.agg(
         F.min(F.year("final_action_date")).alias("lo"),
         F.max(F.greatest(F.year("final_action_date"), F.year("expiration_date"))).alias("hi")).first()
@@ -324,7 +329,7 @@ def unpermitted_use_rows(reports: DataFrame, apps: DataFrame) -> DataFrame:
     """Water-use reports dated when no application of their permit was in force.
 
     Reports with a value, a 'Water Use Report' name and an application that
-    belongs to a permit; in force as in :func:`permit_in_force_rows`. The
+    belongs to a permit; only complete applications are in force. The
     matched report ids come from that bucketed range join and the rest is an
     anti join on the report id.
     """
@@ -332,7 +337,7 @@ def unpermitted_use_rows(reports: DataFrame, apps: DataFrame) -> DataFrame:
                          & F.col("req_name").startswith("Water Use Report"))
     permits = apps.filter(F.col("permit_no").isNotNull()).select("app_no", "permit_no")
     candidates = use.join(permits, "app_no")
-    matched = permit_in_force_rows(use, apps).select("record_id").distinct()
+    matched = permit_in_force_rows(use, apps, complete=True).select("record_id").distinct()
     return (candidates.join(matched, "record_id", "left_anti")
             .select("record_id", "app_no", "permit_no", "applies_to_date", "subm_value", "tmu_code"))
 
@@ -564,7 +569,7 @@ ranked AS (
          row_number() OVER (PARTITION BY u.permit_no, u.year
                             ORDER BY a.final_action_date DESC, a.app_no DESC) AS rn
   FROM used u JOIN permit_apps a ON a.permit_no = u.permit_no
-  WHERE a.final_action_date IS NOT NULL AND year(a.final_action_date) <= u.year
+  WHERE upper(trim(a.app_status)) = 'COMPLETE' AND year(a.final_action_date) <= u.year
     AND (a.expiration_date IS NULL OR year(a.expiration_date) >= u.year)),
 joined AS (
   SELECT u.permit_no, u.year, u.used_mg, u.n_apps, r.app_no AS in_force_app_no,
@@ -577,14 +582,14 @@ FROM joined
 """
 
 CHLORIDE_EXCEEDANCE_SQL = """
-SELECT app_no, trim(entity_key) AS facility, year(applies_to_date) AS year,
+SELECT trim(entity_key) AS facility, year(applies_to_date) AS year,
        count(*) AS n_samples, count(*) FILTER (WHERE CAST(subm_value AS DOUBLE) > 250) AS n_over,
        max(CAST(subm_value AS DOUBLE)) AS max_mg_l,
        count(*) FILTER (WHERE CAST(subm_value AS DOUBLE) > 250) > 0 AS exceeds
 FROM use_reports
 WHERE walr_type = 'SIMPLE' AND req_name LIKE '%Chloride%' AND upper(trim(tmu_code)) = 'MG/L'
   AND subm_value >= 0 AND entity_key IS NOT NULL
-GROUP BY 1, 2, 3
+GROUP BY 1, 2
 """
 
 ALLOCATION_HEADROOM_BY_COUNTY_SQL = f"""
@@ -621,19 +626,19 @@ c AS (SELECT u.*, a.permit_no FROM use u JOIN permit_apps a ON a.app_no = u.app_
 SELECT c.record_id, c.app_no, c.permit_no, c.applies_to_date, c.subm_value, c.tmu_code FROM c
 WHERE NOT EXISTS (
   SELECT 1 FROM permit_apps f
-  WHERE f.permit_no = c.permit_no AND f.final_action_date IS NOT NULL
+  WHERE f.permit_no = c.permit_no AND upper(trim(f.app_status)) = 'COMPLETE'
     AND f.final_action_date <= c.applies_to_date
     AND (f.expiration_date IS NULL OR c.applies_to_date <= f.expiration_date))
 """
 
 CONDUCTANCE_TREND_SQL = """
 WITH yearly AS (
-  SELECT app_no, trim(entity_key) AS facility, year(applies_to_date) AS year, count(*) AS n_samples,
+  SELECT trim(entity_key) AS facility, year(applies_to_date) AS year, count(*) AS n_samples,
          avg(CAST(subm_value AS DOUBLE)) AS mean_umhos, max(CAST(subm_value AS DOUBLE)) AS max_umhos
   FROM use_reports
   WHERE walr_type = 'SIMPLE' AND req_name LIKE '%Specific%' AND upper(trim(tmu_code)) = 'UMHOS/CM'
     AND subm_value >= 0 AND entity_key IS NOT NULL
-  GROUP BY 1, 2, 3)
-SELECT *, mean_umhos - lag(mean_umhos) OVER (PARTITION BY app_no, facility ORDER BY year) AS change_umhos
+  GROUP BY 1, 2)
+SELECT *, mean_umhos - lag(mean_umhos) OVER (PARTITION BY facility ORDER BY year) AS change_umhos
 FROM yearly
 """
