@@ -2,6 +2,7 @@ import pytest
 
 from tests.oracle import assert_same_rows, duck
 from wellspring.operators import extracts as X
+from wellspring.session import output_path
 
 CASES = [
     (X.water_use_extract, X.WATER_USE_EXTRACT_SQL),
@@ -58,3 +59,13 @@ def test_facilities_extract_picks_latest_application(spark, request, which):
         src = con.execute("SELECT min(source_id) FROM facility_links WHERE app_no = ? AND facinv_id = ?",
                           [got[fac].app_no, fac]).fetchone()[0]
         assert got[fac].source_id == src
+
+
+def test_facility_groups_and_members_are_those_of_in_scope_applications(spark, sf01_dir):
+    groups = {r.facgrp_id: r.app_no for r in X.facility_group_extract(spark, sf01_dir).collect()}
+    con = duck(sf01_dir)
+    scope = {r[0] for r in con.execute(f"SELECT app_no FROM ({X.IN_SCOPE_APPS_SQL})").fetchall()}
+    held = con.execute("SELECT facgrp_id, app_no FROM facility_groups").fetchall()
+    assert groups and groups == {g: a for g, a in held if a in scope}
+    members = spark.read.parquet(output_path(spark, "staging", "facility_group_members"))
+    assert {r.facgrp_id for r in members.collect()} <= set(groups)

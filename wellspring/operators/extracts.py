@@ -22,6 +22,7 @@ from wellspring.functions.common import (
     AG_LANDUSES, SCOPE_LANDUSES, SERVICE_COUNTIES, in_period, is_complete, ntz,
     trim_upper,
 )
+from wellspring.session import output_path
 from wellspring.sources.tables import Tables
 
 # Join key that report rows of TOTAL reports use to meet their application row.
@@ -229,7 +230,6 @@ def irrigated_acres_rows(apps, counties, land_uses, fields) -> DataFrame:
 # root (replacing the previous load: the extract job owns its staging table).
 
 def _staged(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
-    from wellspring.session import output_path
     from wellspring.sources.staging import load_staging
     table = load_staging(spark, rows, output_path(spark, "staging", name), replace=True, id_column=None)
     return table.select(*rows.columns)
@@ -301,7 +301,6 @@ def irrigated_acres_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staging_load(spark: SparkSession, data_dir: str, replace: bool = True) -> DataFrame:
     """Load the water-use extract into its staging table (consent given by ``replace``)."""
-    from wellspring.session import output_path
     from wellspring.sources.staging import load_staging
     t = Tables(spark, data_dir)
     rows = water_use_rows(t.permit_apps, t.permit_counties, t.permit_land_uses,
@@ -311,7 +310,6 @@ def staging_load(spark: SparkSession, data_dir: str, replace: bool = True) -> Da
 
 def table_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy permit_apps to a named snapshot table before a merge."""
-    from wellspring.session import output_path
     from wellspring.sources.staging import snapshot
     return snapshot(spark, Tables(spark, data_dir).permit_apps,
                     output_path(spark, "snapshots", "permit_apps"))
@@ -431,3 +429,12 @@ def group_member_rows(members: DataFrame, groups: DataFrame, apps: DataFrame, co
     in_scope_groups = facility_group_rows(groups, apps, counties, land_uses).select("facgrp_id")
     return (members.join(in_scope_groups, "facgrp_id", "left_semi")
             .select("facinv_id", "facgrp_id", "seq_no"))
+
+
+def facility_group_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facility groups of in-scope applications; their members go to a staging table of their own."""
+    t = Tables(spark, data_dir)
+    scope = (t.permit_apps, t.permit_counties, t.permit_land_uses)
+    members = group_member_rows(t.group_members, t.facility_groups, *scope)
+    members.write.mode("overwrite").parquet(output_path(spark, "staging", "facility_group_members"))
+    return facility_group_rows(t.facility_groups, *scope)

@@ -213,6 +213,11 @@ def layer_label_rows(layers: DataFrame, name_col: str = "layer", default_year: s
                          F.regexp_replace(stem, "_", " ").alias("label"))
 
 
+def layer_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Aquifer and year of every contour layer held."""
+    return layer_label_rows(Tables(spark, data_dir).contour_lines.select("layer").distinct())
+
+
 def reproject_rows(wells: DataFrame, projection=FLORIDA_EAST_FTUS) -> DataFrame:
     """Longitude and latitude (WGS84 degrees, datum shift ignored) of State Plane well coordinates."""
     lon, lat = projection.to_lonlat(F.col("xcoord"), F.col("ycoord"))
