@@ -126,7 +126,7 @@ def test_feature_collections_hold_every_well_once(spark, small_dir, tmp_path):
     import glob
     features = G.point_feature_rows(G.well_catalog(spark, small_dir))
     out = str(tmp_path / "features")
-    G.write_feature_collection(features, out, per_collection=7)
+    G.write_feature_collection(features, out, collections=5)
     seen = []
     files = [f for f in glob.glob(f"{out}/bucket=*/part-*") if os.path.getsize(f) > 0]
     assert len(files) > 1

@@ -135,6 +135,25 @@ class TransverseMercator:
         lon = F.lit(math.radians(self.lon0)) + F.atan2(F.sinh(eta_p), F.cos(xi_p))
         return F.degrees(lon), F.degrees(lat)
 
+    def from_lonlat(self, lon: Column, lat: Column) -> tuple[Column, Column]:
+        """Projected coordinates of longitude ``lon`` and latitude ``lat`` (degrees)."""
+        e = self.eccentricity
+        lam = F.radians(lon - F.lit(self.lon0))
+        tau = F.tan(F.radians(lat))
+        secant = F.sqrt(F.lit(1.0) + tau * tau)
+        sigma = F.sinh(F.lit(e) * F.atanh(F.lit(e) * tau / secant))
+        tau_c = tau * F.sqrt(F.lit(1.0) + sigma * sigma) - sigma * secant
+        xi_c = F.atan2(tau_c, F.cos(lam))
+        eta_c = F.asinh(F.sin(lam) / F.sqrt(tau_c * tau_c + F.cos(lam) * F.cos(lam)))
+        xi, eta = xi_c, eta_c
+        for j, a in enumerate(self.alpha(), start=1):
+            xi = xi + F.lit(a) * F.sin(F.lit(2 * j) * xi_c) * F.cosh(F.lit(2 * j) * eta_c)
+            eta = eta + F.lit(a) * F.cos(F.lit(2 * j) * xi_c) * F.sinh(F.lit(2 * j) * eta_c)
+        scale = self.k0 * self.rectifying_radius
+        xi0 = self._xi_of_lat(math.radians(self.lat0))
+        return ((F.lit(self.false_easting_m) + F.lit(scale) * eta) / F.lit(self.unit),
+                (F.lit(self.false_northing_m) + F.lit(scale) * (xi - F.lit(xi0))) / F.lit(self.unit))
+
 
 # NAD83(HARN) / Florida East, US survey feet (EPSG 2881): origin 24 deg 20 min N,
 # 81 deg W, scale 0.999941177, false easting 200000 m, false northing 0.

@@ -10,8 +10,6 @@ minimum distance are all kept.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -165,9 +163,10 @@ def point_segment_distance(px, py, x1, y1, x2, y2):
 
 
 def within_buffer_rows(points: DataFrame, segments: DataFrame, distance: float,
-                       key: list[str], xy=("xcoord", "ycoord")) -> DataFrame:
+                       key: list[str], xy=("xcoord", "ycoord"), line_key: tuple[str, ...] = ()) -> DataFrame:
     """Points within ``distance`` of any segment (x1, y1, x2, y2), with the smallest distance.
 
+    With ``line_key``, columns of the segments, there is one row per point and value of them.
     Each segment is registered in every grid cell its bounding box, grown by
     ``distance``, touches; each point meets only the segments of its own cell.
     """
@@ -185,9 +184,9 @@ def within_buffer_rows(points: DataFrame, segments: DataFrame, distance: float,
     cy0 = F.floor((F.least(y1, y2) - distance) / cell)
     cy1 = F.floor((F.greatest(y1, y2) + distance) / cell)
     segs = (segments.filter(x1.isNotNull() & y1.isNotNull() & x2.isNotNull() & y2.isNotNull())
-            .select("x1", "y1", "x2", "y2",
+            .select(*line_key, "x1", "y1", "x2", "y2",
                     F.explode(F.sequence(cx0, cx1)).alias("_cx"), cy0.alias("_cy0"), cy1.alias("_cy1"))
-            .select("x1", "y1", "x2", "y2", "_cx", F.explode(F.sequence("_cy0", "_cy1")).alias("_cy")))
+            .select(*line_key, "x1", "y1", "x2", "y2", "_cx", F.explode(F.sequence("_cy0", "_cy1")).alias("_cy")))
     pts = (points.filter(px.isNotNull() & py.isNotNull())
            .select(*key, px.alias("_px"), py.alias("_py"))
            .withColumn("_cx", F.floor(F.col("_px") / cell))
@@ -195,7 +194,7 @@ def within_buffer_rows(points: DataFrame, segments: DataFrame, distance: float,
     near = (pts.join(segs, ["_cx", "_cy"])
             .withColumn("distance", point_segment_distance(F.col("_px"), F.col("_py"), x1, y1, x2, y2))
             .filter(F.col("distance") <= F.lit(distance)))
-    return near.groupBy(*key).agg(F.min("distance").alias("distance"))
+    return near.groupBy(*key, *line_key).agg(F.min("distance").alias("distance"))
 
 
 # --- layer names, projection and map features ------------------------------------------
@@ -234,26 +233,23 @@ def point_feature_rows(catalog: DataFrame, projection=FLORIDA_EAST_FTUS) -> Data
     return catalog.select("dbkey", F.to_json(feature).alias("feature"))
 
 
-# Features per GeoJSON document: a map layer file stays small enough to load.
-FEATURES_PER_COLLECTION = 50_000
-
-
-def write_feature_collection(features: DataFrame, path: str,
-                             per_collection: int = FEATURES_PER_COLLECTION) -> None:
+def write_feature_collection(features: DataFrame, path: str, collections: int | None = None,
+                             by: tuple[str, ...] = ()) -> None:
     """Write ``feature`` JSON texts as GeoJSON FeatureCollection documents.
 
-    Features are hashed into buckets of about ``per_collection`` each; every
-    bucket becomes one complete FeatureCollection in its own folder
-    (``bucket=N``), so no task gathers more than one bucket and the documents
-    are written in parallel. Small catalogues give a single document.
+    Features are hashed into ``collections`` buckets, by default as many as the
+    session has shuffle partitions, which are sized to the data. Every bucket
+    becomes one complete document in its own folder (``bucket=N``), below one
+    folder for each value of the columns ``by``.
     """
-    buckets = max(1, math.ceil(features.count() / per_collection))
-    bucket = F.pmod(F.xxhash64("feature"), F.lit(buckets)).alias("bucket")
-    documents = (features.groupBy(bucket)
+    if collections is None:
+        collections = int(features.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bucket = F.pmod(F.xxhash64("feature"), F.lit(collections)).alias("bucket")
+    documents = (features.groupBy(*by, bucket)
                  .agg(F.concat(F.lit('{"type":"FeatureCollection","features":['),
                                F.array_join(F.collect_list("feature"), ","),
                                F.lit("]}")).alias("value")))
-    documents.write.mode("overwrite").partitionBy("bucket").text(path)
+    documents.write.mode("overwrite").partitionBy(*by, "bucket").text(path)
 
 
 def wells_near_contours(spark: SparkSession, wells: DataFrame, contour_path: str,
