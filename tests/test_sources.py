@@ -6,6 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests.test_spatial import _forward
+from wellspring.functions.geo import FLORIDA_EAST_FTUS
 from wellspring.operators import series as S
 from wellspring.operators import spatial as G
 from wellspring.sources import files as Fs
@@ -80,6 +82,26 @@ def test_shapefile_segments_round_trip(spark, contour_dir):
     assert got == _expected_segments()
 
 
+def test_contour_layers_are_converted_by_their_projection_file(spark, tmp_path):
+    degrees = [(-80.2, 26.0), (-80.1, 26.1), (-80.3, 26.2)]
+    feet = [_forward(FLORIDA_EAST_FTUS, *p) for p in degrees]
+    # Made-up projection texts, cut to what tells the systems apart.
+    projections = {"geographic": 'GEOGCS["GCS_WGS_1984",UNIT["Degree",0.0174532925199433]]',
+                   "plane": 'PROJCS["NAD_1983_StatePlane_Florida_East_FIPS_0901_Feet",UNIT["Foot_US",0.3048006096012192]]',
+                   "unstated": None}
+    for name, text in projections.items():
+        (tmp_path / f"{name}.shp").write_bytes(_shp_bytes([(3, [degrees if name == "geographic" else feet])]))
+        if text:
+            (tmp_path / f"{name}.prj").write_text(text)
+    found = {(r.layer, r.seq): tuple(r)[4:] for r in Fs.read_contour_lines(spark, str(tmp_path)).collect()}
+    assert len(found) == 6
+    for (_, seq), segment in found.items():
+        assert np.allclose(segment, [*feet[seq], *feet[seq + 1]], atol=1e-4, rtol=0)
+    (tmp_path / "plane.prj").write_text('PROJCS["NAD_1983_UTM_Zone_17N",UNIT["Meter",1.0]]')
+    with pytest.raises(Exception, match="unknown coordinate system"):
+        Fs.read_contour_lines(spark, str(tmp_path)).collect()
+
+
 def test_shape_segments_rejects_other_files():
     with pytest.raises(ValueError):
         Fs.shape_segments(b"\x00" * 120)

@@ -17,11 +17,12 @@ from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, DoubleType, FloatType, LongType, StringType, StructField, StructType
 
 from wellspring.functions.cleaning import coerce_to_schema, conform
+from wellspring.functions.geo import FLORIDA_EAST_FTUS
 from wellspring.session import ship_package
 
 
@@ -156,23 +157,41 @@ def shape_segments(content: bytes) -> pd.DataFrame:
 
 def _decode_shapefiles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        for path, content in zip(batch["path"], batch["content"]):
-            segs = shape_segments(bytes(content))
+        for path, content, in_degrees in zip(batch["path"], batch["content"], batch["in_degrees"]):
+            segs = shape_segments(bytes(content)).assign(in_degrees=in_degrees)
             segs.insert(0, "layer", os.path.basename(path))
             yield segs.astype({"record": "int64", "part": "int64", "seq": "int64"})
 
 
+def _in_degrees(projection: Column) -> Column:
+    """Whether coordinates are degrees, from the text of a ``.prj`` file; no text means State Plane feet."""
+    text = F.upper(F.trim(projection))
+    feet = text.startswith("PROJCS") & text.rlike("FLORIDA[ _]EAST") & text.rlike("UNIT\\[\"[^\"]*(FOOT|FEET)")
+    return (F.when(projection.isNull() | feet, False).when(text.startswith("GEOGCS"), True)
+            .otherwise(F.raise_error(F.concat(F.lit("contour layer in an unknown coordinate system: "), projection))))
+
+
 def read_contour_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Segments of all ``.shp`` files under ``path`` (searched recursively).
+    """Segments of all ``.shp`` files under ``path`` (searched recursively), in State Plane feet.
 
-    Coordinates are returned as stored; the contour layers are State Plane
-    feet (EPSG:2236), the same units as the well coordinates. ``layer`` is the
-    shapefile name, which carries the aquifer and year.
+    The ``.prj`` file beside a layer names its coordinate system: longitude and
+    latitude are converted, State Plane feet (Florida East) and layers without
+    such a file are taken as they are, and any other system fails. ``layer`` is
+    the shapefile name, which carries the aquifer and year.
     """
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.shp")
-             .option("recursiveFileLookup", "true").load(path).select("path", "content"))
+    def files(extension: str) -> DataFrame:
+        return (spark.read.format("binaryFile").option("pathGlobFilter", f"*.{extension}")
+                .option("recursiveFileLookup", "true").load(path).withColumn("stem", F.regexp_replace("path", r"\.[^.]*$", "")))
+
     ship_package(spark)
-    return files.mapInPandas(_decode_shapefiles, CONTOUR_SCHEMA)
+    systems = files("prj").select("stem", F.col("content").cast("string").alias("projection"))
+    layers = (files("shp").join(systems, "stem", "left")
+              .select("path", "content", _in_degrees(F.col("projection")).alias("in_degrees")))
+    segments = layers.mapInPandas(_decode_shapefiles, StructType([*CONTOUR_SCHEMA, StructField("in_degrees", BooleanType())]))
+    ends = [FLORIDA_EAST_FTUS.from_lonlat(F.col(f"x{i}"), F.col(f"y{i}")) for i in (1, 2)]
+    converted = {"x1": ends[0][0], "y1": ends[0][1], "x2": ends[1][0], "y2": ends[1][1]}
+    return segments.select(*[F.when(F.col("in_degrees"), converted[c]).otherwise(F.col(c)).alias(c) if c in converted
+                             else F.col(c) for c in CONTOUR_COLUMNS])
 
 
 def contour_layer_names(spark: SparkSession, path: str) -> DataFrame:
