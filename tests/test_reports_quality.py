@@ -99,3 +99,34 @@ def test_permit_load_writes_tables_with_valid_keys(spark, tmp_path):
     }
     loaded = Q.load_permit_tables(spark, tables, str(tmp_path / "staging"))
     assert {name: df.count() for name, df in loaded.items()} == {name: 1 for name in Q.PERMIT_KEY_TABLES}
+
+
+REPORTS = ("record_id long, app_no string, entity_key string, applies_to_date timestamp_ntz, subm_value decimal(25,10), "
+           "tmu_code string, req_name string, walr_type string, received_at timestamp_ntz")
+
+
+def test_gaps_follow_the_facility_across_applications(spark):
+    import datetime as dt
+    d = dt.datetime
+    monthly, daily = "Water Use Report - Monthly Pumpage", "Water Use Report - Daily Withdrawal"
+    rows = [("A1", "7", d(2020, 1, 31), monthly), ("A2", " 7", d(2020, 2, 29), monthly), ("A1", "7", d(2020, 3, 15), daily),
+            ("A1", "7", d(2020, 5, 31), monthly), ("A2", "8", d(2020, 1, 31), monthly), ("A1", "8", d(2020, 2, 3), monthly)]
+    reports = spark.createDataFrame(
+        [(i, app, key, date, None, "MG/MONTH", name, "SIMPLE", date) for i, (app, key, date, name) in enumerate(rows)], REPORTS)
+    assert [tuple(r) for r in Q.reporting_gap_rows(reports).collect()] == [("7", d(2020, 3, 31), d(2020, 4, 30), 2)]
+
+
+def test_usage_counts_the_latest_submission_and_complete_applications(spark):
+    import datetime as dt
+    from decimal import Decimal as D
+    d = dt.datetime
+    apps = spark.createDataFrame(
+        [("A1", "P", "COMPLETE", d(2019, 1, 1), None, D(10)), ("A2", "P", "DENIED", d(2020, 1, 1), None, D(99))],
+        "app_no string, permit_no string, app_status string, final_action_date timestamp_ntz, "
+        "expiration_date timestamp_ntz, annual_alloc decimal(38,4)")
+    values = [(1, d(2020, 1, 31), D(4), d(2020, 2, 1)), (2, d(2020, 1, 31), D(5), d(2020, 3, 1)),  # corrected
+              (3, d(2020, 2, 29), D(3), d(2020, 3, 1)), (4, d(2020, 2, 29), D(3), d(2020, 4, 1))]  # repeated
+    reports = spark.createDataFrame(
+        [(i, "A1", None, date, value, "MG/MONTH", "Water Use Report", "TOTAL", got) for i, date, value, got in values], REPORTS)
+    (row,) = R.permit_usage_trend_rows(reports, apps).collect()
+    assert (row.used_mg, row.in_force_app_no, row.ratio, row.approaching) == (8.0, "A1", 0.8, False)

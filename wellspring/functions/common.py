@@ -19,6 +19,9 @@ AG_LANDUSES = ("AGR", "AQU", "LIV", "NUR")
 EXTRACT_START = "1985-01-01"
 EXTRACT_END = "2024-12-31"
 
+# What names a submitted report; a resubmission repeats it with a later receipt.
+REPORT_KEYS = ["app_no", "applies_to_date", "entity_key", "req_name", "tmu_code", "walr_type"]
+
 # Value that marks a missing level reading.
 MISSING_LEVEL = -99999.0
 

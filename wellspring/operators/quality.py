@@ -183,25 +183,25 @@ def run_report_validation(spark: SparkSession, reports: DataFrame, apps: DataFra
 def reporting_gap_rows(reports: DataFrame) -> DataFrame:
     """Runs of months with no monthly water-use report from a facility that reports.
 
-    Facility reports are SIMPLE 'Water Use Report' rows naming a facility
-    (trimmed entity key), per application. Between a facility's first and last
-    reported month, each run of months without a report gives one row: its
-    first and last month (month ends) and its length. Reports are reduced to
-    distinct (application, facility, month) map-side, so a facility holds at
+    Monthly reports are SIMPLE 'Water Use Report - Monthly' rows naming a
+    facility (trimmed entity key), under whatever application. Between a
+    facility's first and last reported month, each run of months without a
+    report gives one row: its first and last month (month ends) and its length.
+    Reports are reduced to distinct (facility, month) map-side, so a facility holds at
     most one row per calendar month when the window looks at the previous
     reported month; no dense calendar is generated.
     """
     months = (reports.filter((F.col("walr_type") == "SIMPLE")
-                             & F.col("req_name").startswith("Water Use Report")
+                             & F.col("req_name").startswith("Water Use Report - Monthly")
                              & (F.trim("entity_key") != ""))
-              .select("app_no", F.trim("entity_key").alias("facility"),
+              .select(F.trim("entity_key").alias("facility"),
                       F.last_day(F.to_date("applies_to_date")).alias("month"))
               .distinct())
-    by_month = Window.partitionBy("app_no", "facility").orderBy("month")
+    by_month = Window.partitionBy("facility").orderBy("month")
     with_prev = months.withColumn("prev", F.lag("month").over(by_month))
     step = F.months_between("month", "prev").cast("int")
     return (with_prev.filter(F.col("prev").isNotNull() & (step > 1))
-            .select("app_no", "facility",
+            .select("facility",
                     F.last_day(F.add_months("prev", 1)).cast("timestamp_ntz").alias("gap_start"),
                     F.last_day(F.add_months("month", -1)).cast("timestamp_ntz").alias("gap_end"),
                     (step - 1).alias("missing_months")))
@@ -370,11 +370,11 @@ SELECT facinv_id, CAST(NULL AS BIGINT) AS facgrp_id, seq_no FROM facility_links
 
 REPORTING_GAPS_SQL = """
 WITH m AS (
-  SELECT DISTINCT app_no, trim(entity_key) AS facility, last_day(applies_to_date) AS month
+  SELECT DISTINCT trim(entity_key) AS facility, last_day(applies_to_date) AS month
   FROM use_reports
-  WHERE walr_type = 'SIMPLE' AND starts_with(req_name, 'Water Use Report') AND trim(entity_key) <> ''),
-g AS (SELECT *, lag(month) OVER (PARTITION BY app_no, facility ORDER BY month) AS prev FROM m)
-SELECT app_no, facility,
+  WHERE walr_type = 'SIMPLE' AND starts_with(req_name, 'Water Use Report - Monthly') AND trim(entity_key) <> ''),
+g AS (SELECT *, lag(month) OVER (PARTITION BY facility ORDER BY month) AS prev FROM m)
+SELECT facility,
        CAST(last_day(prev + INTERVAL 1 MONTH) AS TIMESTAMP) AS gap_start,
        CAST(last_day(month - INTERVAL 1 MONTH) AS TIMESTAMP) AS gap_end,
        CAST(datediff('month', prev, month) - 1 AS INTEGER) AS missing_months

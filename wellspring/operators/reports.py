@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wellspring.functions.common import is_complete, trim_upper
+from wellspring.functions.common import REPORT_KEYS, is_complete, trim_upper
 from wellspring.sources.tables import Tables
 
 TOP_N = 100
@@ -97,22 +97,28 @@ def use_vs_allocation_rows(reports: DataFrame, apps: DataFrame) -> DataFrame:
             .select("app_no", "year", "used_mg", "annual_alloc", "ratio"))
 
 
+def latest_submissions(reports: DataFrame) -> DataFrame:
+    """Each report once, with the value of its latest submission (ties to the greater record id)."""
+    return (reports.groupBy(*[F.trim(k).alias(k) if k == "entity_key" else F.col(k) for k in REPORT_KEYS])
+            .agg(F.max_by("subm_value", F.struct("received_at", "record_id")).alias("subm_value")))
+
+
 def permit_usage_trend_rows(reports: DataFrame, apps: DataFrame, threshold: float = 0.9) -> DataFrame:
     """Yearly reported use of each permit against the allocation in force, with the trend.
 
     Use is the TOTAL monthly-volume use of all the permit's applications in a
-    calendar year. The allocation is the annual allocation of the permit's
+    calendar year; of a report submitted again only the latest value counts. The allocation is the annual allocation of the permit's
     complete application in force during that year (acted on by its end, not expired
     before its start; the latest final action wins, then the greater app_no);
     null when none is in force. ``ratio_change`` is the change from the
     permit's previous reported year and ``approaching`` flags a ratio at or
     above ``threshold``.
 
-    Reports are summed per application and year map-side; the permit-year
+    Reports are summed per application and year; the permit-year
     rows then meet only the applications of their own permit (a handful), and
     the trend is a window over each permit's years.
     """
-    per_app = (_monthly_volume(reports.filter(F.col("walr_type") == "TOTAL"), exact=False)
+    per_app = (_monthly_volume(latest_submissions(reports.filter(F.col("walr_type") == "TOTAL")), exact=False)
                .groupBy("app_no", F.year("applies_to_date").alias("year"))
                .agg(F.sum("subm_value").alias("used")))
     permits = apps.filter(F.col("permit_no").isNotNull()).select("app_no", "permit_no")
@@ -556,9 +562,13 @@ GROUP BY 1, 2
 """
 
 PERMIT_USAGE_TREND_SQL = """
-WITH per_app AS (
-  SELECT app_no, year(applies_to_date) AS year, sum(subm_value) AS used FROM use_reports
-  WHERE walr_type = 'TOTAL' AND upper(trim(tmu_code)) = 'MG/MONTH' AND subm_value IS NOT NULL
+WITH latest AS (
+  SELECT * FROM use_reports WHERE walr_type = 'TOTAL'
+  QUALIFY row_number() OVER (PARTITION BY app_no, applies_to_date, trim(entity_key), req_name, tmu_code
+                             ORDER BY received_at DESC, record_id DESC) = 1),
+per_app AS (
+  SELECT app_no, year(applies_to_date) AS year, sum(subm_value) AS used FROM latest
+  WHERE upper(trim(tmu_code)) = 'MG/MONTH' AND subm_value IS NOT NULL
   GROUP BY 1, 2),
 used AS (
   SELECT a.permit_no, u.year, CAST(sum(u.used) AS DOUBLE) AS used_mg, count(*) AS n_apps
