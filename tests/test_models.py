@@ -139,6 +139,21 @@ def test_align_monthly_matches_reference_sql(spark, request, which):
     assert_same_rows(M.align_monthly(spark, data_dir), duck(data_dir), M.ALIGN_MONTHLY_SQL, rel=1e-9)
 
 
+def test_alignment_shuffles_raw_readings_by_well_day_only(spark, sf01_dir, capsys):
+    import re
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        M.align_monthly(spark, sf01_dir).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    lines = capsys.readouterr().out.splitlines()
+    scans = [i for i, line in enumerate(lines) if "FileScan parquet" in line and "reading_time" in line]
+    assert len(scans) == 1
+    above = [line for line in lines[:scans[0]] if "Exchange" in line][-1]
+    assert re.search(r"hashpartitioning\(dbkey#\d+, day#\d+, ", above)
+
+
 def test_regression_job_keeps_qualifying_groups_with_shares(spark, odd_dir, tmp_path):
     from wellspring.operators import series as S
     from wellspring.plans import regression as RG

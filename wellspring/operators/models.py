@@ -26,7 +26,7 @@ from wellspring.operators.series import (
 from wellspring.operators.spatial import (
     NEAREST_RAIN_PIXEL_SQL, STATION_GROUPS_SQL, nearest_pixel_rows, station_group_rows, well_catalog_rows,
 )
-from wellspring.session import ship_package
+from wellspring.session import cut_lineage, ship_package
 from wellspring.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -48,20 +48,16 @@ def align_monthly_rows(groups: DataFrame, levels: DataFrame, rain: DataFrame, st
                        reports: DataFrame) -> DataFrame:
     """Monthly gw, rain, tide and pumpage of each (well, pixel, station, facility) group.
 
-    Each source is first cut to the keys the groups use (semi joins), so the
-    monthly aggregation only runs over the wells, pixels, stations and
-    facilities that take part. Months missing any series are dropped; ``wet``
-    marks May to October.
+    Each source is reduced to months before it meets the groups, so no raw
+    row is shuffled by a key that may hold a large share of them. The groups
+    are used several times and stored once. Months missing any series are
+    dropped; ``wet`` marks May to October.
     """
-    g = groups.select(*GROUP_KEYS).distinct()
-    gw = monthly_levels(levels.join(g.select("dbkey").distinct(), "dbkey", "left_semi"))
-    pixel_ids = g.select(F.col("pixel_id").alias("featureid")).distinct()
-    rain_m = monthly_rain_rows(rain.join(pixel_ids, "featureid", "left_semi")).withColumnRenamed("value", "rain")
+    g = cut_lineage(groups.select(*GROUP_KEYS).distinct())
+    gw = monthly_levels(levels)
+    rain_m = monthly_rain_rows(rain, pixels=g.select("pixel_id").distinct()).withColumnRenamed("value", "rain")
     tide = monthly_tides(stages)
-    fac_keys = g.select(F.col("facinv_id").cast("string").alias("facility_key")).distinct()
-    pump = (monthly_pumpage(reports.withColumn("facility_key", F.trim("entity_key"))
-                            .join(fac_keys, "facility_key", "left_semi").drop("facility_key")))
-    pump_keyed = pump.select(F.col("facility_key").alias("fac_text"), "month_end", "pumpage")
+    pump_keyed = monthly_pumpage(reports).select(F.col("facility_key").alias("fac_text"), "month_end", "pumpage")
     base = (g.join(gw, "dbkey")
             .join(rain_m, ["pixel_id", "month_end"])
             .join(tide, ["station", "month_end"])
@@ -190,10 +186,9 @@ def rain_level_lag_rows(wells: DataFrame, levels: DataFrame, rain: DataFrame,
     lag), then met by the level months in one join; correlations are
     aggregates combined map-side and the best lag is a hash aggregate.
     """
-    pairs = nearest_pixel_rows(well_catalog_rows(wells), rain).select("dbkey", "pixel_id")
-    gw = monthly_levels(levels.join(pairs.select("dbkey").distinct(), "dbkey", "left_semi"))
-    pixels = pairs.select(F.col("pixel_id").alias("featureid")).distinct()
-    shifted = (monthly_rain_rows(rain.join(pixels, "featureid", "left_semi"))
+    pairs = cut_lineage(nearest_pixel_rows(well_catalog_rows(wells), rain).select("dbkey", "pixel_id"))
+    gw = monthly_levels(levels)
+    shifted = (monthly_rain_rows(rain, pixels=pairs.select("pixel_id").distinct())
                .withColumn("lag", F.explode(F.sequence(F.lit(0), F.lit(max_lag))))
                .select("pixel_id", "lag", F.col("value").alias("rain"),
                        F.last_day(F.add_months(F.to_date("month_end"), F.col("lag")))
@@ -250,7 +245,6 @@ def predict_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def well_level_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly levels more than two RMSE away from their well's fitted level."""
-    from wellspring.session import cut_lineage
     # The aligned months feed both the fits and the predictions: materialise them once.
     aligned = cut_lineage(_aligned(Tables(spark, data_dir)))
     return level_anomaly_rows(aligned, fit_groups(aligned))

@@ -113,9 +113,14 @@ def daily_rain_rows(rain: DataFrame, first_year: int = 2000, last_year: int = 20
     return pixel_centres(dense, grid).select("pixel_id", "x", "y", "day", "value")
 
 
-def monthly_rain_rows(rain: DataFrame, first_year: int = 2000, last_year: int = 2024) -> DataFrame:
-    """Monthly sums of the daily rain series, every month of the years present (0 when dry)."""
-    pixels = rain.select(F.col("featureid").alias("pixel_id")).distinct()
+def monthly_rain_rows(rain: DataFrame, first_year: int = 2000, last_year: int = 2024,
+                      pixels: DataFrame | None = None) -> DataFrame:
+    """Monthly sums of the daily rain series, every month of the years present (0 when dry).
+
+    ``pixels`` names the pixels wanted (distinct ``pixel_id``), by default all that have rows.
+    """
+    if pixels is None:
+        pixels = rain.select(F.col("featureid").alias("pixel_id")).distinct()
     in_years = rain.filter((F.col("tstypeid") == 3)
                            & (F.col("tsdatetime") >= ntz(f"{first_year}-01-01"))
                            & (F.col("tsdatetime") < ntz(f"{last_year + 1}-01-01")))
