@@ -22,6 +22,10 @@ from wellspring.session import cut_lineage, ship_package
 # Words from which a run of repeated lines is removed.
 LEAST_WORDS = 50
 
+# Lines that each make up more than one in so many of all lines, so there are fewer than
+# this, reach every task by broadcast instead of gathering in one.
+MOST_COMMON = 1000
+
 LINE_TYPES = {"doc_id": pa.int64(), "text_hash": pa.int64(), "line": pa.int32(), "start": pa.int64(),
               "end": pa.int64(), "words": pa.int32(), "digest": pa.binary()}
 LINE_SCHEMA = "doc_id long, text_hash long, line int, start long, end long, words int, digest binary"
@@ -64,9 +68,12 @@ def repeated_passages(documents: DataFrame, least_words: int = LEAST_WORDS) -> D
     """
     lines = cut_lineage(hashed_lines(documents))
     place = F.struct("doc_id", "text_hash", "line")
-    repeated = (lines.groupBy("digest").agg(F.min(place).alias("kept"), F.max(place).alias("last"))
-                .filter("kept < last").drop("last"))
-    surplus = lines.join(repeated, "digest").filter(place > F.col("kept")).dropDuplicates(["doc_id", "text_hash", "line"])
+    repeated = cut_lineage(lines.groupBy("digest").agg(F.min(place).alias("kept"), F.max(place).alias("last"), F.count("*").alias("n"))
+                           .filter("kept < last").drop("last"))
+    common = F.col("n") * MOST_COMMON > lines.count()
+    few, rest = F.broadcast(repeated.filter(common).drop("n")), repeated.filter(~common).drop("n")
+    met = lines.join(few, "digest").unionByName(lines.join(few, "digest", "left_anti").join(rest, "digest"))
+    surplus = met.filter(place > F.col("kept")).dropDuplicates(["doc_id", "text_hash", "line"])
     order = Window.partitionBy("doc_id", "text_hash").orderBy("line")
     runs = surplus.withColumn("run", F.col("line") - F.row_number().over(order))
     return (runs.groupBy("doc_id", "text_hash", "run")
