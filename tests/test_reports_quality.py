@@ -130,3 +130,8 @@ def test_usage_counts_the_latest_submission_and_complete_applications(spark):
         [(i, "A1", None, date, value, "MG/MONTH", "Water Use Report", "TOTAL", got) for i, date, value, got in values], REPORTS)
     (row,) = R.permit_usage_trend_rows(reports, apps).collect()
     assert (row.used_mg, row.in_force_app_no, row.ratio, row.approaching) == (8.0, "A1", 0.8, False)
+
+
+def test_surplus_copies(spark):
+    groups = spark.createDataFrame([("A", 3), ("B", 2)], "app_no string, copies long")
+    assert Q.surplus_copies(groups) == 3

@@ -151,17 +151,6 @@ def check_reports(reports: DataFrame, apps: DataFrame, facilities: DataFrame) ->
     return flagged.select(*reports.columns, reason.alias("reason"))
 
 
-def validate_reports(reports: DataFrame, apps: DataFrame, facilities: DataFrame):
-    """Split reports into (passed, quarantined); quarantined rows carry the first failing reason.
-
-    Passed rows keep their columns unchanged.
-    """
-    checked = check_reports(reports, apps, facilities)
-    passed = checked.filter(F.col("reason").isNull()).select(*reports.columns)
-    quarantined = checked.filter(F.col("reason").isNotNull()).select("record_id", "reason")
-    return passed, quarantined
-
-
 def run_report_validation(spark: SparkSession, reports: DataFrame, apps: DataFrame,
                           facilities: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """Check the reports once and write them split by outcome under ``out_dir``.

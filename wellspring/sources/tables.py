@@ -9,15 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-PERMIT_TABLES = (
-    "permit_apps", "permit_counties", "permit_land_uses", "facilities",
-    "facility_links", "use_reports", "irrigated_fields",
-)
-HYDROLOGY_TABLES = (
-    "monitor_wells", "level_readings", "rain_series", "tide_stages",
-    "boundary_cells",
-)
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
