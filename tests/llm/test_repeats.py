@@ -2,7 +2,9 @@
 
 import random
 
-from wellspring.llm import repeats
+from pyspark.sql import functions as F
+
+from wellspring.llm import repeats, runs
 
 LONG = " ".join(f"word{n}" for n in range(55))  # made-up passages
 PARTS = [" ".join(f"{p}{n}" for n in range(20)) for p in "abc"]
@@ -55,5 +57,49 @@ def test_offsets_are_those_of_the_original(spark):
     assert (span.doc_id, span.kept_in, span.words) == (2, 1, 55) and rows[1][1][span.start:span.end] == LONG
 
 
+def test_passages_inside_lines(spark):
+    made = random.Random(3)
+    words = lambda n: [f"w{made.randint(0, 10**9)}" for _ in range(n)]
+    held = {50: words(50), 49: words(49), 70: words(70)}  # made-up passages
+    first = [" ".join([*words(9), *held[n], *words(9)]) for n in held]
+    broken = [*held[70][:30], "\n", *held[70][30:]]
+    rows = [(n, text) for n, text in enumerate(first)]
+    # The start of a passage alone comes before all of it.
+    rows += [(-1, " ".join([*words(40), *held[50][:30], *words(40)]))]
+    rows += [(10, " ".join(["before it", *held[50], "after it"])), (11, " ".join(["before it", *held[49], "after it"])),
+             (12, " ".join(["before it", *broken, "after it\nend"])), (13, "own line\nahead of " + " ".join(held[50]).upper() + "\nend")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    found = {r.doc_id: r for r in repeats.repeated_passages(documents).collect()}
+    assert {n: (r.words, r.kept_in, r.lines) for n, r in found.items()} == {10: (50, 0, 1), 12: (70, 2, 2), 13: (50, 0, 1)}
+    assert dict(rows)[10][found[10].start:found[10].end] == " ".join(held[50])
+    cleaned = {r.doc_id: r.text for r in repeats.remove_repeats(documents).collect()}
+    assert cleaned == dict(rows) | {10: "before it after it", 12: "before it after it\nend", 13: "own line\nahead of \nend"}
+
+
+def test_every_repeated_run_is_found(spark):
+    made = random.Random(8)
+    pool = [made.choice("abcdefgh") for _ in range(400)]
+    rows = []
+    for doc in range(60):
+        parts = []
+        for _ in range(made.randint(1, 4)):
+            at = made.randrange(380)
+            parts += [*pool[at:at + made.randint(5, 60)], f"own{made.random()}"]
+        rows.append((doc, " ".join(parts)))
+    rows.append((60, "same " * 70))
+    least, seen, want = 20, {}, {}
+    for doc, text in rows:
+        words = text.split()
+        for at in range(len(words) - least + 1):
+            kept = seen.setdefault(tuple(words[at:at + least]), (doc, at))
+            if kept[0] != doc or at - kept[1] >= least:
+                want.setdefault(doc, set()).update(range(at, at + least))
+    documents = spark.createDataFrame(rows, "doc_id long, text string").withColumn("text_hash", F.xxhash64("text"))
+    found = {}
+    for run in runs.repeated_runs(documents.repartition(3), least).collect():
+        found.setdefault(run.doc_id, set()).update(range(run.first, run.last))
+    assert found == want
+
+
 def test_no_documents(spark):
     assert repeats.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0

@@ -1,14 +1,16 @@
-"""Remove passages that repeat across documents, line by line.
+"""Remove passages that repeat across documents, whole lines or not.
 
 Lines are normalised and hashed, digests are grouped over all documents, and
 the occurrence of the first document stays. The others are surplus; a run of
 surplus lines is removed once it holds enough words, so that short common
-lines such as a licence notice stay where they are.
+lines such as a licence notice stay where they are. As many words in a row that an
+earlier place has are removed too, wherever in a line they start and end.
 """
 
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -17,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
 from wellspring.llm.batches import bounded, with_column, with_field
+from wellspring.llm.runs import repeated_runs
 from wellspring.session import cut_lineage, ship_package
 
 # Words from which a run of repeated lines is removed.
@@ -26,9 +29,15 @@ LEAST_WORDS = 50
 # this, reach every task by broadcast instead of gathering in one.
 MOST_COMMON = 1000
 
-LINE_TYPES = {"doc_id": pa.int64(), "text_hash": pa.int64(), "line": pa.int32(), "start": pa.int64(),
-              "end": pa.int64(), "words": pa.int32(), "digest": pa.binary()}
-LINE_SCHEMA = "doc_id long, text_hash long, line int, start long, end long, words int, digest binary"
+# Fewer words than this of a line that differs, next to a passage of whole lines, agree by chance and stay.
+LEAST_BESIDE = 5
+
+LINE_TYPES = {"doc_id": pa.int64(), "text_hash": pa.int64(), "line": pa.int32(), "first": pa.int32(),
+              "last": pa.int32(), "digest": pa.binary()}
+LINE_SCHEMA = "doc_id long, text_hash long, line int, first int, last int, digest binary"
+SPAN_TYPES = {"doc_id": pa.int64(), "text_hash": pa.int64(), "start": pa.int64(), "end": pa.int64(),
+              "words": pa.int64(), "lines": pa.int64(), "kept_in": pa.int64()}
+SPAN_SCHEMA = "doc_id long, text_hash long, start long, end long, words long, lines long, kept_in long"
 
 
 def identified(documents: DataFrame) -> DataFrame:
@@ -37,35 +46,28 @@ def identified(documents: DataFrame) -> DataFrame:
 
 
 def hashed_lines(documents: DataFrame) -> DataFrame:
-    """Every line with words: its place among them, its character offsets, words and digest."""
+    """Every line with words: its place among them, the numbers of its words and its digest."""
     ship_package(documents.sparkSession)
 
     def lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded(batches, "text"):
             rows = []
             for doc, text_hash, text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text_hash", "text"))):
-                start = number = 0
+                first = number = 0
                 for line in text.split("\n"):
                     if words := line.lower().split():
                         digest = hashlib.blake2b(" ".join(words).encode(), digest_size=16).digest()
-                        rows.append((doc, text_hash, number, start, start + len(line), len(words), digest))
+                        rows.append((doc, text_hash, number, first, first + len(words), digest))
                         number += 1
-                    start += len(line) + 1
+                        first += len(words)
             columns = zip(*rows) if rows else [()] * len(LINE_TYPES)
             yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, LINE_TYPES.values())], list(LINE_TYPES))
 
-    known = documents.filter("doc_id IS NOT NULL AND text IS NOT NULL")
-    return identified(known).select("doc_id", "text_hash", "text").mapInArrow(lines, LINE_SCHEMA)
+    return documents.mapInArrow(lines, LINE_SCHEMA)
 
 
-def repeated_passages(documents: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """Spans of text that an earlier place already has.
-
-    Places rank by doc_id, then by position. Returns doc_id, text_hash, start and
-    end (characters from 0, the end not included), words, lines, and ``kept_in``, the
-    document that keeps the span's first line. Case and spacing don't matter. Null
-    and empty texts and rows without an id have no spans; repeated rows are one document.
-    """
+def repeated_lines(documents: DataFrame, least_words: int) -> DataFrame:
+    """Runs of whole lines that earlier places have, as numbers of words."""
     lines = cut_lineage(hashed_lines(documents))
     place = F.struct("doc_id", "text_hash", "line")
     repeated = cut_lineage(lines.groupBy("digest").agg(F.min(place).alias("kept"), F.max(place).alias("last"), F.count("*").alias("n"))
@@ -77,17 +79,78 @@ def repeated_passages(documents: DataFrame, least_words: int = LEAST_WORDS) -> D
     order = Window.partitionBy("doc_id", "text_hash").orderBy("line")
     runs = surplus.withColumn("run", F.col("line") - F.row_number().over(order))
     return (runs.groupBy("doc_id", "text_hash", "run")
-            .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words"),
-                 F.count("*").alias("lines"), F.min_by(F.col("kept.doc_id"), "line").alias("kept_in"))
-            .filter(F.col("words") >= least_words).drop("run"))
+            .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.min_by(F.col("kept.doc_id"), "line").alias("kept_in"))
+            .filter(F.col("last") - F.col("first") >= least_words).drop("run"))
+
+
+def merged(runs: Iterable[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """Runs (first word, last word, kept_in) in order, those that overlap or touch as one."""
+    out = []
+    for first, last, kept_in in sorted(runs):
+        if out and first <= out[-1][1]:
+            out[-1] = (out[-1][0], max(last, out[-1][1]), out[-1][2])
+        else:
+            out.append((first, last, kept_in))
+    return out
+
+
+def passages(runs: list[dict[str, int]]) -> list[tuple[int, int, int]]:
+    """The passages that runs of words and of whole lines make up."""
+    whole = merged((r["first"], r["last"], r["kept_in"]) for r in runs if r["whole"])
+    starts, ends = {first for first, _, _ in whole}, {last for _, last, _ in whole}
+    found = list(whole)
+    for first, last, kept_in in ((r["first"], r["last"], r["kept_in"]) for r in runs if not r["whole"]):
+        first = next((n for n in range(first, min(first + LEAST_BESIDE, last)) if n in starts), first)
+        last = next((n for n in range(last, max(last - LEAST_BESIDE, first), -1) if n in ends), last)
+        found.append((first, last, kept_in))
+    return merged(found)
+
+
+def offsets(text: str, found: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, int, int, int]]:
+    """Start, end, words, lines and kept_in of passages; the space around whole lines is theirs."""
+    places = [match.span() for match in re.finditer(r"\S+", text)]
+    for first, last, kept_in in found:
+        start, end = places[first][0], places[last - 1][1]
+        line, following = text.rfind("\n", 0, start) + 1, text.find("\n", end)
+        following = len(text) if following < 0 else following
+        start = start if text[line:start].strip() else line
+        end = end if text[end:following].strip() else following
+        yield start, end, last - first, sum(bool(part.strip()) for part in text[start:end].split("\n")), kept_in
+
+
+def repeated_passages(documents: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
+    """Spans of text that an earlier place already has.
+
+    Places rank by doc_id, then by position. Returns doc_id, text_hash, start and
+    end (characters from 0, the end not included), words, lines, and ``kept_in``, the
+    document that keeps the span's beginning. Case and spacing don't matter. Null
+    and empty texts and rows without an id have no spans; repeated rows are one document.
+    """
+    known = identified(documents.filter("doc_id IS NOT NULL AND text IS NOT NULL")).select("doc_id", "text_hash", "text")
+    runs = (repeated_lines(known, least_words).withColumn("whole", F.lit(True))
+            .unionByName(repeated_runs(known, least_words).withColumn("whole", F.lit(False)))
+            .groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("first", "last", "kept_in", "whole")).alias("runs")))
+
+    def spans(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded(batches, "text"):
+            rows = [(doc, text_hash, *span)
+                    for doc, text_hash, text, runs in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text_hash", "text", "runs")))
+                    for span in offsets(text, passages(runs))]
+            columns = zip(*rows) if rows else [()] * len(SPAN_TYPES)
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, SPAN_TYPES.values())], list(SPAN_TYPES))
+
+    return (known.join(runs, ["doc_id", "text_hash"]).mapInArrow(spans, SPAN_SCHEMA)
+            .dropDuplicates(["doc_id", "text_hash", "start"]))
 
 
 def without(text: str, spans: list[dict[str, int]]) -> str:
-    """The text without some spans and the line breaks that end them."""
+    """The text without some spans and the space or line break after each; a line that goes on before a span keeps its break."""
     kept, at = [], 0
     for span in sorted(spans, key=lambda s: s["start"]):
-        kept.append(text[at:span["start"]])
-        at = span["end"] + 1
+        start, end = span["start"], span["end"]
+        kept.append(text[at:start])
+        inside = start > 0 and text[start - 1] != "\n"
+        at = end if inside and text[end:end + 1] == "\n" else end + 1
     return "".join([*kept, text[at:]])
 
 
