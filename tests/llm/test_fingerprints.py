@@ -29,6 +29,13 @@ def test_likeness_follows_edits_and_order(spark):
     assert same == 1 and edited > 0.9 and 0.3 < part < 0.7 and reordered < 0.15 and other == 0
 
 
+def test_insertions_into_text_without_spaces(spark):
+    made = random.Random(2)
+    text = "".join(chr(made.randint(0x4E00, 0x9FA5)) for _ in range(3000))  # made-up characters
+    at_start, inside, other = likenesses(spark, [(text, "新" + text), (text, text[:1500] + "新" + text[1500:]), (text, text[::-1])])
+    assert at_start > 0.9 and inside > 0.9 and other == 0
+
+
 def test_repeats_count(spark):
     assert likenesses(spark, [("a b " * 5, "a b " * 9), (None, ""), (" \n", None), ("", "a")]) == pytest.approx(
         [10 / 18, 1, 1, 0], abs=0.15)

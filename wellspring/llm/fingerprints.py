@@ -3,7 +3,8 @@
 A text is a row of short pieces of words. Every pair of neighbouring pieces is a
 k-mer, numbered by how often it has come before, so that repeats count. The
 k-mers of the smallest hashes are put back into text order, and each is
-hashed together with the one before it. Texts of equal parts in equal order share these
+hashed together with the one before it. In long runs without white space a piece starts at
+every character, so that an insertion changes only what is near it. Texts of equal parts in equal order share these
 hashes; a moved part keeps its k-mers but loses its neighbours.
 """
 
@@ -14,7 +15,9 @@ from pyspark.sql import functions as F
 
 from wellspring.llm.columns import let
 
-PIECES = r"[^\x20\x09-\x0D]{1,6}"
+# Group 1 is a piece. The next one starts at the next character while more than 32 of a run are
+# left, else behind this one: the last pieces of a long run are counted from its end.
+PIECES = r"(?=(S{1,6}))(?:S(?=S{32})|S{1,6})".replace("S", r"[^\x20\x09-\x0D]")
 
 # K-mers kept of a text. Hash and position share a long: the position has the low bits.
 KEPT = 64
@@ -25,7 +28,7 @@ HASH_ONLY = (1 << (64 - POSITION_BITS)) - 1
 
 def kmers(text: Column) -> Column:
     """Hashes of neighbouring pieces, each with its position; the last piece stands alone."""
-    return let(F.regexp_extract_all(text, F.lit(PIECES), F.lit(0)), lambda pieces: F.transform(
+    return let(F.regexp_extract_all(text, F.lit(PIECES), F.lit(1)), lambda pieces: F.transform(
         pieces, lambda piece, at: F.xxhash64(piece, F.get(pieces, at + 1)).bitwiseAND(~POSITION).bitwiseOR(at.cast("long"))))
 
 
