@@ -41,6 +41,18 @@ def test_long_suffixes_and_ports(spark):
     assert [(r.domain, r.suffix) for r in rows] == [("b.co.uk", "co.uk"), ("b.com", "com"), ("localhost",) * 2, ("", "")]
 
 
+def test_suffixes_of_the_caller(spark):
+    hosts = {"a.b.co.in": ("b.co.in", "co.in"), "x.y.any.ck": ("y.any.ck", "any.ck"), "a.www.ck": ("www.ck", "ck"),
+             "a.b.c.kobe.jp": ("b.c.kobe.jp", "c.kobe.jp"), "a.city.kobe.jp": ("city.kobe.jp", "kobe.jp"), "a.b.com": ("b.com", "com")}
+    rules = ["com", "in", "co.in", "*.ck", "!www.ck", "jp", "*.kobe.jp", "!city.kobe.jp"]
+    rows = urls.with_parents(spark.createDataFrame([(h,) for h in hosts], "host string"), rules).collect()
+    assert {r.host: (r.domain, r.suffix) for r in rows} == hosts
+    outcomes = spark.createDataFrame([("spam.co.in", True)] * 60 + [("a.fine.co.in", False)] * 60 + [("b.fine.co.in", None)],
+                                     "host string, bad boolean")
+    rate = {r.host: r.bad_rate for r in urls.host_reputation(outcomes, suffixes=rules).collect()}
+    assert rate["b.fine.co.in"] < 0.2
+
+
 @pytest.mark.parametrize("outcomes", [[], [("a.com", None)]])
 def test_without_outcomes_all_are_allowed(spark, outcomes):
     assert judged(spark, ["x://a.com/"], outcomes)["x://a.com/"].verdict == "allow"

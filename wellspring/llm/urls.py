@@ -9,6 +9,8 @@ lower bound of its host's rate is too high. Fixed rules come before reputation.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,8 @@ from wellspring.session import cut_lineage
 
 LEVELS = ("everything", "suffix", "domain", "host")
 
-# Public suffixes of two labels; any other host's suffix is its last label.
+# A few public suffixes of two labels, for callers without the full list. Where no suffix of a
+# list fits, a host's suffix is its last label.
 LONG_SUFFIXES = ("ac.uk", "co.jp", "co.kr", "co.nz", "co.uk", "com.au", "com.br", "com.cn", "com.mx", "gov.uk", "org.uk")
 
 # Rules of the page query: (host, path, verdict).
@@ -45,16 +48,28 @@ def rule_of(host: Column, path: Column, rules: tuple[tuple[str, str, str], ...])
     return rule, verdict
 
 
-def with_parents(df: DataFrame) -> DataFrame:
-    """Add the registered domain and public suffix of ``host``, and the root above all suffixes."""
+def with_parents(df: DataFrame, suffixes: Iterable[str] = LONG_SUFFIXES) -> DataFrame:
+    """Add the registered domain and public suffix of ``host``, and the root above all suffixes.
+
+    ``suffixes`` are rules as in the Public Suffix List: ``co.uk``, ``*.ck`` for every name
+    under ck, ``!www.ck`` for an exception. The longest that fits holds, an exception before all.
+    """
     labels = F.split(F.regexp_replace("host", r"^.*@|:\d*$", ""), r"\.")
     last = lambda n: F.array_join(F.slice(labels, F.greatest(F.lit(1), F.size(labels) - n + 1), n), ".")
-    long = last(2).isin(*LONG_SUFFIXES)
-    return df.withColumns({"everything": F.lit(""), "suffix": F.when(long, last(2)).otherwise(last(1)),
-                           "domain": F.when(long, last(3)).otherwise(last(2))})
-
-
-def host_reputation(outcomes: DataFrame, deviations: float = 1.645) -> DataFrame:
+    rules: dict[tuple[bool, int], list[str]] = {}
+    for rule in suffixes:
+        rules.setdefault((rule.startswith("!"), rule.count(".") + 1), []).append(rule.lstrip("!"))
+    taken = F.lit(1)
+    for (exception, n), names in sorted(rules.items()):
+        under = [name[2:] for name in names if name.startswith("*.")]
+        fits = last(n).isin(*names) | last(n - 1).isin(*under) if under else last(n).isin(*names)
+        taken = F.when((F.size(labels) >= n) & fits, n - exception).otherwise(taken)
+    return df.withColumns({"everything": F.lit(""), "taken": taken}).withColumns(
+        {"suffix": last(F.col("taken")), "domain": last(F.col("taken") + 1)}).drop("taken")
+
+
+def host_reputation(outcomes: DataFrame, deviations: float = 1.645,
+                    suffixes: Iterable[str] = LONG_SUFFIXES) -> DataFrame:
     """Posterior rate of bad pages of each host, with its lower bound.
 
     ``outcomes`` has a row per page: ``host`` and ``bad`` (true, false, or null
@@ -62,7 +77,7 @@ def host_reputation(outcomes: DataFrame, deviations: float = 1.645) -> DataFrame
     host, labelled, bad_rate and bad_rate_low. Repeated pages count each time.
     """
     counts = cut_lineage(with_parents(outcomes.groupBy("host").agg(
-        F.count("bad").alias("n"), F.coalesce(F.sum(F.col("bad").cast("int")), F.lit(0)).alias("hits"))))
+        F.count("bad").alias("n"), F.coalesce(F.sum(F.col("bad").cast("int")), F.lit(0)).alias("hits")), suffixes))
     above = counts.groupBy("everything").agg(((F.sum("hits") + 0.5) / (F.sum("n") + 1)).alias("rate"))
     for parent, level in zip(LEVELS, LEVELS[1:]):
         known = (counts.groupBy(level, parent).agg(F.sum("n").alias("n"), F.sum("hits").alias("hits"))
@@ -87,18 +102,18 @@ def prior_weight(known: DataFrame) -> float:
 
 
 def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: tuple[tuple[str, str, str], ...],
-               most_bad: float = 0.5) -> DataFrame:
+               most_bad: float = 0.5, suffixes: Iterable[str] = LONG_SUFFIXES) -> DataFrame:
     """Add host, path, rule, verdict and the host's ``bad_rate_low`` to pages with a ``url``.
 
     A rule decides where one fits; else a page is blocked if ``bad_rate_low``
     exceeds ``most_bad``. Hosts without outcomes are allowed. Columns of these
-    names are replaced.
+    names are replaced. ``suffixes`` are the public suffixes that ``with_parents`` takes.
     """
     made = ("host", "path", "rule", "verdict", "bad_rate_low")
     kept = pages.drop(*made).withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url"))})
     rule, verdict = rule_of(F.col("host"), F.col("path"), rules)
     learned = F.when(F.col("bad_rate_low") > most_bad, "block").otherwise("allow")
-    return (kept.join(host_reputation(outcomes).select("host", "bad_rate_low"), "host", "left")
+    return (kept.join(host_reputation(outcomes, suffixes=suffixes).select("host", "bad_rate_low"), "host", "left")
             .withColumns({"rule": rule, "verdict": F.coalesce(verdict, learned)}))
 
 
