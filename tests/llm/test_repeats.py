@@ -2,6 +2,8 @@
 
 import random
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from wellspring.llm import repeats, runs
@@ -76,7 +78,9 @@ def test_passages_inside_lines(spark):
     assert cleaned == dict(rows) | {10: "before it after it", 12: "before it after it\nend", 13: "own line\nahead of \nend"}
 
 
-def test_every_repeated_run_is_found(spark):
+@pytest.mark.parametrize("most_places", [50_000, 3])
+def test_every_repeated_run_is_found(spark, monkeypatch, most_places):
+    monkeypatch.setattr(runs, "MOST_PLACES", most_places)
     made = random.Random(8)
     pool = [made.choice("abcdefgh") for _ in range(400)]
     rows = []
@@ -87,6 +91,10 @@ def test_every_repeated_run_is_found(spark):
             parts += [*pool[at:at + made.randint(5, 60)], f"own{made.random()}"]
         rows.append((doc, " ".join(parts)))
     rows.append((60, "same " * 70))
+    # Made-up stretches of the same few words, alone and between others.
+    for doc in range(61, 75):
+        turns = made.choice(["is it ", "same ", "one two three "]) * made.randint(5, 90)
+        rows.append((doc, " ".join([*pool[:made.randint(0, 30)], turns, *pool[doc:doc + made.randint(0, 30)], turns])))
     least, seen, want = 20, {}, {}
     for doc, text in rows:
         words = text.split()
@@ -101,5 +109,12 @@ def test_every_repeated_run_is_found(spark):
     assert found == want
 
 
+def test_a_stretch_of_the_same_words_is_one_place():
+    at = np.array([3, 5, 7, 9, 20, 23, 26, 30])
+    anchor = np.array([1, 1, 1, 1, 1, 2, 2, 2])
+    around = np.array([[4, 4], [5, 5], [5, 5], [5, 5], [5, 5], [6, 6], [6, 6], [6, 6]])
+    assert [list(v) for v in runs.stretches(at, anchor, around)] == [[0, 1, 4, 5, 7], [1, 2, 1, 3, 1], [3, 9, 20, 26, 30]]
+
+
 def test_no_documents(spark):
     assert repeats.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
