@@ -17,6 +17,7 @@ from wellspring.operators.extracts import water_use_rows
 from wellspring.session import cut_lineage, output_path
 from wellspring.sources.staging import read_if_exists, rewrite_table, snapshot
 from wellspring.sources.tables import Tables
+from wellspring.sources.versions import BUCKET, CHANGE, Version, VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -127,6 +128,46 @@ def merge_into_final(spark: SparkSession, staging: DataFrame, final_path: str,
     return merged, {"insert": counts["insert"], "delete": counts["delete"]}
 
 
+def apply_to_table(table: VersionedTable, changes: DataFrame, run: str = "") -> tuple[Version, dict[str, int]]:
+    """Apply the changes of ``diff_rows`` by the key of a table, as its next version.
+
+    Only buckets with a changed key are read and written. Rejected changes touch
+    nothing. Returns the version and the number of rows inserted, updated and deleted.
+    """
+    before = table.current()
+    values = [c for c in before.schema.names if c not in table.keys]
+    effective = changes.filter("change != 'reject'").select(
+        "change", *[F.col(k).alias(f"_k_{k}") for k in table.keys], *[F.col(f"new_{c}") for c in values])
+    keys = changes.filter("change != 'reject'").select(*table.keys)
+    touched = {row[0] for row in table.dealt(keys).select(BUCKET).distinct().collect()}
+    old = table.read(before, touched).withColumn("_held", F.lit(True))
+    on = reduce(lambda a, b: a & b, [old[k].eqNullSafe(F.col(f"_k_{k}")) for k in table.keys])
+    met = old.join(effective, on, "full_outer").filter("change IS NULL OR change != 'delete'")
+    incoming = F.col("change").isNotNull()
+    rows = met.select(
+        F.col("change").alias(CHANGE), *[F.when(F.col("_held"), F.col(c)).otherwise(F.col(f"_k_{c}")).alias(c) if c in table.keys
+                    else F.when(incoming, F.col(f"new_{c}")).otherwise(F.col(c)).alias(c) for c in before.schema.names])
+    return table.commit(before, rows, touched, run)
+
+
+def merge_into_table(table: VersionedTable, staging: DataFrame, run: str = "") -> tuple[Version, dict[str, int]]:
+    """Make the distinct rows of ``staging`` the next version of a table.
+
+    Buckets whose digests agree with the table's hold the same rows already: they are neither compared nor written.
+    """
+    before = table.current()
+    if before is None:
+        rows = staging.distinct().withColumn(CHANGE, F.lit("insert"))
+        return table.commit(None, rows, range(table.buckets), run)
+    incoming = table.dealt(staging.distinct())
+    held = {b: (part.n_rows, part.digest) for b, part in before.parts.items()}
+    wanted = {row[BUCKET]: (row["n_rows"], row["digest"]) for row in table.digests(incoming).collect()}
+    touched = {b for b in held.keys() | wanted.keys() if held.get(b) != wanted.get(b)}
+    changed = incoming.filter(F.col(BUCKET).isin(*touched)).drop(BUCKET) if touched else staging.limit(0)
+    merged = merge_rows(table.read(before, touched), changed)
+    return table.commit(before, merged.filter("change != 'delete'").withColumnRenamed("change", CHANGE), touched, run)
+
+
 # --- queries over a data folder -------------------------------------------------
 
 def _county_sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -143,15 +184,13 @@ def diff_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The county change set applied to its final table, which is rewritten; counts go to the log."""
+    """The county change set applied to its final table, as a new version; counts go to the log."""
     old, new = _county_sides(spark, data_dir)
-    # Counted and applied from one materialised copy, so the diff join runs once.
-    changes = cut_lineage(diff_rows(old, new, COUNTY_KEYS))
-    counts = change_counts(changes)
-    log.info("applying %d inserts, %d updates, %d deletes",
-             counts["insert"], counts["update"], counts["delete"])
-    path = output_path(spark, "final", "county_changes_applied")
-    return rewrite_table(spark, apply_rows(old.distinct(), changes, COUNTY_KEYS), path)
+    table = VersionedTable(spark, output_path(spark, "final", "county_changes_applied"), COUNTY_KEYS)
+    merge_into_table(table, old)
+    version, counts = apply_to_table(table, diff_rows(old, new, COUNTY_KEYS))
+    log.info("applied %(insert)d inserts, %(update)d updates, %(delete)d deletes", counts)
+    return table.read(version)
 
 
 def merge_staging_to_final(spark: SparkSession, data_dir: str) -> DataFrame:

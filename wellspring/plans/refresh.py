@@ -2,10 +2,9 @@
 
 Per table: build the extract, load it into the staging table (the refresh
 gives consent to replace its own staging tables), validate its key, then
-merge into the final table (snapshot first; final = distinct staging rows).
-A small marker per finished table and run lets a stopped run restart at the
-first unfinished table. Each step replaces rather than appends, so rerunning
-a table never loads it twice.
+merge it into the final table, whose next version holds the distinct staging rows.
+Each version names the run that made it, so a stopped run restarts at the
+first table that another run changed last. The version before is the snapshot.
 """
 
 from __future__ import annotations
@@ -17,10 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellspring.operators import extracts as X
-from wellspring.operators.changes import DuplicateKeyError, merge_into_final
-from wellspring.session import output_path
-from wellspring.sources.staging import load_staging, read_if_exists
+from wellspring.operators.changes import DuplicateKeyError, merge_into_table
+from wellspring.session import cut_lineage, output_path
+from wellspring.sources.staging import load_staging
 from wellspring.sources.tables import Tables
+from wellspring.sources.versions import VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -52,29 +52,39 @@ def validate_key(rows: DataFrame, keys: list[str] | None, table: str) -> None:
         raise DuplicateKeyError(f"{table}: key {keys} repeats, e.g. {dup[0].asDict()}")
 
 
+def final_table(spark: SparkSession, out_dir: str, name: str) -> VersionedTable:
+    """A final table of the refresh, with its versions."""
+    return VersionedTable(spark, f"{out_dir}/final/{name}")
+
+
 def run_refresh(spark: SparkSession, data_dir: str, out_dir: str, run_id: str,
                 stop_after: str | None = None) -> DataFrame:
     """Run (or resume) refresh ``run_id``; return one row per final table with its row count."""
     t = Tables(spark, data_dir)
-    runs = f"{out_dir}/_runs/{run_id}"
+    # Most extracts start from the applications in scope; these are found once.
+    scope = None
+    counts = []
     for name, build, inputs, keys in REFRESH_TABLES:
-        marker = f"{runs}/{name}"
-        if read_if_exists(spark, marker) is not None:
+        table = final_table(spark, out_dir, name)
+        version = table.current()
+        if version is not None and version.run == run_id:
             log.info("refresh %s: %s already finished, skipped", run_id, name)
-            continue
-        rows = build(*[getattr(t, i) for i in inputs])
-        staged = load_staging(spark, rows, f"{out_dir}/staging/{name}", replace=True).select(*rows.columns)
-        validate_key(staged, keys, name)
-        merged, counts = merge_into_final(spark, staged, f"{out_dir}/final/{name}",
-                                          snapshot_path=f"{out_dir}/snapshots/{run_id}/{name}", keep_snapshot=True)
-        n = merged.count()
-        spark.createDataFrame([(name, n)], "table string, rows bigint") \
-            .write.mode("overwrite").parquet(marker)
-        log.info("refresh %s: %s has %d rows (%d inserted, %d deleted)",
-                 run_id, name, n, counts["insert"], counts["delete"])
+        else:
+            sources = [getattr(t, i) for i in inputs]
+            if build is not X.irrigated_acres_rows:
+                if scope is None:
+                    scope = cut_lineage(X.in_scope_apps(t.permit_apps, t.permit_counties, t.permit_land_uses))
+                sources[0] = scope
+            rows = build(*sources)
+            staged = load_staging(spark, rows, f"{out_dir}/staging/{name}", replace=True).select(*rows.columns)
+            validate_key(staged, keys, name)
+            version, changed = merge_into_table(table, staged, run_id)
+            log.info("refresh %s: %s has %d rows (%d inserted, %d deleted)",
+                     run_id, name, version.n_rows, changed["insert"], changed["delete"])
+        counts.append((name, version.n_rows))
         if stop_after == name:
             raise RefreshStopped(f"stopped after {name}")
-    return spark.read.parquet(*[f"{runs}/{name}" for name, *_ in REFRESH_TABLES])
+    return spark.createDataFrame(counts, "table string, rows bigint")
 
 
 def input_fingerprint(spark: SparkSession, data_dir: str) -> str:
