@@ -5,8 +5,10 @@ import struct
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tests.test_spatial import _forward
+from wellspring.functions.cleaning import conform
 from wellspring.functions.geo import FLORIDA_EAST_FTUS
 from wellspring.operators import series as S
 from wellspring.operators import spatial as G
@@ -226,3 +228,10 @@ def test_quotes_commas_and_line_breaks_survive_other_csv_readers(spark, tmp_path
         assert [r["text"] for r in csv.DictReader(lines)] == values
     back = Fs.read_csv_table(spark, str(tmp_path / "out"), rows.schema)
     assert [r.text for r in back.orderBy("n").collect()] == [v.strip() for v in values]
+
+
+def test_conform_drops_columns_that_the_mapping_leaves_out(spark):
+    raw = spark.createDataFrame([("a", 1, 2)], "App string, n int, v int")
+    schema = StructType.fromDDL("app_no string, v int, n long")
+    assert list(conform(raw, {"app": "app_no", "N": "n"}, schema).toLocalIterator()) == [("a", None, 1)]
+    assert list(conform(raw, {}, schema).toLocalIterator()) == [(None, 2, 1)]

@@ -52,17 +52,16 @@ def conform(df: DataFrame, mapping: Mapping[str, str], schema: StructType) -> Da
     """Rename by ``mapping`` (source -> target), add missing schema columns as null,
     keep only the schema columns, in schema order, cast to the schema types.
 
-    Column names match case-insensitively on both sides.
+    Columns that the mapping doesn't name are dropped, also where the schema has their name;
+    without a mapping, columns keep their names. Names match case-insensitively on both sides.
     """
     source_by_lower = {c.lower(): c for c in df.columns}
     target_to_source = {}
     for src, dst in mapping.items():
         if src.lower() in source_by_lower:
             target_to_source[dst.lower()] = source_by_lower[src.lower()]
-    renamed = {src.lower() for src in mapping}
-    for name in df.columns:
-        if name.lower() not in renamed:
-            target_to_source.setdefault(name.lower(), name)
+    if not mapping:
+        target_to_source = source_by_lower
     out = []
     for field in schema.fields:
         src = target_to_source.get(field.name.lower())

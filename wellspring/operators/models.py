@@ -1,12 +1,10 @@
 """Per-well regression of monthly groundwater level on rain, tide, pumpage and wet season.
 
-Alignment is relational (joins on month end). Fitting needs a least-squares
-solve per group, which Spark's built-in functions cannot express, so it runs
-in ``applyInPandas``: the aligned rows are shuffled once by group key and each
-group is solved with NumPy. A group holds one row per aligned month, so its
-size is bounded by the calendar span of the series, not by the data volume.
-One pass yields coefficients, fit statistics and the relative-importance
-shares together.
+Alignment is relational (joins on month end). A fit needs only the means and the
+centred cross products of a group's series. Spark sums these up where the months lie
+and merges them, so each group crosses the shuffle as a few numbers, however long
+its series. The small solve per group runs in NumPy, many groups at a time, and yields
+coefficients, fit statistics and the relative-importance shares together.
 """
 
 from __future__ import annotations
@@ -14,6 +12,7 @@ from __future__ import annotations
 import itertools
 import logging
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -33,9 +32,14 @@ log = logging.getLogger(__name__)
 
 GROUP_KEYS = ["dbkey", "pixel_id", "station", "facinv_id"]
 PREDICTORS = ["rain", "tide", "pumpage", "wet"]
+SERIES = [*PREDICTORS, "gw"]
 SHARE_NAMES = {"rain": "share_rain", "tide": "share_tide", "pumpage": "share_pump", "wet": "share_wet"}
 COEF_NAMES = ["b0", "b_rain", "b_tide", "b_pump", "b_wet"]
 MIN_MONTHS = 8
+
+# Eigenvalues of a correlation matrix up to this are rounding: the predictors depend on each other.
+LEAST_EIGENVALUE = 1e-12
+
 WET_MONTHS = (5, 10)
 
 FIT_SCHEMA = ("dbkey string, pixel_id bigint, station string, facinv_id bigint, "
@@ -69,66 +73,70 @@ def align_monthly_rows(groups: DataFrame, levels: DataFrame, rain: DataFrame, st
                     ((m >= WET_MONTHS[0]) & (m <= WET_MONTHS[1])).alias("wet")))
 
 
-def _r2(X: np.ndarray, y: np.ndarray, sstot: float) -> float:
-    coef, *_ = np.linalg.lstsq(X, y, rcond=None)
-    resid = y - X @ coef
-    return 1.0 - float(resid @ resid) / sstot
-
-
-def fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Least squares with intercept, fit statistics and LMG shares for one group's months."""
-    n = len(pdf)
-    if n < MIN_MONTHS:
-        return pd.DataFrame(columns=FIT_COLUMNS)
-    y = pdf["gw"].to_numpy(dtype=float)
-    cols = {p: pdf[p].to_numpy(dtype=float) for p in PREDICTORS}
-    ones = np.ones(n)
-    X = np.column_stack([ones] + [cols[p] for p in PREDICTORS])
-    coef, *_ = np.linalg.lstsq(X, y, rcond=None)
-    full_rank = np.linalg.matrix_rank(X) == X.shape[1]
-    resid = y - X @ coef
-    ssres = float(resid @ resid)
-    sstot = float(((y - y.mean()) ** 2).sum())
-    r2 = 1.0 - ssres / sstot if sstot > 0 else math.nan
-    rmse = math.sqrt(ssres / n)
-
-    shares = {p: math.nan for p in PREDICTORS}
-    if sstot > 0:
-        subset_r2 = {(): 0.0}
-        for k in range(1, len(PREDICTORS) + 1):
-            for subset in itertools.combinations(PREDICTORS, k):
-                Xs = np.column_stack([ones] + [cols[p] for p in subset])
-                subset_r2[subset] = _r2(Xs, y, sstot)
-        p = len(PREDICTORS)
-        for j in PREDICTORS:
-            others = [q for q in PREDICTORS if q != j]
-            total = 0.0
-            for k in range(p):
-                weight = math.factorial(k) * math.factorial(p - k - 1) / math.factorial(p)
-                for subset in itertools.combinations(others, k):
-                    with_j = tuple(q for q in PREDICTORS if q in subset or q == j)
-                    total += weight * (subset_r2[with_j] - subset_r2[subset])
-            shares[j] = 0.0 if abs(total) < 1e-12 else total
-
-    first = pdf.iloc[0]
-    row = {k: first[k] for k in GROUP_KEYS}
-    for name, value in zip(COEF_NAMES, coef):
-        row[name] = float(value) if full_rank else None
-    row.update(r2=r2, rmse=rmse, n=n)
-    for pname, sname in SHARE_NAMES.items():
-        row[sname] = shares[pname]
-    return pd.DataFrame([row], columns=FIT_COLUMNS)
+def group_moments(data: DataFrame) -> DataFrame:
+    """Number of months, means and covariances of all series of each group."""
+    pairs = itertools.combinations_with_replacement(SERIES, 2)
+    return data.groupBy(*GROUP_KEYS).agg(
+        F.count(F.lit(1)).alias("n"), F.array(*[F.avg(s) for s in SERIES]).alias("means"),
+        F.array(*[F.covar_pop(a, b) for a, b in pairs]).alias("covariances"))
+
+
+def explained(correlations: np.ndarray, with_level: np.ndarray, chosen: tuple[int, ...]) -> np.ndarray:
+    """R² of each group's level on some of the predictors, dependent ones counting once."""
+    some = list(chosen)
+    inverse = np.linalg.pinv(correlations[:, some][:, :, some], rcond=LEAST_EIGENVALUE, hermitian=True)
+    return np.einsum("gi,gij,gj->g", with_level[:, some], inverse, with_level[:, some])
+
+
+def fit_moments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Least squares with intercept, fit statistics and relative importance from the moments of each group."""
+    p = len(PREDICTORS)
+    upper = np.triu_indices(p + 1)
+    for groups in batches:
+        if groups.empty:
+            continue
+        means, found = np.stack(groups["means"]), np.stack(groups["covariances"])
+        covariances = np.zeros((len(groups), p + 1, p + 1))
+        covariances[:, upper[0], upper[1]] = covariances[:, upper[1], upper[0]] = found
+        spread = np.sqrt(np.maximum(np.einsum("gii->gi", covariances), 0))
+        # A series without variance has no correlation with anything.
+        scale = np.where(spread > 0, spread, 1)
+        correlations = covariances / (scale[:, :, None] * scale[:, None, :])
+        within, with_level = correlations[:, :p, :p], correlations[:, :p, p]
+        varies = spread[:, p] > 0
+
+        r2 = {chosen: explained(within, with_level, chosen) for k in range(1, p + 1)
+              for chosen in itertools.combinations(range(p), k)} | {(): np.zeros(len(groups))}
+        whole = r2[tuple(range(p))]
+        full_rank = np.linalg.eigvalsh(within)[:, 0] > LEAST_EIGENVALUE
+        scaled = np.einsum("gij,gj->gi", np.linalg.pinv(within, rcond=LEAST_EIGENVALUE, hermitian=True), with_level)
+        slopes = np.where(full_rank[:, None], scaled * scale[:, p:] / scale[:, :p], np.nan)
+        out = groups[GROUP_KEYS].copy()
+        out[COEF_NAMES] = np.column_stack([means[:, p] - (slopes * means[:, :p]).sum(1), slopes])
+        out["r2"] = np.where(varies, whole, np.nan)
+        out["rmse"] = spread[:, p] * np.sqrt(np.maximum(1 - whole, 0))
+        out["n"] = groups["n"]
+        for j, name in enumerate(PREDICTORS):
+            share = np.zeros(len(groups))
+            for chosen in (c for c in r2 if j not in c):
+                weight = math.factorial(len(chosen)) * math.factorial(p - len(chosen) - 1) / math.factorial(p)
+                share += weight * (r2[tuple(sorted((*chosen, j)))] - r2[chosen])
+            out[SHARE_NAMES[name]] = np.where(varies, np.where(np.abs(share) < 1e-12, 0, share), np.nan)
+        yield out[FIT_COLUMNS]
 
 
 FIT_COLUMNS = [c.split()[0] for c in FIT_SCHEMA.split(", ")]
 
 
 def fit_groups(aligned: DataFrame) -> DataFrame:
-    """One row per group with at least eight aligned months: coefficients, r2, rmse, n, shares."""
+    """One row per group with at least eight aligned months: coefficients, r2, rmse, n, shares.
+
+    Groups whose predictors depend on each other have no coefficients.
+    """
     data = aligned.select(*GROUP_KEYS, "gw", "rain", "tide", "pumpage",
                           F.col("wet").cast("double").alias("wet"))
     ship_package(data.sparkSession)
-    return data.groupBy(*GROUP_KEYS).applyInPandas(fit_group, FIT_SCHEMA)
+    return group_moments(data).filter(F.col("n") >= MIN_MONTHS).mapInPandas(fit_moments, FIT_SCHEMA)
 
 
 def ols_rows(fits: DataFrame) -> DataFrame:

@@ -466,7 +466,7 @@ def permit_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_reporting_facilities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct reporting facilities per county and year, counted with a sketch."""
+    """Distinct reporting facilities per county and year, counted exactly."""
     t = Tables(spark, data_dir)
     return reporting_facilities_rows(t.use_reports, t.permit_counties)
 

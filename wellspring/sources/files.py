@@ -66,7 +66,10 @@ def read_csv_table(spark: SparkSession, path: str, schema: StructType,
     raw = (spark.read.option("header", True).option("inferSchema", False)
            .option("escape", '"').option("multiLine", True).csv(path))
     as_text = StructType([StructField(f.name, StringType()) for f in schema.fields])
-    return coerce_to_schema(conform(raw, mapping or {}, as_text), schema)
+    renamed = dict(mapping or {})
+    targets = {name.lower() for name in renamed.values()}
+    same = {name: name for name in raw.columns if name.lower() not in targets}
+    return coerce_to_schema(conform(raw, same | renamed, as_text), schema)
 
 
 def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
