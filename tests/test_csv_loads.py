@@ -38,6 +38,19 @@ def test_replacing_needs_consent(spark, tmp_path):
     assert [tuple(r) for r in loaded.collect()] == [(2, 5, None)]
 
 
+def test_tables_ask_for_consent_one_by_one(spark, tmp_path):
+    paths = {table: str(tmp_path / table) for table in ("app_type", "app_landuse")}
+    for number, replace in enumerate([(), ("app_type",)]):
+        export = str(tmp_path / f"export{number}")
+        write_csv(spark.createDataFrame([(f"A{number}", "F", "AGR")], "app_no string, fee_category string, landuse_code string"),
+                  export, quote_all=True)
+        loaded = L.load_shared_export(spark, export, paths, replace)
+    assert [tuple(r) for r in loaded["app_type"].collect()] == [("A1", "F", None)]
+    assert [tuple(r) for r in loaded["app_landuse"].collect()] == [("A0", "AGR", None)]
+    with pytest.raises(ValueError):
+        L.load_shared_export(spark, export, paths, ["allocation"])
+
+
 def test_raw_column_names_and_bad_numbers(spark, tmp_path):
     rows = spark.createDataFrame([("A", "12.5", "2"), ("B", "n/a", "x")], "APP_NO string, subm_value string, tre_id string")
     write_csv(rows, str(tmp_path / "raw"), quote_all=True)

@@ -183,9 +183,9 @@ def facilities_rows(apps, counties, land_uses, links, facilities, reports) -> Da
 
     A facility qualifies through an in-scope application it is linked to that
     filed a 'Water Use Report' naming it. Among qualifying applications the
-    latest final action wins (null dates last). Reports are reduced to distinct
+    latest final action wins (null dates last), then the smallest app_no. Reports are reduced to distinct
     ``(app_no, facility)`` pairs map-side before any shuffle, and the choice is
-    a hash aggregate (max of an ordered struct), not a sort.
+    an aggregate (min of an ordered struct), not a window.
     """
     scope = in_scope_apps(apps, counties, land_uses).select("app_no", "final_action_date")
     reported = (reports.filter(F.col("req_name").startswith("Water Use Report"))
@@ -197,8 +197,9 @@ def facilities_rows(apps, counties, land_uses, links, facilities, reports) -> Da
              .withColumn("join_key", F.col("facinv_id").cast("string"))
              .join(reported, ["app_no", "join_key"], "left_semi"))
     chosen = (pairs.groupBy("facinv_id")
-              .agg(F.max(F.struct(F.col("final_action_date").isNotNull().alias("dated"),
-                                  "final_action_date", "app_no", "source_id")).alias("best"))
+              .agg(F.min(F.struct(F.col("final_action_date").isNull().alias("undated"),
+                                  (ntz("9999-12-31") - F.col("final_action_date")).alias("age"),
+                                  "app_no", "source_id", "final_action_date")).alias("best"))
               .select("facinv_id", "best.app_no", "best.final_action_date", "best.source_id"))
     return (chosen.join(facilities, "facinv_id")
             .select("app_no", "facinv_id", *FACILITY_ATTRIBUTES, "source_id", "final_action_date"))

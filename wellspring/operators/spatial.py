@@ -52,19 +52,15 @@ def well_catalog_rows(wells: DataFrame, aquifers=CATALOG_AQUIFERS) -> DataFrame:
             .select("dbkey", "station", "xcoord", "ycoord", F.upper("aquifer").alias("aquifer")))
 
 
-def nearest_within(left: DataFrame, right: DataFrame, max_distance: float,
-                   left_key: list[str], right_cols: list[str],
-                   left_xy=("x", "y"), right_xy=("x", "y"),
-                   exclude: tuple[str, str] | None = None,
-                   left_extent: tuple[float, float, float, float] | None = None) -> DataFrame:
-    """For each left row, the right rows at the minimum distance if it is <= ``max_distance``.
-
-    Returns ``left_key + right_cols + ['distance']``. Left rows with no right
-    row within the limit are dropped; all ties are kept. ``exclude`` names a
-    left key column and a right column; pairs where they are equal are not
-    candidates (the nearest *other* point when both sides are one set).
-    ``left_extent`` (xmin, xmax, ymin, ymax) may be passed when the caller
-    already knows it, e.g. for several joins of the same left side.
+def pairs_within(left: DataFrame, right: DataFrame, max_distance: float,
+                 left_key: list[str], right_cols: list[str],
+                 left_xy=("x", "y"), right_xy=("x", "y"),
+                 left_extent: tuple[float, float, float, float] | None = None) -> DataFrame:
+    """Every left row with every right row at most ``max_distance`` away.
+
+    Returns ``left_key + right_cols + ['distance']``. ``left_extent`` (xmin,
+    xmax, ymin, ymax) may be passed when the caller already knows it, e.g. for
+    several joins of the same left side.
     """
     cell = float(max_distance)
     lx, ly = F.col(left_xy[0]), F.col(left_xy[1])
@@ -85,10 +81,26 @@ def nearest_within(left: DataFrame, right: DataFrame, max_distance: float,
               .select(*right_cols, rx.alias("_rx"), ry.alias("_ry"))
               .withColumn("_cx", F.floor(F.col("_rx") / cell))
               .withColumn("_cy", F.floor(F.col("_ry") / cell)))
-    pairs = (lefts.join(rights, ["_cx", "_cy"])
-             .withColumn("distance", planar_distance(F.col("_lx"), F.col("_ly"),
-                                                     F.col("_rx"), F.col("_ry")))
-             .filter(F.col("distance") <= F.lit(max_distance)))
+    return (lefts.join(rights, ["_cx", "_cy"])
+            .withColumn("distance", planar_distance(F.col("_lx"), F.col("_ly"),
+                                                    F.col("_rx"), F.col("_ry")))
+            .filter(F.col("distance") <= F.lit(max_distance))
+            .select(*left_key, *right_cols, "distance"))
+
+
+def nearest_within(left: DataFrame, right: DataFrame, max_distance: float,
+                   left_key: list[str], right_cols: list[str],
+                   left_xy=("x", "y"), right_xy=("x", "y"),
+                   exclude: tuple[str, str] | None = None,
+                   left_extent: tuple[float, float, float, float] | None = None) -> DataFrame:
+    """For each left row, the right rows at the minimum distance if it is <= ``max_distance``.
+
+    Returns the columns of :func:`pairs_within`. Left rows with no right
+    row within the limit are dropped; all ties are kept. ``exclude`` names a
+    left key column and a right column; pairs where they are equal are not
+    candidates (the nearest *other* point when both sides are one set).
+    """
+    pairs = pairs_within(left, right, max_distance, left_key, right_cols, left_xy, right_xy, left_extent)
     if exclude:
         pairs = pairs.filter(~F.col(exclude[0]).eqNullSafe(F.col(exclude[1])))
     by_left = Window.partitionBy(*left_key).orderBy("distance")

@@ -57,6 +57,14 @@ def final_table(spark: SparkSession, out_dir: str, name: str) -> VersionedTable:
     return VersionedTable(spark, f"{out_dir}/final/{name}")
 
 
+def extract_rows(tables: Tables, build, inputs: tuple[str, ...], scope: DataFrame) -> DataFrame:
+    """Rows of one extract; those that start from the applications in scope take them from ``scope``."""
+    sources = [getattr(tables, name) for name in inputs]
+    if build is not X.irrigated_acres_rows:
+        sources[0] = scope
+    return build(*sources)
+
+
 def run_refresh(spark: SparkSession, data_dir: str, out_dir: str, run_id: str,
                 stop_after: str | None = None) -> DataFrame:
     """Run (or resume) refresh ``run_id``; return one row per final table with its row count."""
@@ -70,12 +78,9 @@ def run_refresh(spark: SparkSession, data_dir: str, out_dir: str, run_id: str,
         if version is not None and version.run == run_id:
             log.info("refresh %s: %s already finished, skipped", run_id, name)
         else:
-            sources = [getattr(t, i) for i in inputs]
-            if build is not X.irrigated_acres_rows:
-                if scope is None:
-                    scope = cut_lineage(X.in_scope_apps(t.permit_apps, t.permit_counties, t.permit_land_uses))
-                sources[0] = scope
-            rows = build(*sources)
+            if scope is None:
+                scope = cut_lineage(X.in_scope_apps(t.permit_apps, t.permit_counties, t.permit_land_uses))
+            rows = extract_rows(t, build, inputs, scope)
             staged = load_staging(spark, rows, f"{out_dir}/staging/{name}", replace=True).select(*rows.columns)
             validate_key(staged, keys, name)
             version, changed = merge_into_table(table, staged, run_id)
