@@ -30,15 +30,18 @@ def test_errors_equal_those_of_refitted_models(spark):
     groups[4] = made_up_months(4, 12).assign(wet=0.0)
     groups[5] = made_up_months(5, 12).assign(pumpage=[0.0] * 11 + [5.0])
     groups[6] = made_up_months(6, 12).assign(pumpage=lambda m: 3 * m.rain)
+    # A value in a wrong unit, a million times too large.
+    groups[7] = made_up_months(7, 30)
+    groups[7].loc[4, "pumpage"] *= 1e6
     months = spark.createDataFrame(pd.concat(groups.values()))
     found = {r.pixel_id: r for r in V.validate_groups(months).collect()}
-    assert sorted(found) == [1, 2, 4, 5, 6]
+    assert sorted(found) == [1, 2, 4, 5, 6, 7]
     for number, row in found.items():
         months = groups[number]
         level = months.gw.to_numpy()
         for error, columns in ((row.unseen_rmse, ["rain", "tide", "wet", "pumpage"]), (row.unseen_rmse_without, ["rain", "tide", "wet"])):
             wanted = refitted(months[columns].to_numpy(), level)
-            assert error is None if wanted is None else error == pytest.approx(wanted, rel=1e-8)
+            assert error is None if wanted is None else error == pytest.approx(wanted, rel=1e-6)
     # One month alone has pumpage: the slope is known, the error without that month isn't.
     assert found[5].b_pump is not None and found[5].unseen_rmse is None and found[5].unseen_rmse_without is not None
     assert found[4].b_pump is None and found[6].b_pump is None and found[6].unseen_rmse_without is not None

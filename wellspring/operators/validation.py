@@ -24,28 +24,40 @@ WELL_GROUP = ["dbkey", "pixel_id", "station"]
 VALIDATION_SCHEMA = ("dbkey string, pixel_id bigint, station string, n bigint, b_pump double, "
                      "unseen_rmse double, unseen_rmse_without double")
 
-# A month whose leverage is this close to one can't be left out: the others don't fix all coefficients.
-LEAST_FREEDOM = 1e-9
+# Months that leave the fit less freedom than this are really left out: dividing by it would lose digits. Leverages
+# sum to the number of coefficients, so a group has only a few such months.
+LEAST_FREEDOM = 1e-4
 
 
-def unseen_error(predictors: np.ndarray, level: np.ndarray) -> tuple[np.ndarray | None, float | None]:
-    """Slopes of a least-squares fit with intercept, and the root mean squared error over left-out months.
-
-    No slopes if the predictors depend on each other, and no error if they do with any month left out.
-    """
+def least_squares(predictors: np.ndarray, level: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray] | None:
+    """Slopes of a fit with intercept, its residuals and one minus the leverages; None if predictors depend on each other."""
     centred = predictors - predictors.mean(0)
     lengths = np.sqrt((centred ** 2).sum(0))
     if (lengths <= 1e-12 * np.abs(predictors).max(0)).any():
-        return None, None
+        return None
     u, s, vt = np.linalg.svd(centred / lengths, full_matrices=False)
     if len(s) < predictors.shape[1] or s[-1] ** 2 <= LEAST_EIGENVALUE:
-        return None, None
+        return None
     fitted = u.T @ (level - level.mean())
-    slopes = vt.T @ (fitted / s) / lengths
-    freedom = 1 - 1 / len(level) - (u ** 2).sum(1)
-    if freedom.min() <= LEAST_FREEDOM:
-        return slopes, None
-    errors = (level - level.mean() - u @ fitted) / freedom
+    return vt.T @ (fitted / s) / lengths, level - level.mean() - u @ fitted, 1 - 1 / len(level) - (u ** 2).sum(1)
+
+
+def unseen_error(predictors: np.ndarray, level: np.ndarray) -> tuple[np.ndarray | None, float | None]:
+    """Slopes of a least-squares fit with intercept, and the root mean squared error over left-out months.
+
+    No slopes if the predictors depend on each other, and no error if they do with any month left out.
+    """
+    fit = least_squares(predictors, level)
+    if fit is None:
+        return None, None
+    slopes, residuals, freedom = fit
+    errors = residuals / np.maximum(freedom, LEAST_FREEDOM)
+    for month in np.flatnonzero(freedom < LEAST_FREEDOM):
+        others = np.arange(len(level)) != month
+        refit = least_squares(predictors[others], level[others])
+        if refit is None:
+            return slopes, None
+        errors[month] = level[month] - level[others].mean() - (predictors[month] - predictors[others].mean(0)) @ refit[0]
     return slopes, float(np.sqrt((errors ** 2).mean()))
 
 
