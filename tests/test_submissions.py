@@ -56,9 +56,7 @@ def test_medians_and_exact_limits(spark):
 
 
 def test_statements_turn_the_old_table_into_the_new_one(spark, odd_dir, tmp_path):
-    # Some of the applications, since each statement searches the whole table.
-    reports = (Tables(spark, odd_dir).use_reports.filter(F.xxhash64("app_no") % 5 == 0)
-               .select("record_id", *REPORT_KEYS, "subm_value", "received_at"))
+    reports = Tables(spark, odd_dir).use_reports.select("record_id", *REPORT_KEYS, "subm_value", "received_at")
     old = S.latest_reports(reports.filter(F.col("received_at") < "2015-01-01"))
     new = S.latest_reports(reports.filter(F.col("received_at") >= "2005-01-01"))
     changes = S.write_back_rows(old, new, REPORT_KEYS, "final_reports").orderBy(F.xxhash64("record_id", "change")).collect()
