@@ -196,6 +196,8 @@ def facility_pumpage_rows(reports: DataFrame, minimum: int = 20) -> DataFrame:
     monthly = (rows.groupBy("facinv_id", "month_end")
                .agg(F.sum("subm_value").cast("double").alias("pumpage"),
                     F.count(F.lit(1)).alias("n_reports")))
+    if minimum <= 1:
+        return monthly
     totals = (monthly.groupBy("facinv_id").agg(F.sum("n_reports").alias("total"))
               .filter(F.col("total") >= minimum).select("facinv_id"))
     return monthly.join(totals, "facinv_id", "left_semi")

@@ -29,7 +29,7 @@ CONTOUR_BUFFER_FT = 8046.72
 
 
 
-def _extent(points: DataFrame, x, y) -> tuple[float, float, float, float] | None:
+def extent_of(points: DataFrame, x, y) -> tuple[float, float, float, float] | None:
     """(xmin, xmax, ymin, ymax) of the points with both coordinates; None when there are none.
 
     One aggregate returning a single row.
@@ -39,6 +39,15 @@ def _extent(points: DataFrame, x, y) -> tuple[float, float, float, float] | None
     return None if row is None or row[0] is None else tuple(float(v) for v in row)
 
 
+def within_reach(points: DataFrame, extent: tuple[float, float, float, float] | None, distance: float) -> DataFrame:
+    """Points (x, y) at most ``distance`` outside the extent; all of them when there is none."""
+    if extent is None:
+        return points
+    x0, x1, y0, y1 = extent
+    return points.filter(F.col("x").between(x0 - distance, x1 + distance)
+                         & F.col("y").between(y0 - distance, y1 + distance))
+
+
 def _neighbours():
     """The 3x3 block of cell offsets around a cell."""
     return F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
@@ -55,19 +64,21 @@ def well_catalog_rows(wells: DataFrame, aquifers=CATALOG_AQUIFERS) -> DataFrame:
 def pairs_within(left: DataFrame, right: DataFrame, max_distance: float,
                  left_key: list[str], right_cols: list[str],
                  left_xy=("x", "y"), right_xy=("x", "y"),
-                 left_extent: tuple[float, float, float, float] | None = None) -> DataFrame:
+                 left_extent: tuple[float, float, float, float] | None = None,
+                 partitions: int | None = None) -> DataFrame:
     """Every left row with every right row at most ``max_distance`` away.
 
     Returns ``left_key + right_cols + ['distance']``. ``left_extent`` (xmin,
     xmax, ymin, ymax) may be passed when the caller already knows it, e.g. for
-    several joins of the same left side.
+    several joins of the same left side. With ``partitions``, all pairs of a
+    right row come from one of that many tasks, so that sums by right row stay small there.
     """
     cell = float(max_distance)
     lx, ly = F.col(left_xy[0]), F.col(left_xy[1])
     rx, ry = F.col(right_xy[0]), F.col(right_xy[1])
     # Right points outside the left extent grown by the limit can match nothing:
     # drop them before the shuffle (a crowd of placeholder coordinates included).
-    extent = left_extent or _extent(left, lx, ly)
+    extent = left_extent or extent_of(left, lx, ly)
     if extent is not None:
         x0, x1, y0, y1 = extent
         right = right.filter(rx.between(x0 - cell, x1 + cell) & ry.between(y0 - cell, y1 + cell))
@@ -77,6 +88,8 @@ def pairs_within(left: DataFrame, right: DataFrame, max_distance: float,
              .select(*left_key, "_lx", "_ly",
                      (F.floor(F.col("_lx") / cell) + F.col("_n.dx")).alias("_cx"),
                      (F.floor(F.col("_ly") / cell) + F.col("_n.dy")).alias("_cy")))
+    if partitions:
+        lefts = lefts.repartition(partitions, "_cx", "_cy")
     rights = (right.filter(rx.isNotNull() & ry.isNotNull())
               .select(*right_cols, rx.alias("_rx"), ry.alias("_ry"))
               .withColumn("_cx", F.floor(F.col("_rx") / cell))
@@ -153,7 +166,7 @@ def station_group_rows(wells: DataFrame, rain: DataFrame, stages: DataFrame, cel
     """Catalog wells with a tide station, a rain pixel and a pumping facility nearby (ties multiply)."""
     catalog = well_catalog_rows(wells)
     # One extent of the catalog serves the three joins.
-    extent = _extent(catalog, F.col("xcoord"), F.col("ycoord"))
+    extent = extent_of(catalog, F.col("xcoord"), F.col("ycoord"))
     tide = nearest_tide_rows(catalog, stages, cells, extent=extent).select("dbkey", "station")
     pixel = nearest_pixel_rows(catalog, rain, extent=extent).select("dbkey", "pixel_id")
     pump = nearest_pump_rows(catalog, facilities, extent=extent).select("dbkey", "facinv_id")
@@ -186,7 +199,7 @@ def within_buffer_rows(points: DataFrame, segments: DataFrame, distance: float,
     x1, y1, x2, y2 = (F.col(c) for c in ("x1", "y1", "x2", "y2"))
     px, py = F.col(xy[0]), F.col(xy[1])
     # Segments whose box, grown by the distance, misses the points' extent can match nothing.
-    extent = _extent(points, px, py)
+    extent = extent_of(points, px, py)
     if extent is not None:
         ex0, ex1, ey0, ey1 = extent
         segments = segments.filter((F.least(x1, x2) <= ex1 + cell) & (F.greatest(x1, x2) >= ex0 - cell)

@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from wellspring.functions.common import SERVICE_COUNTIES, in_period, trim_upper
 from wellspring.operators.extracts import IN_SCOPE_APPS_SQL, in_scope_apps, primary_land_uses, reports_with_permit_side
 from wellspring.operators.series import MONTHLY_SERIES_SQL, facility_pumpage_rows, monthly_series_rows
-from wellspring.operators.spatial import PUMP_LIMIT_FT, WELL_CATALOG_SQL, pairs_within, pump_points, well_catalog_rows
+from wellspring.operators.spatial import (
+    PUMP_LIMIT_FT, WELL_CATALOG_SQL, extent_of, pairs_within, pump_points, well_catalog_rows, within_reach,
+)
 from wellspring.operators.submissions import latest_reports
+from wellspring.session import task_count
 from wellspring.sources.tables import Tables
 
 # Values closer than this count as equal when months are ranked.
@@ -65,10 +68,17 @@ def monthly_condition_rows(series: DataFrame) -> DataFrame:
 
 
 def pumpage_near_rows(wells: DataFrame, facilities: DataFrame, reports: DataFrame, distance: float = PUMP_LIMIT_FT) -> DataFrame:
-    """Monthly pumpage of all facilities at most ``distance`` from each well, and how many of them reported."""
-    near = pairs_within(wells, pump_points(facilities), distance, ["dbkey"], ["facinv_id"],
-                        left_xy=("xcoord", "ycoord")).drop("distance")
-    return (facility_pumpage_rows(reports, minimum=0).join(near, "facinv_id")
+    """Monthly pumpage of all facilities at most ``distance`` from each well, and how many of them reported.
+
+    The months of a facility go to the wells around it, so that those of a
+    well are summed up where they meet it: pairs of wells and facilities, which
+    grow with both, are neither stored nor shuffled.
+    """
+    extent = extent_of(wells, F.col("xcoord"), F.col("ycoord"))
+    pumps = within_reach(pump_points(facilities), extent, distance)
+    months = facility_pumpage_rows(reports, minimum=0).join(pumps, "facinv_id")
+    return (pairs_within(months, wells, distance, ["month_end", "pumpage"], ["dbkey"], right_xy=("xcoord", "ycoord"),
+                         left_extent=extent, partitions=task_count(wells.sparkSession))
             .groupBy("dbkey", "month_end")
             .agg(F.count("*").alias("n_facilities"), F.sum("pumpage").alias("pumpage")))
 
