@@ -135,3 +135,18 @@ def test_usage_counts_the_latest_submission_and_complete_applications(spark):
 def test_surplus_copies(spark):
     groups = spark.createDataFrame([("A", 3), ("B", 2)], "app_no string, copies long")
     assert Q.surplus_copies(groups) == 3
+
+
+def test_applications_spread_over_their_years_are_not_broadcast(spark, capsys):
+    apps = spark.sql("""
+        SELECT app_no, permit_no, make_timestamp_ntz(year, 1, 1, 0, 0, 0) AS final_action_date,
+               CAST(NULL AS timestamp_ntz) AS expiration_date
+        FROM VALUES ('a0', 'p0', 1990), ('a1', 'p1', 1991) AS t(app_no, permit_no, year)""")
+    reports = spark.sql("""
+        SELECT id AS record_id, concat('a', id % 2) AS app_no,
+               make_timestamp_ntz(1989 + CAST(id AS int), 6, 1, 0, 0, 0) AS applies_to_date
+        FROM range(4)""")
+    rows = R.permit_in_force_rows(reports, apps)
+    rows.explain()
+    assert "SortMergeJoin [permit_no" in capsys.readouterr().out
+    assert sorted(r.record_id for r in rows.collect()) == [2, 3]

@@ -277,7 +277,8 @@ def permit_in_force_rows(reports: DataFrame, apps: DataFrame, complete: bool = F
     application date names. A report year outside that span is clamped to its
     end: before it, no application is in force yet; after it, only open-ended
     applications can be, and those reach the last year. The exact date test
-    follows the bucket join.
+    follows the bucket join. That is a merge join: spread over their years, the
+    applications take many times the memory that Spark expects of a broadcast.
     """
     dated_apps = apps.filter(F.col("permit_no").isNotNull() & F.col("final_action_date").isNotNull())
     if complete:
@@ -300,7 +301,7 @@ def permit_in_force_rows(reports: DataFrame, apps: DataFrame, complete: bool = F
                      "final_action_date", "expiration_date")
              .filter(start_year <= end_year)
              .withColumn("year", F.explode(F.sequence(start_year, end_year))))
-    return (dated.join(spans, ["permit_no", "year"])
+    return (dated.join(spans.hint("merge"), ["permit_no", "year"])
             .filter((F.col("final_action_date") <= F.col("applies_to_date"))
                     & (F.col("expiration_date").isNull()
                        | (F.col("applies_to_date") <= F.col("expiration_date"))))
