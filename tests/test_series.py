@@ -55,3 +55,12 @@ def test_hot_well_daily_shuffles_once_by_well_day(spark, small_dir, capsys):
     # One shuffle, keyed by well *and* day: the recorder well's readings spread over its days.
     assert len(exchanges) == 1
     assert re.match(r"dbkey#\d+, day#\d+, \d+\)", exchanges[0])
+
+
+def test_well_days_stay_spread_over_all_shuffle_partitions(spark):
+    levels = spark.sql("""
+        SELECT concat('W', id % 3) AS dbkey, timestamp_ntz'2020-01-01' + make_dt_interval(id) AS reading_time,
+               CAST(id AS double) AS value, 'A' AS code, timestamp_ntz'2020-06-01' AS loaded_at FROM range(90)""")
+    daily = S.daily_level_rows(levels)
+    assert daily.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert daily.count() == 90

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from wellspring.functions.common import MISSING_LEVEL, day_of, month_end, ntz
 from wellspring.functions.geo import BOUNDARY_MODEL, RAIN_PIXELS, ModelGrid, PixelGrid
+from wellspring.session import task_count
 from wellspring.sources.tables import Tables
 
 STAGE_ID_COLUMNS = ("id", "year", "month", "day")
@@ -146,11 +147,13 @@ def daily_level_stats(levels: DataFrame) -> DataFrame:
     Rows are hash-partitioned once on (dbkey, day); removing repeats and
     aggregating then happen inside those partitions with no further shuffle.
     The key is a well *day*, so a recorder well with a large share of all
-    readings is spread over as many keys as it has days.
+    readings is spread over as many keys as it has days. The hash tables of a
+    task hold all its readings, so partitions are not merged into larger ones.
     """
     readings = valid_readings(levels).withColumn("day", day_of("reading_time"))
     cols = ["dbkey", "day", "reading_time", "value", "code", "loaded_at"]
-    unique = readings.select(*cols).repartition("dbkey", "day").dropDuplicates(cols)
+    unique = (readings.select(*cols).repartition(task_count(levels.sparkSession), "dbkey", "day")
+              .dropDuplicates(cols))
     return (unique.groupBy("dbkey", "day")
             .agg(F.count(F.lit(1)).alias("n"), F.min("value").alias("min_level"),
                  F.max("value").alias("max_level"), F.avg("value").alias("mean_level"),
