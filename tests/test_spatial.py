@@ -36,6 +36,16 @@ def test_nearest_keeps_ties_and_drops_far_rows(spark):
     assert got == [("a", 1, 5.0), ("a", 2, 5.0), ("a", 3, 5.0), ("c", 3, 4.0)]
 
 
+def test_nearest_sorts_no_pairs_and_takes_repeated_and_null_keys(spark, capsys):
+    left = spark.createDataFrame([("a", 0.0, 0.0), ("a", 9.0, 0.0), (None, 0.0, 0.0)], "k string, x double, y double")
+    right = spark.createDataFrame([(1, 3.0, 0.0), (2, 8.0, 0.0)], "r int, x double, y double")
+    nearest = G.nearest_within(left, right, 5.0, ["k"], ["r"])
+    assert {tuple(r) for r in nearest.collect()} == {("a", 2, 1.0), (None, 1, 3.0)}
+    nearest.explain()
+    # Pairs grow with both sides: a window would hold them all in memory to sort them.
+    assert "Window" not in capsys.readouterr().out
+
+
 def _forward(tm, lon_deg, lat_deg):
     """Transverse Mercator forward (Krueger series), used to check the inverse by round trip."""
     n = tm.n

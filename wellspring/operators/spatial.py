@@ -10,7 +10,7 @@ minimum distance are all kept.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wellspring.functions.geo import FLORIDA_EAST_FTUS, RAIN_PIXELS, planar_distance
@@ -112,13 +112,21 @@ def nearest_within(left: DataFrame, right: DataFrame, max_distance: float,
     row within the limit are dropped; all ties are kept. ``exclude`` names a
     left key column and a right column; pairs where they are equal are not
     candidates (the nearest *other* point when both sides are one set).
+
+    Pairs grow with both sides, so they are made twice and never sorted or
+    stored: first for the least distance of each left row, then for the rows at it.
     """
-    pairs = pairs_within(left, right, max_distance, left_key, right_cols, left_xy, right_xy, left_extent)
-    if exclude:
-        pairs = pairs.filter(~F.col(exclude[0]).eqNullSafe(F.col(exclude[1])))
-    by_left = Window.partitionBy(*left_key).orderBy("distance")
-    return (pairs.withColumn("_rank", F.rank().over(by_left))
-            .filter(F.col("_rank") == 1)
+    extent = left_extent or extent_of(left, F.col(left_xy[0]), F.col(left_xy[1]))
+
+    def candidates(lefts: DataFrame, columns: list[str]) -> DataFrame:
+        pairs = pairs_within(lefts, right, max_distance, columns, right_cols, left_xy, right_xy, extent)
+        return pairs.filter(~F.col(exclude[0]).eqNullSafe(F.col(exclude[1]))) if exclude else pairs
+
+    least = (candidates(left, left_key).groupBy(*[F.col(c).alias(f"_of_{c}") for c in left_key])
+             .agg(F.min("distance").alias("_least")))
+    same_key = [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in left_key]
+    return (candidates(left.join(least, same_key), [*left_key, "_least"])
+            .filter(F.col("distance") == F.col("_least"))
             .select(*left_key, *right_cols, "distance"))
 
 
