@@ -64,3 +64,21 @@ def test_well_days_stay_spread_over_all_shuffle_partitions(spark):
     daily = S.daily_level_rows(levels)
     assert daily.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
     assert daily.count() == 90
+
+
+def test_levels_of_wanted_wells_leave_other_readings_unshuffled(spark, capsys):
+    levels = spark.sql("""
+        SELECT * FROM VALUES ('W1', timestamp_ntz'2020-01-05 10:00:00', 2D), ('W1', timestamp_ntz'2020-01-05 10:00:00', 2D),
+          ('W1', timestamp_ntz'2020-01-05 11:00:00', 4D), ('W1', timestamp_ntz'2020-01-20 10:00:00', 9D), ('W1', NULL, 7D),
+          ('W2', timestamp_ntz'2020-01-05 10:00:00', 5D), ('W3', timestamp_ntz'2020-01-05 10:00:00', NULL),
+          (NULL, timestamp_ntz'2020-01-05 10:00:00', 6D) AS t(dbkey, reading_time, value)
+        """).selectExpr("*", "'A' AS code", "timestamp_ntz'2020-06-01' AS loaded_at")
+    wells = spark.sql("SELECT * FROM VALUES ('W1'), ('W1'), ('W3'), ('W4') AS t(dbkey)")
+    wanted = S.monthly_levels(levels, wells)
+    found = sorted(((r.dbkey, str(r.month_end), r.gw) for r in wanted.collect()))
+    assert found == [("W1", "2020-01-31 00:00:00", 6.0), ("W1", "None", 7.0)]
+    wanted.explain()
+    plan = capsys.readouterr().out
+    assert "LeftSemi" in plan.split("REPARTITION_BY_NUM")[1]  # below the shuffle of the readings
+    assert S.monthly_levels(levels, wells.limit(0)).count() == 0
+    assert S.monthly_levels(levels).count() == 4

@@ -3,6 +3,7 @@ import pandas as pd
 import pytest
 
 from wellspring.operators import validation as V
+from wellspring.sources.tables import Tables
 
 
 def refitted(predictors, level):
@@ -51,3 +52,13 @@ def test_groups_of_the_tables(spark, sf01_dir):
     rows = V.regression_validation(spark, sf01_dir).collect()
     assert len({(r.dbkey, r.pixel_id, r.station) for r in rows}) == len(rows)
     assert all(r.n >= 8 for r in rows)
+
+
+def test_only_readings_of_grouped_wells_are_shuffled(spark, sf01_dir, capsys):
+    t = Tables(spark, sf01_dir)
+    V.validation_months(t.monitor_wells, t.level_readings, t.rain_series, t.tide_stages, t.boundary_cells,
+                        t.facilities, t.use_reports).explain()
+    lines = capsys.readouterr().out.splitlines()
+    scan = next(i for i, line in enumerate(lines) if "FileScan parquet" in line and "reading_time" in line)
+    shuffle = max(i for i, line in enumerate(lines[:scan]) if "REPARTITION_BY_NUM" in line)
+    assert any("LeftSemi" in line for line in lines[shuffle:scan])

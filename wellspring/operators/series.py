@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wellspring.functions.common import MISSING_LEVEL, day_of, month_end, ntz
+from wellspring.functions.common import MISSING_LEVEL, day_of, month_end, ntz, rows_with_keys
 from wellspring.functions.geo import BOUNDARY_MODEL, RAIN_PIXELS, ModelGrid, PixelGrid
 from wellspring.session import task_count
 from wellspring.sources.tables import Tables
@@ -206,8 +206,14 @@ def facility_pumpage_rows(reports: DataFrame, minimum: int = 20) -> DataFrame:
     return monthly.join(totals, "facinv_id", "left_semi")
 
 
-def monthly_levels(levels: DataFrame) -> DataFrame:
-    """Mean of the daily mean levels per well and month: dbkey, month_end, gw."""
+def monthly_levels(levels: DataFrame, wells: DataFrame | None = None) -> DataFrame:
+    """Mean of the daily mean levels per well and month: dbkey, month_end, gw.
+
+    ``wells`` names the wells wanted (``dbkey``), by default all that have readings. Readings of most
+    others are dropped before they are shuffled; months of a few may remain.
+    """
+    if wells is not None:
+        levels = rows_with_keys(levels, ["dbkey"], wells)
     return (daily_level_rows(levels)
             .groupBy("dbkey", month_end("day").alias("month_end"))
             .agg(F.avg("level").alias("gw")))

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wellspring.functions.common import rows_with_keys
 from wellspring.functions.geo import FLORIDA_EAST_FTUS, RAIN_PIXELS, planar_distance
 from wellspring.operators.series import (
     STATION_POINTS_SQL, melt_stage_table, parse_cell_lines, station_point_rows,
@@ -88,12 +89,13 @@ def pairs_within(left: DataFrame, right: DataFrame, max_distance: float,
              .select(*left_key, "_lx", "_ly",
                      (F.floor(F.col("_lx") / cell) + F.col("_n.dx")).alias("_cx"),
                      (F.floor(F.col("_ly") / cell) + F.col("_n.dy")).alias("_cy")))
-    if partitions:
-        lefts = lefts.repartition(partitions, "_cx", "_cy")
     rights = (right.filter(rx.isNotNull() & ry.isNotNull())
               .select(*right_cols, rx.alias("_rx"), ry.alias("_ry"))
               .withColumn("_cx", F.floor(F.col("_rx") / cell))
               .withColumn("_cy", F.floor(F.col("_ry") / cell)))
+    if partitions:
+        # Most of the nine cells around a left row hold no right row.
+        lefts = rows_with_keys(lefts, ["_cx", "_cy"], rights.select("_cx", "_cy")).repartition(partitions, "_cx", "_cy")
     return (lefts.join(rights, ["_cx", "_cy"])
             .withColumn("distance", planar_distance(F.col("_lx"), F.col("_ly"),
                                                     F.col("_rx"), F.col("_ry")))

@@ -79,8 +79,10 @@ def validation_months(wells: DataFrame, levels: DataFrame, rain: DataFrame, stag
                          .join(nearest_tide_rows(catalog, stages, cells).select("dbkey", "station"), "dbkey").distinct())
     rained = (monthly_rain_rows(rain, pixels=groups.select("pixel_id").distinct())
               .select("pixel_id", "month_end", F.col("value").alias("rain")).filter(F.col("rain") >= 0))
+    grouped = groups.select("dbkey").distinct()
+    pumped = pumpage_near_rows(catalog.join(grouped, "dbkey", "left_semi"), facilities, reports)
     month = F.month("month_end")
-    return (monthly_levels(levels).join(pumpage_near_rows(catalog, facilities, reports), ["dbkey", "month_end"])
+    return (monthly_levels(levels, grouped).join(pumped, ["dbkey", "month_end"])
             .join(groups, "dbkey").join(rained, ["pixel_id", "month_end"]).join(monthly_tides(stages), ["station", "month_end"])
             .dropna(subset=["gw", "tide"])
             .select(*WELL_GROUP, "month_end", "gw", "rain", "tide", "pumpage",
