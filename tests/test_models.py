@@ -154,6 +154,15 @@ def test_alignment_shuffles_raw_readings_by_well_day_only(spark, sf01_dir, capsy
     assert re.search(r"hashpartitioning\(dbkey#\d+, day#\d+, ", above)
 
 
+def test_alignment_drops_other_wells_and_facilities_before_shuffles(spark, sf01_dir, capsys):
+    M.align_monthly(spark, sf01_dir).explain()
+    lines = capsys.readouterr().out.splitlines()
+    for column in ("reading_time", "entity_key"):
+        scan = next(i for i, line in enumerate(lines) if "FileScan parquet" in line and column in line)
+        shuffle = max(i for i, line in enumerate(lines[:scan]) if "Exchange hashpartitioning" in line)
+        assert any("LeftSemi" in line for line in lines[shuffle:scan])
+
+
 def test_regression_job_keeps_qualifying_groups_with_shares(spark, odd_dir, tmp_path):
     from wellspring.operators import series as S
     from wellspring.plans import regression as RG

align_monthly: align only months with pumpage, of wells and facilities in a group

Symptom: align_monthly shuffled 233 MB to align 0.09 GB of tables.
Evidence: 149 MB were readings and 52 MB their monthly sums, mostly of wells outside every group, and 9 MB reports of other facilities; the joined months were then shuffled three more times before pumpage dropped nearly all of them.
Fix: Readings and reports of other wells and facilities are dropped where they are read, and pumpage is joined first, so the level months stay partitioned as they were summed up. The short key list of these filters is stored once; otherwise Spark scanned small tables twice to filter it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 927 -> 555 s, shuffle 2.79 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 0.83 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 226 -> 193 MB; at 6 GB of input CPU 4035 -> 3193 s, shuffle 17.55 -> 11.77 GB, spill 0.00 -> 0.00 GB, read 4.95 -> 4.95 GB, longest task 56 -> 56 s, peak JVM execution memory of a task 1174 -> 805 MB; with hot keys, at 1 GB of input CPU 764 -> 617 s, shuffle 2.63 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.82 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 222 -> 185 MB.

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wellspring.session import cut_lineage
+
 # County codes of the primary service area covered by the staging extracts.
 SERVICE_COUNTIES = (6, 8, 11, 13, 22, 26, 28, 36, 43, 44, 47, 48, 49, 50, 53, 56)
 
@@ -67,10 +69,11 @@ def rows_with_keys(rows: DataFrame, columns: list[Column | str], keys: DataFrame
 
     Meant for large tables of which a join needs a part: the others are dropped where they are read,
     before any shuffle. Only hashes cut to ``KEY_BUCKETS`` values are broadcast, so what
-    each task holds stays small however many keys there are. Types must be equal on both sides.
+    each task holds stays small however many keys there are. They are stored first: Spark would else
+    scan ``rows`` once more to filter the keys. Types must be equal on both sides.
     """
     def bucket(*key: Column | str) -> Column:
         return F.pmod(F.xxhash64(*key), F.lit(KEY_BUCKETS))
 
-    wanted = keys.select(bucket(*keys.columns).alias("_bucket")).distinct()
+    wanted = cut_lineage(keys.select(bucket(*keys.columns).alias("_bucket")).distinct())
     return rows.join(F.broadcast(wanted), bucket(*columns) == F.col("_bucket"), "left_semi")

@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wellspring.functions.common import rows_with_keys
 from wellspring.operators.series import (
     DAILY_LEVELS_SQL, MELT_STAGES_SQL, monthly_levels, monthly_pumpage, monthly_rain_rows, monthly_tides,
 )
@@ -53,20 +54,22 @@ def align_monthly_rows(groups: DataFrame, levels: DataFrame, rain: DataFrame, st
     """Monthly gw, rain, tide and pumpage of each (well, pixel, station, facility) group.
 
     Each source is reduced to months before it meets the groups, so no raw
-    row is shuffled by a key that may hold a large share of them. The groups
+    row is shuffled by a key that may hold a large share of them; readings and reports of
+    other wells and facilities are dropped before that. The groups
     are used several times and stored once. Months missing any series are
     dropped; ``wet`` marks May to October.
     """
-    g = cut_lineage(groups.select(*GROUP_KEYS).distinct())
-    gw = monthly_levels(levels)
+    g = cut_lineage(groups.select(*GROUP_KEYS).distinct()).withColumn("fac_text", F.col("facinv_id").cast("string"))
+    gw = monthly_levels(levels, g.select("dbkey"))
     rain_m = monthly_rain_rows(rain, pixels=g.select("pixel_id").distinct()).withColumnRenamed("value", "rain")
     tide = monthly_tides(stages)
-    pump_keyed = monthly_pumpage(reports).select(F.col("facility_key").alias("fac_text"), "month_end", "pumpage")
-    base = (g.join(gw, "dbkey")
+    pump_keyed = (monthly_pumpage(rows_with_keys(reports, [F.trim("entity_key")], g.select("fac_text")))
+                  .select(F.col("facility_key").alias("fac_text"), "month_end", "pumpage"))
+    # Pumpage gives the groups their months, so that the levels are joined by the key they were summed up by.
+    base = (g.join(pump_keyed, "fac_text")
+            .join(gw, ["dbkey", "month_end"])
             .join(rain_m, ["pixel_id", "month_end"])
-            .join(tide, ["station", "month_end"])
-            .withColumn("fac_text", F.col("facinv_id").cast("string"))
-            .join(pump_keyed, ["fac_text", "month_end"]))
+            .join(tide, ["station", "month_end"]))
     m = F.month("month_end")
     return (base.dropna(subset=["gw", "rain", "tide", "pumpage"])
             .select(*GROUP_KEYS, "month_end", "gw", "rain", "tide", "pumpage",
